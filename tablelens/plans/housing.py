@@ -1,0 +1,184 @@
+"""Property-sales cleaning over table ``housing``.
+
+The cleaning chain: a true sale date, missing property addresses filled
+from another sale of the parcel, addresses split into parts, the vacancy
+flag recoded, raw columns dropped, and (optionally) sales recorded twice
+removed. Text keys such as parcel ids compare ignoring case and trailing
+spaces. The chain is one lazy plan written once to a new location.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablelens.functions.dates import calendar_date, midnight
+from tablelens.functions.text import fold_key, part_from_right, split_at_first
+from tablelens.operators.cleaning import (
+    duplicate_rows,
+    fill_from_siblings,
+    keep_first,
+    recode,
+    sibling_candidates,
+    value_counts,
+)
+from tablelens.operators.profiling import null_profile
+from tablelens.sources.store import publish
+from tablelens.sources.tables import read_table
+
+# Flag spellings recoded to the full words.
+VACANT_WORDS = {"Y": "Yes", "N": "No"}
+# Columns identifying one sale; equal rows under another id are duplicates.
+SALE_KEY = ["ParcelID", "PropertyAddress", "SalePrice", "SaleDate", "LegalReference"]
+SALE_KEY_TEXT = {"ParcelID", "PropertyAddress", "LegalReference"}
+RAW_COLUMNS = ["PropertyAddress", "OwnerAddress", "TaxDistrict", "SaleDate"]
+
+
+def _housing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "housing")
+
+
+# Column transforms, usable with DataFrame.transform.
+
+def with_sale_date(df: DataFrame) -> DataFrame:
+    """SaleDate at midnight, plus SaleDateConverted, its calendar date."""
+    return df.withColumns(
+        {"SaleDate": midnight("SaleDate"), "SaleDateConverted": calendar_date("SaleDate")}
+    )
+
+
+def with_filled_address(df: DataFrame) -> DataFrame:
+    """NULL PropertyAddress taken from the parcel's lowest-id sale that has one."""
+    return fill_from_siblings(df, "ParcelID", "PropertyAddress", "UniqueID")
+
+
+def with_property_split(df: DataFrame) -> DataFrame:
+    """PropertySplitAddress / PropertySplitCity: text before / after the first comma."""
+    street, city = split_at_first(F.col("PropertyAddress"), ",")
+    return df.withColumns({"PropertySplitAddress": street, "PropertySplitCity": city})
+
+
+def with_owner_split(df: DataFrame, *, legacy: bool = False) -> DataFrame:
+    """OwnerSplitAddress / City / State: third, second and last comma-separated
+    part of OwnerAddress.
+
+    ``legacy`` reproduces the original split, where periods also end a part
+    and an address of more than four parts yields no parts at all.
+    """
+    sep = "[,.]" if legacy else ","
+    parts = F.split(F.col("OwnerAddress"), sep, -1)
+    cols = {
+        "OwnerSplitAddress": part_from_right(parts, 3),
+        "OwnerSplitCity": part_from_right(parts, 2),
+        "OwnerSplitState": part_from_right(parts, 1),
+    }
+    if legacy:
+        cols = {k: F.when(F.size(parts) <= 4, v) for k, v in cols.items()}
+    return df.withColumns(cols)
+
+
+def with_recoded_vacancy(df: DataFrame) -> DataFrame:
+    """SoldAsVacant Y -> Yes and N -> No (ignoring case and trailing spaces)."""
+    return df.withColumn("SoldAsVacant", recode("SoldAsVacant", VACANT_WORDS))
+
+
+def without_duplicate_sales(df: DataFrame) -> DataFrame:
+    """Keep the lowest-UniqueID row of each sale (see SALE_KEY)."""
+    keys = [fold_key(k) if k in SALE_KEY_TEXT else F.col(k) for k in SALE_KEY]
+    return keep_first(df, keys, "UniqueID")
+
+
+# Jobs.
+
+def standardize_sale_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UniqueID, SaleDate at midnight and its calendar date SaleDateConverted."""
+    return with_sale_date(_housing(spark, data_dir)).select(
+        "UniqueID", "SaleDate", "SaleDateConverted"
+    )
+
+
+def fill_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each sale lacking its address, every other sale of the parcel and
+    the address it could donate."""
+    return sibling_candidates(_housing(spark, data_dir), "ParcelID", "PropertyAddress", "UniqueID")
+
+
+def fill_property_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UniqueID, ParcelID and PropertyAddress with missing addresses filled."""
+    return with_filled_address(_housing(spark, data_dir)).select(
+        "UniqueID", "ParcelID", "PropertyAddress"
+    )
+
+
+def split_property_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PropertyAddress as stored, split at its first comma."""
+    return with_property_split(_housing(spark, data_dir)).select(
+        "UniqueID", "PropertyAddress", "PropertySplitAddress", "PropertySplitCity"
+    )
+
+
+def _owner_split(spark: SparkSession, data_dir: str, legacy: bool) -> DataFrame:
+    return with_owner_split(_housing(spark, data_dir), legacy=legacy).select(
+        "UniqueID", "OwnerAddress", "OwnerSplitAddress", "OwnerSplitCity", "OwnerSplitState"
+    )
+
+
+def split_owner_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """OwnerAddress split into street, city and state from the right."""
+    return _owner_split(spark, data_dir, legacy=False)
+
+
+def split_owner_address_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """OwnerAddress split the original way (periods split too; >4 parts: none)."""
+    return _owner_split(spark, data_dir, legacy=True)
+
+
+def sold_as_vacant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count of each vacancy-flag spelling group, rarest first."""
+    return value_counts(_housing(spark, data_dir), "SoldAsVacant").orderBy("n")
+
+
+def recode_sold_as_vacant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UniqueID and the recoded vacancy flag."""
+    return with_recoded_vacancy(_housing(spark, data_dir)).select("UniqueID", "SoldAsVacant")
+
+
+def find_duplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale row but the lowest-UniqueID one of each sale, numbered from 2,
+    ordered by PropertyAddress."""
+    return duplicate_rows(
+        _housing(spark, data_dir), SALE_KEY, "UniqueID", fold_cols=SALE_KEY_TEXT
+    ).orderBy("PropertyAddress")
+
+
+def housing_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage of missing values per housing column."""
+    return null_profile(_housing(spark, data_dir))
+
+
+def cleaned_housing(df: DataFrame, *, dedupe: bool = False) -> DataFrame:
+    """The full cleaning chain over a raw housing frame (lazy)."""
+    out = df.withColumn("SaleDateConverted", calendar_date("SaleDate")).transform(
+        with_filled_address
+    )
+    if dedupe:
+        out = out.transform(without_duplicate_sales)
+    return (
+        out.transform(with_property_split)
+        .transform(with_owner_split)
+        .transform(with_recoded_vacancy)
+        .drop(*RAW_COLUMNS)
+    )
+
+
+def clean_housing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Clean the raw table and write it to a new location; returns the stored
+    table (the raw table is left unchanged)."""
+    return publish(cleaned_housing(_housing(spark, data_dir)), "housing_clean", root)
+
+
+def clean_housing_dedup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """As :func:`clean_housing`, also keeping one row per sale."""
+    return publish(
+        cleaned_housing(_housing(spark, data_dir), dedupe=True), "housing_clean_dedup", root
+    )
