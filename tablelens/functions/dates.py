@@ -45,9 +45,9 @@ def release_date(text: str | Column) -> Column:
             month_num.cast("string"),
             F.regexp_extract(t, _MONTH_DAY_YEAR, 2),
         ),
-        F.lit("yyyy-M-d"),
+        "yyyy-M-d",
     )
-    iso_form = F.try_to_date(F.regexp_extract(t, _ISO_DATE, 0), F.lit("yyyy-MM-dd"))
+    iso_form = F.try_to_date(F.regexp_extract(t, _ISO_DATE, 0), "yyyy-MM-dd")
     return F.when(t.rlike(_MONTH_DAY_YEAR), long_form).when(t.rlike(_ISO_DATE), iso_form)
 
 

@@ -23,25 +23,35 @@ from tablelens.operators.ranking import prefix_sum
 _PAIR = ["a", "b"]
 
 
-def pair_frame(df: DataFrame, cols: list[str], *, diagonal: bool = False) -> DataFrame:
-    """(a, b, x, y) for each row and unordered pair of ``cols`` with both
-    values present (NaN counts as missing). Values are doubles."""
+def pair_frame(df: DataFrame, cols: list[str], *, diagonal: bool = True) -> DataFrame:
+    """(a, b, x, y) for each row and pair of ``cols`` (a before b in ``cols``,
+    plus a = b with ``diagonal``) with both values present (NaN counts as
+    missing). Values are doubles."""
     pairs = list(combinations(cols, 2))
     if diagonal:
         pairs += [(c, c) for c in cols]
 
-    def val(c: str) -> Column:
-        v = F.col(f"`{c}`").cast("double")
-        return F.when(~F.isnan(v), v)
-
+    index = {c: i for i, c in enumerate(cols)}
+    # Cast once per column; the pair structs below only reference the result.
+    clean = df.select(
+        *[
+            F.when(~F.isnan(F.col(f"`{c}`").cast("double")), F.col(f"`{c}`").cast("double")).alias(f"_v{i}")
+            for i, c in enumerate(cols)
+        ]
+    )
     entries = F.array(
         *[
-            F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), val(a).alias("x"), val(b).alias("y"))
+            F.struct(
+                F.lit(a).alias("a"),
+                F.lit(b).alias("b"),
+                F.col(f"_v{index[a]}").alias("x"),
+                F.col(f"_v{index[b]}").alias("y"),
+            )
             for a, b in pairs
         ]
     )
     return (
-        df.select(F.inline(entries))
+        clean.select(F.inline(entries))
         .where(F.col("x").isNotNull() & F.col("y").isNotNull())
     )
 
@@ -63,47 +73,30 @@ def _pearson_by_pair(pairs: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     )
 
 
-def _diagonal(df: DataFrame, cols: list[str]) -> DataFrame:
-    """corr(c, c): 1 where c has two or more values and is not constant."""
-    aggs = []
-    for i, c in enumerate(cols):
-        v = F.col(f"`{c}`").cast("double")
-        v = F.when(~F.isnan(v), v)
-        aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-    one = df.agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("a"),
-                F.lit(c).alias("b"),
-                F.when((F.col(f"n{i}") >= 2) & (F.col(f"hi{i}") > F.col(f"lo{i}")), F.lit(1.0)).alias("corr"),
-            )
-            for i, c in enumerate(cols)
-        ]
-    )
-    return one.select(F.inline(entries))
-
+def _all_orientations(found: DataFrame, cols: list[str]) -> DataFrame:
+    """Every ordered pair of ``cols`` from results over pairs a < b and a = b.
 
-def _all_orientations(upper: DataFrame, diag: DataFrame, cols: list[str]) -> DataFrame:
-    """Mirror the (a < b) results, add the diagonal, and list every ordered
-    pair, NULL where a pair had no complete rows."""
-    mirrored = upper.select(F.col("b").alias("a"), F.col("a").alias("b"), "corr")
-    found = upper.unionByName(mirrored).unionByName(diag)
-    spark = upper.sparkSession
+    Results for a < b are mirrored; the diagonal is exactly 1 where defined;
+    a pair without complete rows is NULL.
+    """
+    diag = F.col("a") == F.col("b")
+    r = F.when(diag & F.col("corr").isNotNull(), F.lit(1.0)).otherwise(F.col("corr"))
+    forward = F.struct(F.col("a").alias("col_a"), F.col("b").alias("col_b"), r.alias("corr"))
+    backward = F.struct(F.col("b").alias("col_a"), F.col("a").alias("col_b"), r.alias("corr"))
+    both = found.select(F.explode(F.array_distinct(F.array(forward, backward))).alias("_p")).select("_p.*")
+    spark = found.sparkSession
     grid = spark.createDataFrame(
         [(a, b) for a in cols for b in cols], "col_a string, col_b string"
     )
-    return grid.join(
-        F.broadcast(found.withColumnsRenamed({"a": "col_a", "b": "col_b"})),
-        ["col_a", "col_b"],
-        "left",
-    ).select("col_a", "col_b", F.col("corr").cast("double"))
+    # At most len(cols)**2 rows: a size fixed by the column list.
+    return grid.join(F.broadcast(both), ["col_a", "col_b"], "left").select(
+        "col_a", "col_b", F.col("corr").cast("double")
+    )
 
 
 def pearson(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``cols`` over pairwise-complete rows."""
-    upper = _pearson_by_pair(pair_frame(df, cols))
-    return _all_orientations(upper, _diagonal(df, cols), cols)
+    return _all_orientations(_pearson_by_pair(pair_frame(df, cols)), cols)
 
 
 def _average_ranks(pairs: DataFrame, side: str) -> DataFrame:
@@ -125,8 +118,7 @@ def spearman(df: DataFrame, cols: list[str]) -> DataFrame:
         pairs.join(_average_ranks(pairs, "x"), [*_PAIR, "x"])
         .join(_average_ranks(pairs, "y"), [*_PAIR, "y"])
     )
-    upper = _pearson_by_pair(ranked, "rx", "ry")
-    return _all_orientations(upper, _diagonal(df, cols), cols)
+    return _all_orientations(_pearson_by_pair(ranked, "rx", "ry"), cols)
 
 
 def _tie_pairs(counts: DataFrame, name: str) -> DataFrame:
@@ -186,8 +178,7 @@ def kendall(df: DataFrame, cols: list[str]) -> DataFrame:
     num = n0 - F.col("n1").cast("double") - F.col("n2").cast("double") + F.col("n3").cast("double") - 2 * F.col("d").cast("double")
     den = (n0 - F.col("n1").cast("double")) * (n0 - F.col("n2").cast("double"))
     tau = F.when((F.col("n") >= 2) & (den > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), num / F.sqrt(den))))
-    upper = stats.select(*_PAIR, tau.alias("corr"))
-    return _all_orientations(upper, _diagonal(df, cols), cols)
+    return _all_orientations(stats.select(*_PAIR, tau.alias("corr")), cols)
 
 
 def correlate(df: DataFrame, cols: list[str], method: str = "pearson") -> DataFrame:

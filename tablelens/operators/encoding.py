@@ -1,52 +1,88 @@
 """Categorical encoding: replace values by integer codes.
 
-Each column gets a dictionary (value -> code) built from its distinct
-values, numbered with the distributed prefix sum, then joined back. NULL
-becomes -1. Dictionaries are joined without a broadcast hint: adaptive
-execution broadcasts the ones that turn out small, and a near-unique
-column's dictionary (as large as the table) is joined by shuffle.
+The columns to encode are unpivoted into one long frame (id, column,
+value); a single dictionary (column, value) -> code is built from it,
+numbered per column with the distributed prefix sum, joined back once and
+pivoted to the wide layout again. The number of shuffles therefore does
+not grow with the number of columns. NULL becomes -1.
+
+Values are compared through their text form, which for numbers is exact
+(distinct numbers print differently once -0.0 is folded into 0.0).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from tablelens.operators.ranking import row_position
 
+# Safety factor over the sketch's distinct-count estimate (its typical
+# relative error is 5%), so the bound handed to the ranking is an upper one.
+_ESTIMATE_MARGIN = 2.0
+
+
+def _dictionary_size(df: DataFrame, cols: list[str]) -> int:
+    """Upper bound on the dictionary size: distinct non-NULL values summed
+    over ``cols``, from one pass of mergeable distinct-count sketches."""
+    row = df.agg(*[F.approx_count_distinct(c).alias(f"d{i}") for i, c in enumerate(cols)]).first()
+    return int(sum(row[f"d{i}"] for i in range(len(cols))) * _ESTIMATE_MARGIN) + 16
+
 
-def _apply_codes(df: DataFrame, col: str, dictionary: DataFrame) -> DataFrame:
-    coded = df.join(dictionary, col, "left").withColumn(
-        "_code", F.coalesce(F.col("_code"), F.lit(-1)).cast("bigint")
+def _as_text(df: DataFrame, c: str):
+    col = F.col(f"`{c}`")
+    if isinstance(df.schema[c].dataType, (DoubleType, FloatType)):
+        col = col + F.lit(0.0)
+    return col.cast("string")
+
+
+def _long(df: DataFrame, cols: list[str], id_col: str) -> DataFrame:
+    entries = F.array(
+        *[F.struct(F.lit(c).alias("_col"), _as_text(df, c).alias("_val")) for c in cols]
     )
-    return coded.drop(col).withColumnRenamed("_code", col)
+    return df.select(id_col, F.inline(entries))
 
 
-def encode_sorted(df: DataFrame, cols: list[str]) -> DataFrame:
+def _apply(df: DataFrame, cols: list[str], id_col: str, long: DataFrame, dictionary: DataFrame) -> DataFrame:
+    coded = long.join(dictionary, ["_col", "_val"], "left").select(
+        id_col, "_col", F.coalesce(F.col("_code"), F.lit(-1)).cast("bigint").alias("_code")
+    )
+    wide = coded.groupBy(id_col).pivot("_col", cols).agg(F.first("_code"))
+    rest = [c for c in df.columns if c not in cols]
+    joined = df.select(*rest).join(wide, id_col)
+    return joined.select(*df.columns)
+
+
+def encode_sorted(df: DataFrame, cols: list[str], id_col: str) -> DataFrame:
     """Replace each of ``cols`` by the 0-based position of its value among
     the column's distinct non-NULL values in ascending order (text by code
-    point, case-sensitive); NULL becomes -1. Column order is kept."""
-    out = df
-    for c in cols:
-        values = df.select(c).where(F.col(c).isNotNull()).distinct()
-        dictionary = row_position(values, [c], output="_code")
-        out = _apply_codes(out, c, dictionary)
-    return out.select(*df.columns)
+    point, case-sensitive); NULL becomes -1.
+
+    ``id_col`` must be unique; it carries each row through the unpivot.
+    Meant for text columns: numbers would be ordered as text.
+    """
+    long = _long(df, cols, id_col)
+    values = long.where(F.col("_val").isNotNull()).select("_col", "_val").distinct()
+    dictionary = row_position(
+        values, ["_val"], ["_col"], output="_code", rows_at_most=_dictionary_size(df, cols)
+    )
+    return _apply(df, cols, id_col, long, dictionary)
 
 
-def encode_first_seen(df: DataFrame, cols: list[str], order_col: str) -> DataFrame:
+def encode_first_seen(df: DataFrame, cols: list[str], id_col: str) -> DataFrame:
     """Replace each of ``cols`` by the 0-based rank of its value's first
-    appearance when rows are read in ``order_col`` order; NULL becomes -1.
+    appearance when rows are read in ``id_col`` order; NULL becomes -1.
 
-    ``order_col`` must be unique (Spark has no row order of its own).
+    ``id_col`` must be unique (Spark has no row order of its own).
     """
-    out = df
-    for c in cols:
-        first = (
-            df.where(F.col(c).isNotNull())
-            .groupBy(c)
-            .agg(F.min(order_col).alias("_first"))
-        )
-        dictionary = row_position(first, ["_first"], output="_code").drop("_first")
-        out = _apply_codes(out, c, dictionary)
-    return out.select(*df.columns)
+    long = _long(df, cols, id_col)
+    first = (
+        long.where(F.col("_val").isNotNull())
+        .groupBy("_col", "_val")
+        .agg(F.min(id_col).alias("_first"))
+    )
+    dictionary = row_position(
+        first, ["_first"], ["_col"], output="_code", rows_at_most=_dictionary_size(df, cols)
+    ).drop("_first")
+    return _apply(df, cols, id_col, long, dictionary)

@@ -40,6 +40,7 @@ def prefix_sum(
     *,
     output: str = "before",
     max_local_rows: int | None = None,
+    rows_at_most: int | None = None,
 ) -> DataFrame:
     """Add ``output`` = sum of ``weight`` over the rows that come strictly
     before each row in ``order_by`` order, within its ``partition_by`` group.
@@ -47,12 +48,13 @@ def prefix_sum(
     Without ``weight`` each row weighs 1, so ``output`` is the row's 0-based
     position. Rows should be unique on ``partition_by`` + ``order_by``;
     ties get positions in an arbitrary but consistent order. NULL weights
-    count as 0.
+    count as 0. ``rows_at_most`` is an upper bound on the row count known
+    to the caller; it saves counting the rows to choose the method.
     """
     partition_by = list(partition_by)
     w = F.coalesce(F.col(weight), F.lit(0)) if weight else F.lit(1)
     limit = _max_local_rows(df) if max_local_rows is None else max_local_rows
-    n = df.count()
+    n = rows_at_most if rows_at_most is not None else df.count()
     if n <= limit:
         win = Window.partitionBy(*partition_by).orderBy(*order_by)
         frame = win.rowsBetween(Window.unboundedPreceding, -1)
@@ -111,8 +113,15 @@ def row_position(
     *,
     output: str = "position",
     max_local_rows: int | None = None,
+    rows_at_most: int | None = None,
 ) -> DataFrame:
     """0-based position of each row in ``order_by`` order within its group."""
     return prefix_sum(
-        df, order_by, None, partition_by, output=output, max_local_rows=max_local_rows
+        df,
+        order_by,
+        None,
+        partition_by,
+        output=output,
+        max_local_rows=max_local_rows,
+        rows_at_most=rows_at_most,
     )

@@ -1,0 +1,262 @@
+"""Film catalogue analysis over table ``movies``.
+
+Preparation drops incomplete listings, truncates budget and gross to whole
+numbers and adds the four-character release prefix ``yearcorrect``; it is
+written once per session and data folder, and every later film job reads
+the prepared table. Then: profiles, revenue rankings, quartiles and a
+least-squares fit, three correlation methods, and categorical encodings
+followed by correlation of every column pair.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
+
+from tablelens.functions.dates import release_date, release_year
+from tablelens.functions.text import text_prefix
+from tablelens.operators.cleaning import drop_duplicate_rows
+from tablelens.operators.correlation import correlate, pearson, strong_pairs, to_matrix
+from tablelens.operators.encoding import encode_first_seen, encode_sorted
+from tablelens.operators.profiling import (
+    approx_quartiles,
+    box_stats,
+    linear_fit,
+    null_profile,
+    schema_profile,
+)
+from tablelens.operators.ranking import row_position
+from tablelens.plans.reports import export_reports
+from tablelens.sources.store import publish_view, write_fresh
+from tablelens.sources.tables import read_table
+
+ID = "row_id"
+PREPARED_VIEW = "movies_prepared"
+TOP_K = 15
+STRONG = 0.5
+
+# Prepared tables already written in this process: (application, data folder) -> path.
+_PREPARED: dict[tuple[str, str], str] = {}
+
+
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "movies")
+
+
+def prepare(df: DataFrame) -> DataFrame:
+    """Drop rows with any NULL or NaN, truncate budget and gross to 64-bit
+    integers, add ``yearcorrect`` = first four characters of ``released``."""
+    return (
+        df.na.drop(how="any")
+        .withColumns(
+            {
+                "budget": F.col("budget").cast("bigint"),
+                "gross": F.col("gross").cast("bigint"),
+                "yearcorrect": text_prefix("released", 4),
+            }
+        )
+    )
+
+
+def prepare_movies(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the prepared catalogue to a new location, point view
+    movies_prepared at it, and return it. A rerun replaces the view's
+    contents with a fresh copy."""
+    path = write_fresh(prepare(_raw(spark, data_dir)), PREPARED_VIEW, root)
+    _PREPARED[(spark.sparkContext.applicationId, os.path.abspath(data_dir))] = path
+    publish_view(spark, PREPARED_VIEW, f"SELECT * FROM parquet.`{path.replace('`', '``')}`")
+    return spark.read.parquet(path)
+
+
+def prepared_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared catalogue, written on first use in this session."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    if key in _PREPARED:
+        return spark.read.parquet(_PREPARED[key])
+    return prepare_movies(spark, data_dir)
+
+
+def numeric_columns(df: DataFrame) -> list[str]:
+    """Numeric columns other than the row id, in table order."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name != ID]
+
+
+def text_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+
+
+# Profiles of the raw catalogue.
+
+def movie_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage of missing values per column of the raw catalogue."""
+    return null_profile(_raw(spark, data_dir))
+
+
+def movie_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column of the raw catalogue with its type."""
+    return schema_profile(spark, _raw(spark, data_dir))
+
+
+def drop_duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw catalogue with repeated listings removed (lowest row_id kept)."""
+    return drop_duplicate_rows(_raw(spark, data_dir), ignore=[ID], keep_min=ID)
+
+
+def movie_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release date and year parsed from the release text."""
+    return _raw(spark, data_dir).select(
+        ID,
+        "released",
+        release_date("released").alias("release_date"),
+        release_year("released").alias("release_year"),
+    )
+
+
+# Revenue.
+
+def movies_by_gross(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared listings ranked by gross, highest first (ties by row_id)."""
+    df = prepared_movies(spark, data_dir).select(ID, "name", "year", "company", "gross")
+    ranked = row_position(df, [F.desc("gross"), F.asc(ID)], output="_pos")
+    return ranked.select(
+        ID, "name", "year", "company", "gross", (F.col("_pos") + 1).cast("int").alias("gross_rank")
+    ).orderBy("gross_rank")
+
+
+def gross_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outlier count of prepared gross."""
+    return box_stats(prepared_movies(spark, data_dir), "gross")
+
+
+def approx_gross_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based quartiles of prepared gross (rank error below n/10,000)."""
+    return approx_quartiles(prepared_movies(spark, data_dir), "gross")
+
+
+def budget_gross_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares line of budget on gross over prepared listings."""
+    return linear_fit(prepared_movies(spark, data_dir), "budget", "gross")
+
+
+def company_year_gross(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total gross per (company, year)."""
+    return (
+        prepared_movies(spark, data_dir)
+        .groupBy("company", "year")
+        .agg(F.sum("gross").cast("bigint").alias("gross"))
+    )
+
+
+def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifteen companies with the highest total gross (ties: company descending)."""
+    totals = (
+        prepared_movies(spark, data_dir)
+        .groupBy("company")
+        .agg(F.sum("gross").cast("bigint").alias("gross"))
+    )
+    return totals.orderBy(F.desc("gross"), F.desc("company")).limit(TOP_K)
+
+
+def top_company_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifteen (company, year) pairs with the highest gross."""
+    return company_year_gross(spark, data_dir).orderBy(
+        F.desc("gross"), F.desc("company"), F.desc("year")
+    ).limit(TOP_K)
+
+
+# Correlation of the numeric columns.
+
+def _numeric_corr(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
+    df = prepared_movies(spark, data_dir)
+    return correlate(df, numeric_columns(df), method)
+
+
+def movie_corr_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson r of every ordered pair of numeric columns."""
+    return _numeric_corr(spark, data_dir, "pearson")
+
+
+def movie_corr_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman rho of every ordered pair of numeric columns."""
+    return _numeric_corr(spark, data_dir, "spearman")
+
+
+def movie_corr_kendall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kendall tau-b of every ordered pair of numeric columns."""
+    return _numeric_corr(spark, data_dir, "kendall")
+
+
+def movie_corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson matrix of the numeric columns, one row per column."""
+    df = prepared_movies(spark, data_dir)
+    cols = numeric_columns(df)
+    return to_matrix(pearson(df, cols), cols)
+
+
+# Encodings and correlation of every column.
+
+def encode_sorted_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared catalogue with text columns replaced by sorted-order codes."""
+    df = prepared_movies(spark, data_dir)
+    return encode_sorted(df, text_columns(df), ID)
+
+
+def encode_first_seen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared catalogue with every column but row_id replaced by
+    first-appearance codes."""
+    df = prepared_movies(spark, data_dir)
+    return encode_first_seen(df, [c for c in df.columns if c != ID], ID)
+
+
+def _all_pairs(encoded: DataFrame) -> DataFrame:
+    return pearson(encoded, [c for c in encoded.columns if c != ID])
+
+
+def encoded_corr_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson r of every ordered pair of sorted-encoded columns, ascending."""
+    return _all_pairs(encode_sorted_movies(spark, data_dir)).orderBy(F.asc_nulls_last("corr"))
+
+
+def encoded_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of sorted-encoded columns with r > 0.5, ascending."""
+    pairs = _all_pairs(encode_sorted_movies(spark, data_dir))
+    return strong_pairs(pairs, STRONG).orderBy("corr")
+
+
+def factorized_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of first-appearance-encoded columns with |r| > 0.5, ascending."""
+    pairs = _all_pairs(encode_first_seen_movies(spark, data_dir))
+    return strong_pairs(pairs, STRONG, absolute=True).orderBy("corr")
+
+
+def encoded_corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson matrix of all sorted-encoded columns, one row per column."""
+    encoded = encode_sorted_movies(spark, data_dir)
+    cols = [c for c in encoded.columns if c != ID]
+    return to_matrix(pearson(encoded, cols), cols)
+
+
+def movie_correlation_report(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Whole film analysis written report by report; returns one row per
+    report with its location and row count."""
+    prepare_movies(spark, data_dir, root)
+    reports = {
+        "null_profile": movie_null_profile(spark, data_dir),
+        "schema_profile": movie_schema_profile(spark, data_dir),
+        "movies_by_gross": movies_by_gross(spark, data_dir),
+        "gross_box_stats": gross_box_stats(spark, data_dir),
+        "budget_gross_fit": budget_gross_fit(spark, data_dir),
+        "corr_pearson": movie_corr_pearson(spark, data_dir),
+        "corr_spearman": movie_corr_spearman(spark, data_dir),
+        "corr_kendall": movie_corr_kendall(spark, data_dir),
+        "encoded_correlations": encoded_correlations(spark, data_dir),
+        "factorized_correlations": factorized_correlations(spark, data_dir),
+        "top_companies": top_companies(spark, data_dir),
+        "top_company_years": top_company_years(spark, data_dir),
+    }
+    return export_reports(spark, "movie_correlation", reports, root)
