@@ -1,0 +1,361 @@
+"""University records analysis: cohorts, enrolments, GPAs, instructor grade
+shares and graduation rates.
+
+Tables: ``accepted`` (admissions), ``grades`` (one row per enrolment and
+grade), ``courses`` (catalogue with text credits), ``faculty``, and the
+outcome lists ``alumni``, ``unretained`` and ``expelled``. All are read
+with their declared types, so a value that does not fit becomes NULL.
+
+Enrolled students are admissions with any grade; current students are
+enrolled students on none of the outcome lists; former students are the
+other enrolled students. Membership tests are semi and anti joins against
+de-duplicated id lists, so neither repeats nor NULLs change row counts.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tablelens.functions.grades import gpa_band, gpa_band_legacy, grade_points, register_sql_functions
+from tablelens.functions.text import parse_number
+from tablelens.operators.cohorts import (
+    category_shares,
+    flag_membership,
+    member_ids,
+    share_of_total,
+    split_cohorts,
+    weighted_mean,
+)
+from tablelens.operators.profiling import histogram
+from tablelens.plans.reports import export_reports
+from tablelens.sources.tables import UNIVERSITY_SCHEMAS, read_declared, table_path
+
+DEFAULT_TERM = "2021A"
+LETTERS = ["A", "B", "C", "D", "F"]
+MIN_GRADES = 100
+TOP_K = 10
+OUTCOME_LISTS = ["alumni", "unretained", "expelled"]
+
+
+def university_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The seven tables read with their declared column names and types."""
+    return {
+        name: read_declared(spark, table_path(data_dir, name), ddl)
+        for name, ddl in UNIVERSITY_SCHEMAS.items()
+    }
+
+
+def load_university_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each table as stored (repeats and NULL cells included)."""
+    counts = [
+        df.agg(F.lit(name).alias("table"), F.count(F.lit(1)).alias("n"))
+        for name, df in university_tables(spark, data_dir).items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def cohorts(t: dict[str, DataFrame]) -> DataFrame:
+    """Enrolled admissions with status 'current' or 'former'."""
+    return split_cohorts(
+        t["accepted"], "sid", t["grades"], [t[name] for name in OUTCOME_LISTS]
+    )
+
+
+def status_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted columns plus status for every enrolled admission."""
+    return cohorts(university_tables(spark, data_dir))
+
+
+def _with_status(t: dict[str, DataFrame], status: str) -> DataFrame:
+    return cohorts(t).where(F.col("status") == status)
+
+
+def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes of accepted, enrolled, current, former and the outcome lists."""
+    t = university_tables(spark, data_dir)
+    c = cohorts(t).agg(
+        F.count(F.lit(1)).alias("enrolled"),
+        F.count_if(F.col("status") == "current").alias("current"),
+        F.count_if(F.col("status") == "former").alias("former"),
+    )
+    cohort_rows = c.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(s).alias("status"), F.col(s).alias("n"))
+                    for s in ("enrolled", "current", "former")
+                ]
+            )
+        )
+    )
+    sizes = [
+        t[name].agg(F.lit(name).alias("status"), F.count(F.lit(1)).alias("n"))
+        for name in ["accepted", *OUTCOME_LISTS]
+    ]
+    return reduce(DataFrame.unionByName, [sizes[0], cohort_rows, *sizes[1:]])
+
+
+def major_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current students and their share per major (exact text), largest first."""
+    current = _with_status(university_tables(spark, data_dir), "current")
+    per_major = current.groupBy("major").agg(F.count(F.lit(1)).alias("n_students"))
+    return share_of_total(per_major, "n_students", "prop", 4).orderBy(F.desc("prop"))
+
+
+def department_enrollment(
+    spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM
+) -> DataFrame:
+    """Enrolments per department in ``term`` and their share of the term's
+    enrolments (counted before matching courses), largest first.
+
+    Enrolments are counted per course before the catalogue join, so the
+    join handles one row per course instead of one per enrolment.
+    """
+    t = university_tables(spark, data_dir)
+    per_course = (
+        t["grades"].where(F.col("term_id") == term)
+        .groupBy("course")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    # One row per course: the total over them is a small single-task sum.
+    per_course = per_course.withColumn("_total", F.sum("n").over(Window.partitionBy()))
+    per_dept = (
+        per_course.join(t["courses"].select("dept", "course"), "course")
+        .groupBy("dept")
+        .agg(F.sum("n").alias("n_students"), F.max("_total").alias("_total"))
+    )
+    return share_of_total(
+        per_dept, "n_students", "prop", 4, total=F.col("_total")
+    ).drop("_total").orderBy(F.desc("prop"))
+
+
+def former_by_major(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Former students per major, by major."""
+    former = _with_status(university_tables(spark, data_dir), "former")
+    return former.groupBy("major").agg(F.count(F.lit(1)).alias("n_former")).orderBy("major")
+
+
+def alumni_by_major(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Former students who graduated, per major (majors with none absent)."""
+    t = university_tables(spark, data_dir)
+    former = _with_status(t, "former")
+    grads = former.join(member_ids(t["alumni"], "sid"), "sid", "left_semi")
+    return grads.groupBy("major").agg(F.count(F.lit(1)).alias("n_alumni")).orderBy("major")
+
+
+def graduation_rate_by_major(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of former students who graduated, per non-NULL major with graduates.
+
+    One pass over the former students with an alumni flag replaces joining
+    two per-major counts.
+    """
+    t = university_tables(spark, data_dir)
+    former = flag_membership(
+        _with_status(t, "former"), member_ids(t["alumni"], "sid"), "sid", "_alum"
+    )
+    rates = (
+        former.where(F.col("major").isNotNull())
+        .groupBy("major")
+        .agg(F.count_if("_alum").alias("n_alumni"), F.count(F.lit(1)).alias("n_former"))
+        .where(F.col("n_alumni") > 0)
+    )
+    return rates.withColumn(
+        "grad_rate", F.round(F.col("n_alumni") / F.col("n_former"), 4)
+    ).orderBy("major")
+
+
+def terms_to_graduate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of graduates per count of distinct terms attended."""
+    t = university_tables(spark, data_dir)
+    per_student = (
+        t["grades"].join(member_ids(t["alumni"], "sid"), "sid", "left_semi")
+        .groupBy("sid")
+        .agg(F.count_distinct("term_id").alias("n_terms"))
+    )
+    return (
+        per_student.groupBy("n_terms")
+        .agg(F.count(F.lit(1)).alias("n_alumni"))
+        .orderBy("n_terms")
+    )
+
+
+def graded_rows(grades: DataFrame, courses: DataFrame) -> DataFrame:
+    """Grades matched to the catalogue (a cross-listed course matches once
+    per listing) with numeric points and credits."""
+    return grades.join(courses.select("course", "credits"), "course").select(
+        "sid",
+        "term_id",
+        grade_points("grade").alias("points"),
+        parse_number("credits").alias("credits"),
+    )
+
+
+def _gpa(rows: DataFrame, keys: list[str], output: str) -> DataFrame:
+    return weighted_mean(rows, keys, F.col("points"), F.col("credits"), output, 2)
+
+
+def current_gpa(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit-weighted GPA of every current admission with matched grades,
+    lowest first. Unknown grades weigh like F; retakes all count."""
+    t = university_tables(spark, data_dir)
+    return _current_gpa(t)
+
+
+def _current_gpa(t: dict[str, DataFrame]) -> DataFrame:
+    per_student = _gpa(graded_rows(t["grades"], t["courses"]), ["sid"], "gpa")
+    current = _with_status(t, "current")
+    return (
+        current.join(per_student, "sid")
+        .select("sid", "first_name", "last_name", "major", "gpa")
+        .orderBy("gpa")
+    )
+
+
+def perfect_gpa_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of current admissions whose rounded GPA is 4.0."""
+    gpa = _current_gpa(university_tables(spark, data_dir))
+    return gpa.agg(F.count_if(F.col("gpa") == 4.0).alias("n"))
+
+
+def gpa_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current GPAs in sixteen bins of width 0.25 over [0, 4]."""
+    return histogram(_current_gpa(university_tables(spark, data_dir)), "gpa", 0.0, 4.0, 16)
+
+
+def _instructor_shares(t: dict[str, DataFrame]) -> DataFrame:
+    shares = category_shares(t["grades"], "fid", "grade", LETTERS, 2)
+    return shares.join(t["faculty"], "fid").select(
+        "fid", "first_name", "last_name", "dept", "N", *[f"prop{x}" for x in LETTERS]
+    )
+
+
+def instructor_grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grades given and share of each letter per instructor listing.
+
+    Grades are counted per instructor before the faculty join, so the join
+    sees one row per instructor.
+    """
+    return _instructor_shares(university_tables(spark, data_dir))
+
+
+def strictest_instructors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten instructors with at least 100 grades and the smallest share of A."""
+    shares = _instructor_shares(university_tables(spark, data_dir))
+    return (
+        shares.where(F.col("N") >= MIN_GRADES)
+        .orderBy(F.asc("propA"), F.asc("fid"), F.asc("dept"))
+        .limit(TOP_K)
+    )
+
+
+def most_generous_instructors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten instructors with at least 100 grades and the largest share of A."""
+    shares = _instructor_shares(university_tables(spark, data_dir))
+    return (
+        shares.where(F.col("N") >= MIN_GRADES)
+        .orderBy(F.desc("propA"), F.asc("fid"), F.asc("dept"))
+        .limit(TOP_K)
+    )
+
+
+def _first_term_gpa(t: dict[str, DataFrame]) -> DataFrame:
+    admitted = t["accepted"].select("sid", F.col("acc_term_id").alias("term_id"))
+    in_term = t["grades"].join(admitted, ["sid", "term_id"])
+    return _gpa(graded_rows(in_term, t["courses"]), ["sid"], "first_term_gpa")
+
+
+def first_term_gpa(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit-weighted GPA of each student in an admission term."""
+    return _first_term_gpa(university_tables(spark, data_dir))
+
+
+def _band_counts(t: dict[str, DataFrame], band, *, legacy_name: bool = False) -> DataFrame:
+    ftg = _first_term_gpa(t)
+    former_ids = member_ids(_with_status(t, "former"), "sid")
+    flagged = flag_membership(ftg, member_ids(t["alumni"], "sid"), "sid", "_alum")
+    flagged = flag_membership(flagged, former_ids, "sid", "_former")
+    return flagged.withColumn("gpa_bin", band(F.col("first_term_gpa")))
+
+
+def alumni_by_gpa_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graduates per first-term GPA band (NULL band included)."""
+    t = university_tables(spark, data_dir)
+    grads = _first_term_gpa(t).join(member_ids(t["alumni"], "sid"), "sid", "left_semi")
+    return (
+        grads.groupBy(gpa_band("first_term_gpa").alias("gpa_bin"))
+        .agg(F.count(F.lit(1)).alias("n_alumni"))
+        .orderBy("gpa_bin")
+    )
+
+
+def former_by_gpa_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Former students per first-term GPA band (NULL band included)."""
+    t = university_tables(spark, data_dir)
+    former_ids = member_ids(_with_status(t, "former"), "sid")
+    former = _first_term_gpa(t).join(former_ids, "sid", "left_semi")
+    return (
+        former.groupBy(gpa_band("first_term_gpa").alias("gpa_bin"))
+        .agg(F.count(F.lit(1)).alias("n_former"))
+        .orderBy("gpa_bin")
+    )
+
+
+def _rate_by_band(t: dict[str, DataFrame], band) -> DataFrame:
+    """Graduates (among all students with a first-term GPA) over former
+    students, per non-NULL band present in both counts; one pass with two
+    membership flags."""
+    counts = (
+        _band_counts(t, band)
+        .where(F.col("gpa_bin").isNotNull())
+        .groupBy("gpa_bin")
+        .agg(F.count_if("_alum").alias("n_alumni"), F.count_if("_former").alias("n_former"))
+        .where((F.col("n_alumni") > 0) & (F.col("n_former") > 0))
+    )
+    return counts.withColumn(
+        "grad_rate", F.round(F.col("n_alumni") / F.col("n_former"), 4)
+    ).orderBy("gpa_bin")
+
+
+def graduation_rate_by_gpa_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graduation rate per first-term GPA band."""
+    return _rate_by_band(university_tables(spark, data_dir), gpa_band)
+
+
+def graduation_rate_by_gpa_bin_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graduation rate per band under the older, shifted band labels."""
+    return _rate_by_band(university_tables(spark, data_dir), gpa_band_legacy)
+
+
+def grade_points_by_letter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each grade spelling with its points (via the SQL function
+    grade_points) and number of rows."""
+    register_sql_functions(spark)
+    grades = university_tables(spark, data_dir)["grades"]
+    return grades.groupBy("grade").agg(F.count(F.lit(1)).alias("n")).select(
+        "grade", F.expr("grade_points(grade)").cast("int").alias("points"), "n"
+    )
+
+
+def student_outcomes_report(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Whole university analysis written report by report; returns one row
+    per report with its location and row count."""
+    reports = {
+        "table_counts": load_university_tables(spark, data_dir),
+        "status_counts": status_counts(spark, data_dir),
+        "major_distribution": major_distribution(spark, data_dir),
+        "department_enrollment": department_enrollment(spark, data_dir),
+        "graduation_rate_by_major": graduation_rate_by_major(spark, data_dir),
+        "terms_to_graduate": terms_to_graduate(spark, data_dir),
+        "current_gpa": current_gpa(spark, data_dir),
+        "gpa_histogram": gpa_histogram(spark, data_dir),
+        "instructor_grade_distribution": instructor_grade_distribution(spark, data_dir),
+        "strictest_instructors": strictest_instructors(spark, data_dir),
+        "most_generous_instructors": most_generous_instructors(spark, data_dir),
+        "graduation_rate_by_gpa_bin": graduation_rate_by_gpa_bin(spark, data_dir),
+    }
+    return export_reports(spark, "student_outcomes", reports, root)
