@@ -3,9 +3,11 @@
 import pytest
 
 from tablelens.plans import housing, movies, panel, reference_sql, reference_sql_names, university
+from tablelens.streaming import grades as grade_stream
+from tablelens.streaming import vaccinations as vaccination_stream
 from tests.compare import diff, duck_connection
 
-MODULES = (panel, housing, movies, university)
+MODULES = (panel, housing, movies, university, grade_stream, vaccination_stream)
 
 
 def job(name):
