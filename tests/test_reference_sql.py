@@ -6,6 +6,7 @@ from tablelens.plans import housing, movies, panel, reference_sql, reference_sql
 from tablelens.streaming import grades as grade_stream
 from tablelens.streaming import vaccinations as vaccination_stream
 from tests.compare import diff, duck_connection
+from tests.conftest import data_dir
 
 MODULES = (panel, housing, movies, university, grade_stream, vaccination_stream)
 
@@ -17,13 +18,20 @@ def job(name):
     raise LookupError(name)
 
 
-@pytest.fixture(scope="module")
-def con(medium):
-    return duck_connection(medium)
+_CONNECTIONS = {}
 
 
+def con_for(folder):
+    if folder not in _CONNECTIONS:
+        _CONNECTIONS[folder] = duck_connection(folder)
+    return _CONNECTIONS[folder]
+
+
+# sf0.01 is the regular data; "odd" holds NULLs, repeated rows and keys.
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_sql_names())
-def test_matches_reference_sql(spark, medium, con, name):
-    result = job(name)(spark, medium)
-    problem = diff(result, con, reference_sql(name))
-    assert problem is None, f"{name}: {problem}"
+def test_matches_reference_sql(spark, scale, name):
+    folder = data_dir(scale)
+    result = job(name)(spark, folder)
+    problem = diff(result, con_for(folder), reference_sql(name))
+    assert problem is None, f"{name} on {scale}: {problem}"
