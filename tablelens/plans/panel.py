@@ -139,21 +139,24 @@ def vaccination_pairs(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     the same location and date. RollingPeopleVaccinated sums the parsed
     doses of all pairs of the location up to and including the date.
 
-    The window runs over one row per (location, date): the pairs are first
-    summed per day, which keeps a location with many rows from loading one
-    task with all of them; the daily totals are then joined back to the
-    pairs on the join key they already share.
+    Only the output pairs need the raw join. The running total uses the
+    fact that the pairs of one (location, date) sum to (country rows of that
+    day) x (parsed doses of that day): both factors are per-table partial
+    aggregates, so the raw rows are shuffled once, for the output join. The
+    window then runs over one row per (location, date), which keeps a
+    location with very many rows from loading one task with all of them.
     """
     d = deaths.where(F.col("continent").isNotNull()).select(
         "continent", "location", "date", "population"
     )
-    v = vaccinations.select(
-        "location", "date", "new_vaccinations", parse_long("new_vaccinations").alias("_dose")
+    v = vaccinations.select("location", "date", "new_vaccinations")
+    day_rows = d.groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("_rows"))
+    day_doses = v.groupBy(*_KEYS).agg(F.sum(parse_long("new_vaccinations")).alias("_doses"))
+    daily = day_rows.join(day_doses, _KEYS).select(
+        *_KEYS, (F.col("_rows") * F.col("_doses")).alias("_day")
     )
-    pairs = d.join(v, _KEYS)
-    daily = pairs.groupBy(*_KEYS).agg(F.sum("_dose").alias("_day"))
     running = running_total(daily, ["location"], "date", "_day", "RollingPeopleVaccinated")
-    return pairs.join(running.drop("_day"), _KEYS).select(
+    return d.join(v, _KEYS).join(running.drop("_day"), _KEYS).select(
         "continent", "location", "date", "population", "new_vaccinations", "RollingPeopleVaccinated"
     )
 
@@ -203,11 +206,13 @@ WITH d AS (
          CASE WHEN new_vaccinations RLIKE '{whole}'
               THEN try_cast(trim(new_vaccinations) AS BIGINT) END AS dose
   FROM parquet.`{vaccinations}`
-), pairs AS (
-  SELECT d.continent, d.location, d.date, d.population, v.new_vaccinations, v.dose
-  FROM d JOIN v ON d.location = v.location AND d.date = v.date
+), day_rows AS (
+  SELECT location, date, COUNT(*) AS n FROM d GROUP BY location, date
+), day_doses AS (
+  SELECT location, date, SUM(dose) AS doses FROM v GROUP BY location, date
 ), daily AS (
-  SELECT location, date, SUM(dose) AS day_total FROM pairs GROUP BY location, date
+  SELECT r.location, r.date, r.n * s.doses AS day_total
+  FROM day_rows r JOIN day_doses s ON r.location = s.location AND r.date = s.date
 ), running AS (
   SELECT location, date,
          SUM(day_total) OVER (PARTITION BY location ORDER BY date
@@ -215,9 +220,11 @@ WITH d AS (
            AS RollingPeopleVaccinated
   FROM daily
 )
-SELECT p.continent, p.location, p.date, p.population, p.new_vaccinations,
+SELECT d.continent, d.location, d.date, d.population, v.new_vaccinations,
        r.RollingPeopleVaccinated
-FROM pairs p JOIN running r ON p.location = r.location AND p.date = r.date
+FROM d
+JOIN v ON d.location = v.location AND d.date = v.date
+JOIN running r ON d.location = r.location AND d.date = r.date
 """
 
 
