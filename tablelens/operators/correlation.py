@@ -144,12 +144,17 @@ def kendall(df: DataFrame, cols: list[str]) -> DataFrame:
     n2 = _tie_pairs(pairs.groupBy(*_PAIR, "y").agg(F.count(F.lit(1)).alias("_cnt")), "n2")
     n3 = _tie_pairs(pairs.groupBy(*_PAIR, "x", "y").agg(F.count(F.lit(1)).alias("_cnt")), "n3")
 
+    # Distinct x and y per pair bound every group below (one row per pair).
+    spread = pairs.groupBy(*_PAIR).agg(
+        F.count_distinct("x").alias("nx"), F.count_distinct("y").alias("ny")
+    ).agg(F.max("nx").alias("nx"), F.max("ny").alias("ny")).first()
+    most_x, most_y = int(spread["nx"] or 0), int(spread["ny"] or 0)
+    bits = max((most_y - 1).bit_length(), 1)
+
     # Dense 0-based rank of y within each pair.
     ys = pairs.select(*_PAIR, "y").distinct()
-    y_rank = prefix_sum(ys, ["y"], None, _PAIR, output="r")
+    y_rank = prefix_sum(ys, ["y"], None, _PAIR, output="r", rows_at_most=most_y)
     ranked = pairs.join(y_rank, [*_PAIR, "y"])
-    max_rank = y_rank.agg(F.max("r")).first()[0]
-    bits = max(int(max_rank or 0).bit_length(), 1)
 
     per_bit = ranked.select(
         *_PAIR, "x", "r", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))).alias("bit")
@@ -163,7 +168,9 @@ def kendall(df: DataFrame, cols: list[str]) -> DataFrame:
         F.sum(F.expr("shiftright(r, bit) & 1")).alias("ones"),
         F.sum(F.expr("1 - (shiftright(r, bit) & 1)")).alias("zeros"),
     )
-    swept = prefix_sum(grouped, ["x"], "ones", [*_PAIR, "bit", "prefix"], output="ones_before")
+    swept = prefix_sum(
+        grouped, ["x"], "ones", [*_PAIR, "bit", "prefix"], output="ones_before", rows_at_most=most_x
+    )
     d = swept.groupBy(*_PAIR).agg(
         F.sum(
             F.col("zeros").cast("decimal(38,0)") * F.col("ones_before").cast("decimal(38,0)")

@@ -6,10 +6,11 @@ partitions the rows on the ordering, takes running sums inside each range
 partition, and adds the totals of all earlier partitions, which form a
 table with one row per (partition, group).
 
-Small inputs skip the range machinery: when the row count is at most
-``max_local_rows`` (Spark setting ``tablelens.ranking.maxLocalRows``,
-default 200,000) a plain window is used, since one task then holds at most
-that many rows.
+Small groups skip the range machinery: when the largest group (the whole
+input if there is no grouping) has at most ``max_local_rows`` rows (Spark
+setting ``tablelens.ranking.maxLocalRows``, default 200,000), a plain
+window partitioned by the groups is used, since no task then holds more
+than that many rows of one group.
 """
 
 from __future__ import annotations
@@ -48,18 +49,25 @@ def prefix_sum(
     Without ``weight`` each row weighs 1, so ``output`` is the row's 0-based
     position. Rows should be unique on ``partition_by`` + ``order_by``;
     ties get positions in an arbitrary but consistent order. NULL weights
-    count as 0. ``rows_at_most`` is an upper bound on the row count known
-    to the caller; it saves counting the rows to choose the method.
+    count as 0. ``rows_at_most`` is an upper bound on the size of the
+    largest group known to the caller; it saves counting to choose the
+    method.
     """
     partition_by = list(partition_by)
     w = F.coalesce(F.col(weight), F.lit(0)) if weight else F.lit(1)
     limit = _max_local_rows(df) if max_local_rows is None else max_local_rows
-    n = rows_at_most if rows_at_most is not None else df.count()
-    if n <= limit:
+    if rows_at_most is not None:
+        largest = rows_at_most
+    elif partition_by:
+        sizes = df.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("_n"))
+        largest = sizes.agg(F.max("_n")).first()[0] or 0
+    else:
+        largest = df.count()
+    if largest <= limit:
         win = Window.partitionBy(*partition_by).orderBy(*order_by)
         frame = win.rowsBetween(Window.unboundedPreceding, -1)
         return df.withColumn(output, F.coalesce(F.sum(w).over(frame), F.lit(0)))
-    return _distributed_prefix_sum(df, order_by, w, partition_by, output, n)
+    return _distributed_prefix_sum(df, order_by, w, partition_by, output, df.count())
 
 
 def _distributed_prefix_sum(
