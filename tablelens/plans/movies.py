@@ -246,17 +246,17 @@ def movie_correlation_report(
     report with its location and row count."""
     prepare_movies(spark, data_dir, root)
     reports = {
-        "null_profile": movie_null_profile(spark, data_dir),
-        "schema_profile": movie_schema_profile(spark, data_dir),
-        "movies_by_gross": movies_by_gross(spark, data_dir),
-        "gross_box_stats": gross_box_stats(spark, data_dir),
-        "budget_gross_fit": budget_gross_fit(spark, data_dir),
-        "corr_pearson": movie_corr_pearson(spark, data_dir),
-        "corr_spearman": movie_corr_spearman(spark, data_dir),
-        "corr_kendall": movie_corr_kendall(spark, data_dir),
-        "encoded_correlations": encoded_correlations(spark, data_dir),
-        "factorized_correlations": factorized_correlations(spark, data_dir),
-        "top_companies": top_companies(spark, data_dir),
-        "top_company_years": top_company_years(spark, data_dir),
+        "null_profile": lambda: movie_null_profile(spark, data_dir),
+        "schema_profile": lambda: movie_schema_profile(spark, data_dir),
+        "movies_by_gross": lambda: movies_by_gross(spark, data_dir),
+        "gross_box_stats": lambda: gross_box_stats(spark, data_dir),
+        "budget_gross_fit": lambda: budget_gross_fit(spark, data_dir),
+        "corr_pearson": lambda: movie_corr_pearson(spark, data_dir),
+        "corr_spearman": lambda: movie_corr_spearman(spark, data_dir),
+        "corr_kendall": lambda: movie_corr_kendall(spark, data_dir),
+        "encoded_correlations": lambda: encoded_correlations(spark, data_dir),
+        "factorized_correlations": lambda: factorized_correlations(spark, data_dir),
+        "top_companies": lambda: top_companies(spark, data_dir),
+        "top_company_years": lambda: top_company_years(spark, data_dir),
     }
     return export_reports(spark, "movie_correlation", reports, root)

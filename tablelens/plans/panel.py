@@ -245,14 +245,14 @@ def panel_dashboard_export(
     """Write every panel report to its own Parquet output for a dashboard;
     returns one row per report with its location and row count."""
     reports = {
-        "panel_base": panel_base(spark, data_dir),
-        "case_fatality_rate": case_fatality_rate(spark, data_dir),
-        "infection_rate": infection_rate(spark, data_dir),
-        "peak_infection_rate": peak_infection_rate(spark, data_dir),
-        "peak_deaths_by_country": peak_deaths_by_country(spark, data_dir),
-        "peak_deaths_by_rollup": peak_deaths_by_rollup(spark, data_dir),
-        "global_totals": global_totals(spark, data_dir),
-        "global_totals_by_date": global_totals_by_date(spark, data_dir),
-        "vaccination_coverage": vaccination_coverage(spark, data_dir),
+        "panel_base": lambda: panel_base(spark, data_dir),
+        "case_fatality_rate": lambda: case_fatality_rate(spark, data_dir),
+        "infection_rate": lambda: infection_rate(spark, data_dir),
+        "peak_infection_rate": lambda: peak_infection_rate(spark, data_dir),
+        "peak_deaths_by_country": lambda: peak_deaths_by_country(spark, data_dir),
+        "peak_deaths_by_rollup": lambda: peak_deaths_by_rollup(spark, data_dir),
+        "global_totals": lambda: global_totals(spark, data_dir),
+        "global_totals_by_date": lambda: global_totals_by_date(spark, data_dir),
+        "vaccination_coverage": lambda: vaccination_coverage(spark, data_dir),
     }
     return export_reports(spark, "panel_dashboard", reports, root)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -10,19 +11,22 @@ from pyspark.sql import functions as F
 
 from tablelens.sources.store import fresh_path
 
-# Reports are small final results; a few are written concurrently so the
-# cluster is not idle while one report's last stage finishes.
-_PARALLEL_WRITES = 4
+# Reports are independent jobs; several are planned and written at once so
+# the cluster is not idle while one report's driver-side planning or last
+# stage runs.
+_PARALLEL_WRITES = 6
 
 
 def export_reports(
     spark: SparkSession,
     suite: str,
-    reports: dict[str, DataFrame],
+    reports: dict[str, Callable[[], DataFrame]],
     root: str | None = None,
 ) -> DataFrame:
-    """Write each report to ``<new run folder>/<report name>``.
+    """Build and write each report to ``<new run folder>/<report name>``.
 
+    ``reports`` maps names to functions returning the report's DataFrame, so
+    building (which may run small sizing jobs) also happens concurrently.
     Returns one row per report: report, path, n_rows (counted from the
     written files).
     """
@@ -30,7 +34,7 @@ def export_reports(
     paths = {name: f"{base}/{name}" for name in reports}
 
     def write(name: str) -> None:
-        reports[name].write.mode("errorifexists").parquet(paths[name])
+        reports[name]().write.mode("errorifexists").parquet(paths[name])
 
     with ThreadPoolExecutor(max_workers=_PARALLEL_WRITES) as pool:
         list(pool.map(write, list(reports)))

@@ -345,17 +345,17 @@ def student_outcomes_report(
     """Whole university analysis written report by report; returns one row
     per report with its location and row count."""
     reports = {
-        "table_counts": load_university_tables(spark, data_dir),
-        "status_counts": status_counts(spark, data_dir),
-        "major_distribution": major_distribution(spark, data_dir),
-        "department_enrollment": department_enrollment(spark, data_dir),
-        "graduation_rate_by_major": graduation_rate_by_major(spark, data_dir),
-        "terms_to_graduate": terms_to_graduate(spark, data_dir),
-        "current_gpa": current_gpa(spark, data_dir),
-        "gpa_histogram": gpa_histogram(spark, data_dir),
-        "instructor_grade_distribution": instructor_grade_distribution(spark, data_dir),
-        "strictest_instructors": strictest_instructors(spark, data_dir),
-        "most_generous_instructors": most_generous_instructors(spark, data_dir),
-        "graduation_rate_by_gpa_bin": graduation_rate_by_gpa_bin(spark, data_dir),
+        "table_counts": lambda: load_university_tables(spark, data_dir),
+        "status_counts": lambda: status_counts(spark, data_dir),
+        "major_distribution": lambda: major_distribution(spark, data_dir),
+        "department_enrollment": lambda: department_enrollment(spark, data_dir),
+        "graduation_rate_by_major": lambda: graduation_rate_by_major(spark, data_dir),
+        "terms_to_graduate": lambda: terms_to_graduate(spark, data_dir),
+        "current_gpa": lambda: current_gpa(spark, data_dir),
+        "gpa_histogram": lambda: gpa_histogram(spark, data_dir),
+        "instructor_grade_distribution": lambda: instructor_grade_distribution(spark, data_dir),
+        "strictest_instructors": lambda: strictest_instructors(spark, data_dir),
+        "most_generous_instructors": lambda: most_generous_instructors(spark, data_dir),
+        "graduation_rate_by_gpa_bin": lambda: graduation_rate_by_gpa_bin(spark, data_dir),
     }
     return export_reports(spark, "student_outcomes", reports, root)
