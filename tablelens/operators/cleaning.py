@@ -108,6 +108,10 @@ def _group_keys(keys: list[str], fold_cols: set[str]) -> list[Column]:
     ]
 
 
+# Largest number of copies of one row that a single task expands.
+_COPIES_PER_TASK = 100_000
+
+
 def duplicate_rows(
     df: DataFrame,
     keys: list[str],
@@ -126,7 +130,8 @@ def duplicate_rows(
 
     Copies are first collapsed to (group, id, count) with a map-side
     aggregate; numbering runs on that reduced table through
-    :func:`prefix_sum`, which spreads even a very large group over tasks.
+    :func:`prefix_sum`, which spreads even a very large group over tasks,
+    and the copies of one id are expanded back in blocks spread over tasks.
     """
     fold_cols = fold_cols or set()
     gkeys = _group_keys(keys, fold_cols)
@@ -136,9 +141,34 @@ def duplicate_rows(
         F.any_value(F.struct(*[F.col(c) for c in df.columns])).alias("_row"),
     )
     numbered = prefix_sum(per_id, ["_id"], "_cnt", gnames, output="_before")
-    expanded = numbered.withColumn(
-        output,
-        F.explode(F.sequence(F.col("_before") + 1, F.col("_before") + F.col("_cnt"))),
+    # Number the copies of one id in blocks of at most _COPIES_PER_TASK rows.
+    # Ids with few copies expand in place; an id copied more often is first
+    # cut into block rows, which are spread over tasks before expanding.
+    small = numbered.where(F.col("_cnt") <= _COPIES_PER_TASK).select(
+        "_row", F.col("_before").alias("_from"), F.col("_cnt").alias("_len")
+    )
+    large = (
+        numbered.where(F.col("_cnt") > _COPIES_PER_TASK)
+        .select(
+            "_row",
+            "_before",
+            "_cnt",
+            F.explode(
+                F.sequence(F.lit(0), F.floor((F.col("_cnt") - 1) / _COPIES_PER_TASK))
+            ).alias("_block"),
+        )
+        .repartition(F.col("_before"), F.col("_block"))
+        .select(
+            "_row",
+            (F.col("_before") + F.col("_block") * _COPIES_PER_TASK).alias("_from"),
+            F.least(
+                F.lit(_COPIES_PER_TASK), F.col("_cnt") - F.col("_block") * _COPIES_PER_TASK
+            ).alias("_len"),
+        )
+    )
+    blocks = small.unionByName(large)
+    expanded = blocks.withColumn(
+        output, F.explode(F.sequence(F.col("_from") + 1, F.col("_from") + F.col("_len")))
     )
     return expanded.where(F.col(output) > 1).select(
         *[F.col(f"_row.{c}").alias(c) for c in df.columns],

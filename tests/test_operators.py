@@ -285,3 +285,14 @@ def test_round_half_up_on_ratios(spark):
     df = spark.createDataFrame([(57, 200), (1, 8), (5, 8)], "n long, d long")
     out = col_values(df.select(round_half_up(F.col("n") / F.col("d"), 2).alias("r")), "r")
     assert out == [0.29, 0.13, 0.63]
+
+
+def test_duplicate_rows_many_copies_of_one_id(spark, monkeypatch):
+    from tablelens.operators import cleaning
+
+    monkeypatch.setattr(cleaning, "_COPIES_PER_TASK", 3)
+    rows = [(5, "g")] * 11 + [(2, "g"), (8, "g"), (8, "g"), (1, "h")]
+    df = spark.createDataFrame(rows, "id long, k string")
+    out = sorted((r.id, r.row_num) for r in duplicate_rows(df, ["k"], "id").collect())
+    expected = [(5, n) for n in range(2, 13)] + [(8, 13), (8, 14)]
+    assert out == expected
