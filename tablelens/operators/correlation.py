@@ -99,10 +99,19 @@ def pearson(df: DataFrame, cols: list[str]) -> DataFrame:
     return _all_orientations(_pearson_by_pair(pair_frame(df, cols)), cols)
 
 
-def _average_ranks(pairs: DataFrame, side: str) -> DataFrame:
+def _most_distinct(pairs: DataFrame) -> tuple[int, int]:
+    """Largest number of distinct x and of distinct y over the pairs; these
+    bound the size of every per-pair group built below (one small job)."""
+    spread = pairs.groupBy(*_PAIR).agg(
+        F.count_distinct("x").alias("nx"), F.count_distinct("y").alias("ny")
+    ).agg(F.max("nx").alias("nx"), F.max("ny").alias("ny")).first()
+    return int(spread["nx"] or 0), int(spread["ny"] or 0)
+
+
+def _average_ranks(pairs: DataFrame, side: str, most: int) -> DataFrame:
     """Average 1-based rank of each value of ``side`` within its pair."""
     counts = pairs.groupBy(*_PAIR, side).agg(F.count(F.lit(1)).alias("_cnt"))
-    ranked = prefix_sum(counts, [side], "_cnt", _PAIR, output="_before")
+    ranked = prefix_sum(counts, [side], "_cnt", _PAIR, output="_before", rows_at_most=most)
     return ranked.select(
         *_PAIR,
         side,
@@ -114,9 +123,10 @@ def spearman(df: DataFrame, cols: list[str]) -> DataFrame:
     """Spearman rho: Pearson r of average ranks, ranked per pair over the
     rows complete for that pair."""
     pairs = pair_frame(df, cols)
+    most_x, most_y = _most_distinct(pairs)
     ranked = (
-        pairs.join(_average_ranks(pairs, "x"), [*_PAIR, "x"])
-        .join(_average_ranks(pairs, "y"), [*_PAIR, "y"])
+        pairs.join(_average_ranks(pairs, "x", most_x), [*_PAIR, "x"])
+        .join(_average_ranks(pairs, "y", most_y), [*_PAIR, "y"])
     )
     return _all_orientations(_pearson_by_pair(ranked, "rx", "ry"), cols)
 
@@ -144,11 +154,7 @@ def kendall(df: DataFrame, cols: list[str]) -> DataFrame:
     n2 = _tie_pairs(pairs.groupBy(*_PAIR, "y").agg(F.count(F.lit(1)).alias("_cnt")), "n2")
     n3 = _tie_pairs(pairs.groupBy(*_PAIR, "x", "y").agg(F.count(F.lit(1)).alias("_cnt")), "n3")
 
-    # Distinct x and y per pair bound every group below (one row per pair).
-    spread = pairs.groupBy(*_PAIR).agg(
-        F.count_distinct("x").alias("nx"), F.count_distinct("y").alias("ny")
-    ).agg(F.max("nx").alias("nx"), F.max("ny").alias("ny")).first()
-    most_x, most_y = int(spread["nx"] or 0), int(spread["ny"] or 0)
+    most_x, most_y = _most_distinct(pairs)
     bits = max((most_y - 1).bit_length(), 1)
 
     # Dense 0-based rank of y within each pair.
