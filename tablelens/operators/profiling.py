@@ -225,3 +225,43 @@ def histogram(
         .select("bin_lo", "bin_hi", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
         .orderBy("bin_lo")
     )
+
+
+def group_quantile(
+    df: DataFrame, keys: list[str], c: str, p: float, output: str
+) -> DataFrame:
+    """Exact quantile ``p`` of ``c`` per ``keys`` group, by linear
+    interpolation (position (n-1)p among the group's sorted values).
+
+    Values are reduced to (group, value, count) and positioned per group
+    with :func:`prefix_sum`, so a group holding most of the rows is still
+    spread over tasks. NULL and NaN values are skipped; NULL keys form a
+    group.
+    """
+    v = F.col(c).cast("double")
+    counts = (
+        df.where(v.isNotNull() & ~F.isnan(v))
+        .groupBy(*keys, v.alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_cnt"))
+    )
+    ranked = prefix_sum(counts, ["_v"], "_cnt", keys, output="_before")
+    sizes = counts.groupBy(*keys).agg(F.sum("_cnt").alias("_n"))
+    on = [F.col(f"r.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
+    cond = on[0]
+    for extra in on[1:]:
+        cond = cond & extra
+    joined = ranked.alias("r").join(sizes.alias("s"), cond).select(
+        *[F.col(f"r.{k}").alias(k) for k in keys], "_v", "_cnt", "_before", "_n"
+    )
+    pos = (F.col("_n") - 1) * F.lit(p)
+    lo, hi = F.floor(pos), F.ceil(pos)
+
+    def at(k):
+        return F.max(F.when((F.col("_before") <= k) & (k < F.col("_before") + F.col("_cnt")), F.col("_v")))
+
+    picked = joined.groupBy(*keys).agg(
+        at(lo).alias("_lo"), at(hi).alias("_hi"), F.first(pos - lo).alias("_frac")
+    )
+    return picked.select(
+        *keys, (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")).alias(output)
+    )

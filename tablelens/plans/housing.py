@@ -22,7 +22,8 @@ from tablelens.operators.cleaning import (
     sibling_candidates,
     value_counts,
 )
-from tablelens.operators.profiling import null_profile
+from tablelens.operators.cohorts import share_of_total
+from tablelens.operators.profiling import group_quantile, null_profile
 from tablelens.sources.store import publish
 from tablelens.sources.tables import read_table
 
@@ -182,3 +183,26 @@ def clean_housing_dedup(spark: SparkSession, data_dir: str, root: str | None = N
     return publish(
         cleaned_housing(_housing(spark, data_dir), dedupe=True), "housing_clean_dedup", root
     )
+
+
+def housing_sales_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city of the cleaned sales (city text trimmed and upper-cased, so
+    spelling variants meet; NULL when no address): number of sales, their
+    share of all sales (4 places), total and exact median sale price;
+    largest first.
+
+    Counts and totals combine map-side; the median positions prices per
+    city with a distributed prefix sum, so a city with most of the sales
+    does not land on one task.
+    """
+    city = F.upper(F.trim(F.col("PropertySplitCity"))).alias("city")
+    sales = cleaned_housing(_housing(spark, data_dir)).select(city, "SalePrice")
+    per_city = sales.groupBy("city").agg(
+        F.count(F.lit(1)).alias("n_sales"), F.sum("SalePrice").alias("total_price")
+    )
+    medians = group_quantile(sales, ["city"], "SalePrice", 0.5, "median_price")
+    shared = share_of_total(per_city, "n_sales", "share", 4)
+    joined = shared.join(medians, shared["city"].eqNullSafe(medians["city"]), "left")
+    return joined.select(
+        shared["city"], "n_sales", "share", "total_price", "median_price"
+    ).orderBy(F.desc("n_sales"), F.asc_nulls_last("city"))

@@ -175,6 +175,24 @@ def vaccination_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vaccination_coverage_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: highest coverage percentage and the earliest date it was
+    reached (both NULL when no coverage is known). One aggregate over the
+    coverage rows; the earliest date comes with the maximum itself."""
+    cov = vaccination_coverage(spark, data_dir)
+    rank_key = F.struct(
+        F.coalesce(-F.col("coverage_pct"), F.lit(float("inf"))).alias("k"), F.col("date")
+    )
+    return cov.groupBy("location").agg(
+        F.max("coverage_pct").alias("peak_coverage_pct"),
+        F.min_by("date", rank_key).alias("_date"),
+    ).select(
+        "location",
+        "peak_coverage_pct",
+        F.when(F.col("peak_coverage_pct").isNotNull(), F.col("_date")).alias("peak_date"),
+    ).orderBy(F.desc_nulls_last("peak_coverage_pct"))
+
+
 def stage_vaccination_coverage(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:

@@ -339,6 +339,25 @@ def grade_points_by_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def grade_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrolments (term, course, student) recorded with more than one grade
+    spelling, as late corrections leave them: number of rows and the
+    distinct grades, sorted and comma-separated. The grade list per group is
+    bounded by the number of grade spellings."""
+    grades = university_tables(spark, data_dir)["grades"]
+    return (
+        grades.groupBy("term_id", "course", "sid")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_distinct("grade").alias("_n_grades"),
+            F.array_join(F.sort_array(F.collect_set("grade")), ",").alias("grades"),
+        )
+        .where(F.col("_n_grades") > 1)
+        .drop("_n_grades")
+        .orderBy("term_id", "course", "sid")
+    )
+
+
 def student_outcomes_report(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:

@@ -296,3 +296,20 @@ def test_duplicate_rows_many_copies_of_one_id(spark, monkeypatch):
     out = sorted((r.id, r.row_num) for r in duplicate_rows(df, ["k"], "id").collect())
     expected = [(5, n) for n in range(2, 13)] + [(8, 13), (8, 14)]
     assert out == expected
+
+
+def test_group_quantile_hot_group_distributed(spark):
+    from tablelens.operators.profiling import group_quantile
+
+    rows = [("hot", float(i % 97)) for i in range(700)] + [("b", 1.0), ("b", 4.0), (None, 2.0), ("c", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    local = {r.g: r.q for r in group_quantile(df, ["g"], "v", 0.5, "q").collect()}
+    spark.conf.set("tablelens.ranking.maxLocalRows", "0")
+    try:
+        spread = {r.g: r.q for r in group_quantile(df, ["g"], "v", 0.5, "q").collect()}
+    finally:
+        spark.conf.unset("tablelens.ranking.maxLocalRows")
+    hot = sorted(float(i % 97) for i in range(700))
+    assert local == spread
+    assert local["hot"] == (hot[349] + hot[350]) / 2
+    assert local["b"] == 2.5 and local[None] == 2.0 and "c" not in local
