@@ -105,12 +105,21 @@ def _distributed_prefix_sum(
     offsets = totals.withColumn(
         "_offset", F.coalesce(F.sum("_part").over(offset_win), F.lit(0))
     ).drop("_part")
+    # Group keys may be NULL (a NULL group is a group), so match them null-safely.
+    renamed = offsets.select(
+        F.col("_pid").alias("_opid"),
+        *[F.col(f"`{k}`").alias(f"_o{i}") for i, k in enumerate(partition_by)],
+        "_offset",
+    )
     if not partition_by:
         # One row per range partition: a size bounded by ``parts``.
-        offsets = F.broadcast(offsets)
-    joined = local.join(offsets, ["_pid", *partition_by])
+        renamed = F.broadcast(renamed)
+    cond = local["_pid"] == renamed["_opid"]
+    for i, k in enumerate(partition_by):
+        cond = cond & local[k].eqNullSafe(renamed[f"_o{i}"])
+    joined = local.join(renamed, cond)
     return joined.withColumn(output, F.col("_offset") + F.col("_local")).drop(
-        "_w", "_pid", "_local", "_offset"
+        "_w", "_pid", "_local", "_offset", "_opid", *[f"_o{i}" for i in range(len(partition_by))]
     )
 
 
