@@ -30,7 +30,7 @@ from tablelens.operators.profiling import (
 )
 from tablelens.operators.ranking import row_position
 from tablelens.plans.reports import export_reports
-from tablelens.sources.store import publish_view, write_fresh
+from tablelens.sources.store import materialise_once, publish_view
 from tablelens.sources.tables import read_table
 
 ID = "row_id"
@@ -38,10 +38,6 @@ PREPARED_VIEW = "movies_prepared"
 TOP_K = 15
 STRONG = 0.5
 
-# Prepared tables already written in this process: (application, data folder) -> path.
-_PREPARED: dict[tuple[str, str], str] = {}
-
-
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "movies")
 
@@ -61,22 +57,28 @@ def prepare(df: DataFrame) -> DataFrame:
     )
 
 
+def _key(name: str, data_dir: str) -> str:
+    return f"{name}:{os.path.abspath(data_dir)}"
+
+
 def prepare_movies(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the prepared catalogue to a new location, point view
     movies_prepared at it, and return it. A rerun replaces the view's
-    contents with a fresh copy."""
-    path = write_fresh(prepare(_raw(spark, data_dir)), PREPARED_VIEW, root)
-    _PREPARED[(spark.sparkContext.applicationId, os.path.abspath(data_dir))] = path
+    contents with a fresh copy, which later film jobs of the session read."""
+    path = materialise_once(
+        spark, _key(PREPARED_VIEW, data_dir), PREPARED_VIEW,
+        lambda: prepare(_raw(spark, data_dir)), root, refresh=True,
+    )
     publish_view(spark, PREPARED_VIEW, f"SELECT * FROM parquet.`{path.replace('`', '``')}`")
     return spark.read.parquet(path)
 
 
 def prepared_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared catalogue, written on first use in this session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
-    if key in _PREPARED:
-        return spark.read.parquet(_PREPARED[key])
-    return prepare_movies(spark, data_dir)
+    path = materialise_once(
+        spark, _key(PREPARED_VIEW, data_dir), PREPARED_VIEW, lambda: prepare(_raw(spark, data_dir))
+    )
+    return spark.read.parquet(path)
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -211,18 +213,28 @@ def encode_first_seen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_first_seen(df, [c for c in df.columns if c != ID], ID)
 
 
+def _encoded_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted-order encoding of the prepared catalogue, written once per
+    session; the correlation jobs over encoded columns all start from it."""
+    path = materialise_once(
+        spark, _key("movies_encoded_sorted", data_dir), "movies_encoded_sorted",
+        lambda: encode_sorted_movies(spark, data_dir),
+    )
+    return spark.read.parquet(path)
+
+
 def _all_pairs(encoded: DataFrame) -> DataFrame:
     return pearson(encoded, [c for c in encoded.columns if c != ID])
 
 
 def encoded_corr_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of every ordered pair of sorted-encoded columns, ascending."""
-    return _all_pairs(encode_sorted_movies(spark, data_dir)).orderBy(F.asc_nulls_last("corr"))
+    return _all_pairs(_encoded_sorted(spark, data_dir)).orderBy(F.asc_nulls_last("corr"))
 
 
 def encoded_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of sorted-encoded columns with r > 0.5, ascending."""
-    pairs = _all_pairs(encode_sorted_movies(spark, data_dir))
+    pairs = _all_pairs(_encoded_sorted(spark, data_dir))
     return strong_pairs(pairs, STRONG).orderBy("corr")
 
 
@@ -234,7 +246,7 @@ def factorized_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson matrix of all sorted-encoded columns, one row per column."""
-    encoded = encode_sorted_movies(spark, data_dir)
+    encoded = _encoded_sorted(spark, data_dir)
     cols = [c for c in encoded.columns if c != ID]
     return to_matrix(pearson(encoded, cols), cols)
 

@@ -68,6 +68,26 @@ def write_fresh(
     return path
 
 
+# Tables materialised in this process: (application, key) -> path.
+_MATERIALISED: dict[tuple[str, str], str] = {}
+
+
+def materialise_once(
+    spark: SparkSession, key: str, job: str, build, root: str | None = None, *, refresh: bool = False
+) -> str:
+    """Write ``build()`` once per session and ``key`` (for example a job
+    name plus its input folder) and return where it is stored; later calls
+    return the same location.
+
+    Intermediate tables that several jobs start from are computed once this
+    way instead of once per job. ``refresh`` writes a new copy.
+    """
+    slot = (spark.sparkContext.applicationId, key)
+    if refresh or slot not in _MATERIALISED:
+        _MATERIALISED[slot] = write_fresh(build(), job, root)
+    return _MATERIALISED[slot]
+
+
 def _quote_path(path: str) -> str:
     return path.replace("`", "``")
 
