@@ -342,19 +342,33 @@ def grade_points_by_letter(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrolments (term, course, student) recorded with more than one grade
     spelling, as late corrections leave them: number of rows and the
-    distinct grades, sorted and comma-separated. The grade list per group is
-    bounded by the number of grade spellings."""
+    distinct grades, sorted and comma-separated.
+
+    A first aggregate counts grade spellings per enrolment with fixed-width
+    hash aggregates; grade lists are then collected only for the few
+    enrolments with more than one, at most one entry per spelling. NULL
+    keys (unknown students) form their own enrolments.
+    """
+    keys = ["term_id", "course", "sid"]
     grades = university_tables(spark, data_dir)["grades"]
+    changed = (
+        grades.groupBy(*keys)
+        .agg(F.count_distinct("grade").alias("_spellings"))
+        .where(F.col("_spellings") > 1)
+        .select(*[F.col(k).alias(f"_{k}") for k in keys])
+    )
+    cond = None
+    for k in keys:
+        term = grades[k].eqNullSafe(changed[f"_{k}"])
+        cond = term if cond is None else cond & term
+    rows = grades.join(changed, cond, "left_semi")
     return (
-        grades.groupBy("term_id", "course", "sid")
+        rows.groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("grade").alias("_n_grades"),
             F.array_join(F.sort_array(F.collect_set("grade")), ",").alias("grades"),
         )
-        .where(F.col("_n_grades") > 1)
-        .drop("_n_grades")
-        .orderBy("term_id", "course", "sid")
+        .orderBy(*keys)
     )
 
 
