@@ -214,7 +214,20 @@ def to_matrix(pairs: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
-def strong_pairs(pairs: DataFrame, threshold: float = 0.5, *, absolute: bool = False) -> DataFrame:
-    """Pairs with corr > ``threshold`` (or abs(corr) > it); NULL is dropped."""
+def strong_pairs(
+    pairs: DataFrame,
+    threshold: float = 0.5,
+    *,
+    absolute: bool = False,
+    unique_pairs: bool = False,
+) -> DataFrame:
+    """Pairs with corr > ``threshold`` (or abs(corr) > it); NULL is dropped.
+
+    With ``unique_pairs`` each unordered pair appears once (col_a < col_b)
+    and the diagonal is left out.
+    """
     r = F.abs(F.col("corr")) if absolute else F.col("corr")
-    return pairs.where(r > threshold)
+    kept = pairs.where(r > threshold)
+    if unique_pairs:
+        kept = kept.where(F.col("col_a") < F.col("col_b"))
+    return kept

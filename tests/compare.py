@@ -44,12 +44,31 @@ def duck_rows(con, sql: str):
     return names, cur.fetchall()
 
 
+# DuckDB type names and the Spark names of the same types.
+_TYPE_NAMES = {
+    "VARCHAR": "string",
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "DOUBLE": "double",
+    "TIMESTAMP": "timestamp_ntz",
+    "DATE": "date",
+    "BOOLEAN": "boolean",
+}
+
+
+def duck_types(con, sql: str) -> list[str]:
+    return [_TYPE_NAMES.get(str(t), str(t).lower().replace(" ", "")) for t in con.sql(sql).types]
+
+
 def diff(spark_df, con, sql: str, limit: int = 5) -> str | None:
     """None when equal, else a short description of the difference."""
     names, expected = duck_rows(con, sql)
     got = [tuple(r) for r in spark_df.collect()]
     if list(spark_df.columns) != names:
         return f"columns differ: {spark_df.columns} vs {names}"
+    types = [t for _, t in spark_df.dtypes]
+    if types != duck_types(con, sql):
+        return f"types differ: {types} vs {duck_types(con, sql)}"
     a, b = norm_rows(got), norm_rows(expected)
     if a == b:
         return None

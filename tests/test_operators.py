@@ -313,3 +313,13 @@ def test_group_quantile_hot_group_distributed(spark):
     assert local == spread
     assert local["hot"] == (hot[349] + hot[350]) / 2
     assert local["b"] == 2.5 and local[None] == 2.0 and "c" not in local
+
+
+def test_strong_pairs_thresholds(spark):
+    from tablelens.operators.correlation import strong_pairs
+
+    rows = [("x", "x", 1.0), ("x", "y", -0.7), ("y", "x", -0.7), ("y", "y", 1.0), ("x", "z", None), ("z", "x", 0.5)]
+    pairs = spark.createDataFrame(rows, "col_a string, col_b string, corr double")
+    assert strong_pairs(pairs).count() == 2
+    assert strong_pairs(pairs, absolute=True).count() == 4
+    assert [tuple(r) for r in strong_pairs(pairs, absolute=True, unique_pairs=True).collect()] == [("x", "y", -0.7)]
