@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -55,18 +55,23 @@ def split_cohorts(
 
 
 def share_of_total(
-    grouped: DataFrame, count_col: str, output: str, places: int, total: Column | None = None
+    grouped: DataFrame, count_col: str, output: str, places: int, total: str | None = None
 ) -> DataFrame:
     """Add ``output`` = ``count_col`` / total, rounded half up to ``places``.
 
-    ``total`` defaults to the sum of ``count_col`` over all groups, taken
-    with a window over the grouped rows (one row per group).
+    ``total`` names a column holding the denominator; by default it is the
+    sum of ``count_col`` over all groups, computed as a one-row aggregate
+    and broadcast to the groups (a size fixed at one row).
     """
     if total is None:
-        total = F.sum(count_col).over(Window.partitionBy())
-    return grouped.withColumn(
-        output, F.round(F.try_divide(F.col(count_col).cast("double"), total.cast("double")), places)
-    )
+        sums = grouped.agg(F.sum(count_col).alias("_total"))
+        grouped = grouped.join(F.broadcast(sums))
+        total = "_total"
+        drop = ["_total"]
+    else:
+        drop = []
+    ratio = F.try_divide(F.col(count_col).cast("double"), F.col(total).cast("double"))
+    return grouped.withColumn(output, F.round(ratio, places)).drop(*drop)
 
 
 def weighted_mean(

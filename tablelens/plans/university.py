@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.grades import gpa_band, gpa_band_legacy, grade_points, register_sql_functions
@@ -120,15 +120,16 @@ def department_enrollment(
         .groupBy("course")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    # One row per course: the total over them is a small single-task sum.
-    per_course = per_course.withColumn("_total", F.sum("n").over(Window.partitionBy()))
+    # The term's enrolments, counted before matching the catalogue: one row.
+    total = per_course.agg(F.sum("n").alias("_total"))
     per_dept = (
         per_course.join(t["courses"].select("dept", "course"), "course")
         .groupBy("dept")
-        .agg(F.sum("n").alias("n_students"), F.max("_total").alias("_total"))
+        .agg(F.sum("n").alias("n_students"))
+        .join(F.broadcast(total))
     )
     return share_of_total(
-        per_dept, "n_students", "prop", 4, total=F.col("_total")
+        per_dept, "n_students", "prop", 4, total="_total"
     ).drop("_total").orderBy(F.desc("prop"))
 
 
