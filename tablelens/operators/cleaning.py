@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.text import fold_key
 from tablelens.operators.ranking import prefix_sum
+from tablelens.operators.sizing import checked_broadcast
 
 
 def fill_from_siblings(
@@ -19,18 +20,24 @@ def fill_from_siblings(
     With ``fold`` keys compare ignoring case and trailing spaces; a NULL key
     matches nothing. Row count and non-NULL values are unchanged.
 
-    Only rows that lack the value are shuffled: donors are reduced to one
-    row per key with a map-side partial aggregate, and rows that already
-    hold a value pass straight through.
+    Only the keys that need a donor are shuffled widely: candidate donors
+    are first narrowed (semi join) to keys that have a row lacking the
+    value, then reduced to one row per key with a map-side partial
+    aggregate; rows that already hold a value pass straight through.
     """
     k = fold_key(key) if fold else F.col(key)
+    missing = df.where(F.col(value).isNull()).withColumn("_key", k)
+    needed = checked_broadcast(
+        missing.select("_key").where(F.col("_key").isNotNull()).distinct()
+    )
     donors = (
-        df.where(k.isNotNull() & F.col(value).isNotNull())
-        .groupBy(k.alias("_key"))
+        df.where(F.col(value).isNotNull())
+        .select(k.alias("_key"), F.col(order_id), F.col(value))
+        .join(needed, "_key", "left_semi")
+        .groupBy("_key")
         .agg(F.min(F.struct(F.col(order_id), F.col(value))).alias("_donor"))
     )
     have = df.where(F.col(value).isNotNull())
-    missing = df.where(F.col(value).isNull()).withColumn("_key", k)
     filled = (
         missing.join(donors, "_key", "left")
         .withColumn(value, F.col(f"_donor.{value}"))
@@ -128,28 +135,42 @@ def duplicate_rows(
     Rows sharing ``order_id`` must be identical copies; they take
     consecutive numbers.
 
-    Copies are first collapsed to (group, id, count) with a map-side
-    aggregate; numbering runs on that reduced table through
-    :func:`prefix_sum`, which spreads even a very large group over tasks,
-    and the copies of one id are expanded back in blocks spread over tasks.
+    Numbering runs on a narrow (group, id, count) table through
+    :func:`prefix_sum`, which spreads even a very large group over tasks.
+    Full rows are fetched only for the (group, id) entries that produce
+    output, usually few, so the wide table is not shuffled; the copies of
+    one id are expanded back in blocks spread over tasks.
     """
     fold_cols = fold_cols or set()
     gkeys = _group_keys(keys, fold_cols)
     gnames = [f"_g{i}" for i in range(len(keys))]
-    per_id = df.groupBy(*gkeys, F.col(order_id).alias("_id")).agg(
-        F.count(F.lit(1)).alias("_cnt"),
-        F.any_value(F.struct(*[F.col(c) for c in df.columns])).alias("_row"),
+    # Number a narrow table: one row per (group, id) with its copy count.
+    per_id = (
+        df.select(*gkeys, F.col(order_id).alias("_id"))
+        .groupBy(*gnames, "_id")
+        .agg(F.count(F.lit(1)).alias("_cnt"))
     )
-    numbered = prefix_sum(per_id, ["_id"], "_cnt", gnames, output="_before")
-    # Number the copies of one id in blocks of at most _COPIES_PER_TASK rows.
-    # Ids with few copies expand in place; an id copied more often is first
-    # cut into block rows, which are spread over tasks before expanding.
-    small = numbered.where(F.col("_cnt") <= _COPIES_PER_TASK).select(
-        "_row", F.col("_before").alias("_from"), F.col("_cnt").alias("_len")
+    ranked = prefix_sum(per_id, ["_id"], "_cnt", gnames, output="_before")
+    # Only entries that produce a row numbered above 1 need their full rows.
+    wanted = checked_broadcast(
+        ranked.where(F.col("_before") + F.col("_cnt") > 1).select(
+            *[F.col(g).alias(f"_w{g}") for g in gnames], F.col("_id").alias("_wid"), "_before", "_cnt"
+        )
     )
-    large = (
-        numbered.where(F.col("_cnt") > _COPIES_PER_TASK)
-        .select(
+    full = df.select(*gkeys, F.col(order_id).alias("_id"), F.struct(*[F.col(c) for c in df.columns]).alias("_row"))
+    cond = full["_id"].eqNullSafe(wanted["_wid"])
+    for g in gnames:
+        cond = cond & full[g].eqNullSafe(wanted[f"_w{g}"])
+    numbered = (
+        full.join(wanted, cond)
+        .groupBy(*gnames, "_id")
+        .agg(F.any_value("_row").alias("_row"), F.first("_before").alias("_before"), F.first("_cnt").alias("_cnt"))
+    )
+    # Number the copies of one id in blocks of at most _COPIES_PER_TASK rows;
+    # the block rows (duplicates only, so few) are spread over tasks before
+    # expanding, so an id copied very many times is not expanded by one task.
+    blocks = (
+        numbered.select(
             "_row",
             "_before",
             "_cnt",
@@ -166,7 +187,6 @@ def duplicate_rows(
             ).alias("_len"),
         )
     )
-    blocks = small.unionByName(large)
     expanded = blocks.withColumn(
         output, F.explode(F.sequence(F.col("_from") + 1, F.col("_from") + F.col("_len")))
     )

@@ -30,6 +30,7 @@ from tablelens.operators.cohorts import (
     weighted_mean,
 )
 from tablelens.operators.profiling import histogram
+from tablelens.operators.sizing import checked_broadcast
 from tablelens.plans.reports import export_reports
 from tablelens.sources.tables import UNIVERSITY_SCHEMAS, read_declared, table_path
 
@@ -352,7 +353,7 @@ def grade_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     keys = ["term_id", "course", "sid"]
     grades = university_tables(spark, data_dir)["grades"]
-    changed = (
+    changed = checked_broadcast(
         grades.groupBy(*keys)
         .agg(F.count_distinct("grade").alias("_spellings"))
         .where(F.col("_spellings") > 1)
