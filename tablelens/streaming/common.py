@@ -11,21 +11,18 @@ from pyspark.sql import functions as F
 from tablelens.sources.store import read_latest, work_root
 
 
-def stream_source(path: str) -> str:
+def stream_source(spark: SparkSession, path: str) -> str:
     """Path for a file stream: a folder as it is, a single file as a glob
     matching only that file (file streams list folders)."""
     stripped = path.rstrip("/")
-    if stripped.endswith(".parquet") and not _is_dir(stripped):
+    if stripped.endswith(".parquet") and not _is_dir(spark, stripped):
         return f"{stripped[:-1]}[{stripped[-1]}]"
     return stripped
 
 
-def _is_dir(path: str) -> bool:
-    from pyspark import SparkContext
-
-    sc = SparkContext.getOrCreate()
-    jvm = sc._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(sc._jsc.hadoopConfiguration())
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 

@@ -44,7 +44,7 @@ def streaming_instructor_grade_distribution(
 ) -> DataFrame:
     """Consume ``grades`` as a stream (faculty as a fixed table) and return
     the current distribution per instructor listing."""
-    source = stream_source(table_path(data_dir, "grades"))
+    source = stream_source(spark, table_path(data_dir, "grades"))
     reader = spark.readStream.schema(UNIVERSITY_SCHEMAS["grades"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

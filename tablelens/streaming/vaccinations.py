@@ -40,7 +40,7 @@ def streaming_vaccination_totals(
     New files in the table's folder are picked up on the next run; a run
     after a stop resumes from its checkpoint.
     """
-    source = stream_source(table_path(data_dir, "vaccinations"))
+    source = stream_source(spark, table_path(data_dir, "vaccinations"))
     reader = spark.readStream.schema(PANEL_SCHEMAS["vaccinations"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
