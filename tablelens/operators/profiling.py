@@ -117,7 +117,6 @@ def box_stats(df: DataFrame, c: str) -> DataFrame:
     Whiskers are the most extreme values within 1.5 IQR of the box; values
     beyond them are outliers.
     """
-    spark = df.sparkSession
     n, (q1, med, q3) = exact_quantiles(df, c, [0.25, 0.5, 0.75])
     schema = (
         "n bigint, q1 double, median double, q3 double, whisker_low double, "

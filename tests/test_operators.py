@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablelens.functions.dates import release_date, release_year
 from tablelens.functions.grades import gpa_band, gpa_band_legacy, grade_points
 from tablelens.functions.numeric import percent, round_half_up
-from tablelens.functions.text import parse_long, parse_number, split_at_first, text_prefix
+from tablelens.functions.text import parse_long, parse_number, text_prefix
 from tablelens.operators.cleaning import (
     drop_duplicate_rows,
     duplicate_rows,
