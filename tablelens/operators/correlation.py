@@ -148,22 +148,26 @@ def kendall(df: DataFrame, cols: list[str]) -> DataFrame:
     the ones and zeros are counted, and each zero is matched with the ones
     at strictly smaller x of its (b, prefix) group through a prefix sum.
     """
-    pairs = pair_frame(df, cols)
-    n = pairs.groupBy(*_PAIR).agg(F.count(F.lit(1)).cast("decimal(38,0)").alias("n"))
-    n1 = _tie_pairs(pairs.groupBy(*_PAIR, "x").agg(F.count(F.lit(1)).alias("_cnt")), "n1")
-    n2 = _tie_pairs(pairs.groupBy(*_PAIR, "y").agg(F.count(F.lit(1)).alias("_cnt")), "n2")
-    n3 = _tie_pairs(pairs.groupBy(*_PAIR, "x", "y").agg(F.count(F.lit(1)).alias("_cnt")), "n3")
+    # One pass over the raw pairs: the rest works on (pair, x, y, count),
+    # where every tie of x and y collapses into one weighted cell.
+    cells = pair_frame(df, cols).groupBy(*_PAIR, "x", "y").agg(
+        F.count(F.lit(1)).alias("_cnt")
+    )
+    n = cells.groupBy(*_PAIR).agg(F.sum("_cnt").cast("decimal(38,0)").alias("n"))
+    n3 = _tie_pairs(cells, "n3")
+    n1 = _tie_pairs(cells.groupBy(*_PAIR, "x").agg(F.sum("_cnt").alias("_cnt")), "n1")
+    n2 = _tie_pairs(cells.groupBy(*_PAIR, "y").agg(F.sum("_cnt").alias("_cnt")), "n2")
 
-    most_x, most_y = _most_distinct(pairs)
+    most_x, most_y = _most_distinct(cells)
     bits = max((most_y - 1).bit_length(), 1)
 
     # Dense 0-based rank of y within each pair.
-    ys = pairs.select(*_PAIR, "y").distinct()
+    ys = cells.select(*_PAIR, "y").distinct()
     y_rank = prefix_sum(ys, ["y"], None, _PAIR, output="r", rows_at_most=most_y)
-    ranked = pairs.join(y_rank, [*_PAIR, "y"])
+    ranked = cells.join(y_rank, [*_PAIR, "y"])
 
     per_bit = ranked.select(
-        *_PAIR, "x", "r", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))).alias("bit")
+        *_PAIR, "x", "r", "_cnt", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))).alias("bit")
     )
     grouped = per_bit.groupBy(
         *_PAIR,
@@ -171,8 +175,8 @@ def kendall(df: DataFrame, cols: list[str]) -> DataFrame:
         F.expr("shiftright(r, bit + 1)").alias("prefix"),
         "x",
     ).agg(
-        F.sum(F.expr("shiftright(r, bit) & 1")).alias("ones"),
-        F.sum(F.expr("1 - (shiftright(r, bit) & 1)")).alias("zeros"),
+        F.sum(F.expr("_cnt * (shiftright(r, bit) & 1)")).alias("ones"),
+        F.sum(F.expr("_cnt * (1 - (shiftright(r, bit) & 1))")).alias("zeros"),
     )
     swept = prefix_sum(
         grouped, ["x"], "ones", [*_PAIR, "bit", "prefix"], output="ones_before", rows_at_most=most_x
