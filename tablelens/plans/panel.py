@@ -272,5 +272,6 @@ def panel_dashboard_export(
         "global_totals": lambda: global_totals(spark, data_dir),
         "global_totals_by_date": lambda: global_totals_by_date(spark, data_dir),
         "vaccination_coverage": lambda: vaccination_coverage(spark, data_dir),
+        "vaccination_coverage_peak": lambda: vaccination_coverage_peak(spark, data_dir),
     }
     return export_reports(spark, "panel_dashboard", reports, root)
