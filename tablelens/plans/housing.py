@@ -206,3 +206,37 @@ def housing_sales_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(
         shared["city"], "n_sales", "share", "total_price", "median_price"
     ).orderBy(F.desc("n_sales"), F.asc_nulls_last("city"))
+
+
+def parcel_sale_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per parcel of the cleaned sales with duplicates removed: number of
+    sales, first and last sale date, the prices of those sales (ties on a
+    date broken by UniqueID) and the change from first to last price.
+
+    Parcels compare ignoring case and trailing spaces and are labelled with
+    their smallest spelling; one map-side aggregate per parcel, so a parcel
+    with very many sales is combined before the shuffle.
+    """
+    sales = cleaned_housing(_housing(spark, data_dir), dedupe=True)
+    order = F.struct("SaleDateConverted", "UniqueID")
+    per_parcel = (
+        sales.where(F.col("ParcelID").isNotNull())
+        .groupBy(fold_key("ParcelID").alias("_parcel"))
+        .agg(
+            F.min("ParcelID").alias("ParcelID"),
+            F.count(F.lit(1)).alias("n_sales"),
+            F.min("SaleDateConverted").alias("first_sale_date"),
+            F.max("SaleDateConverted").alias("last_sale_date"),
+            F.min_by("SalePrice", order).alias("first_price"),
+            F.max_by("SalePrice", order).alias("last_price"),
+        )
+    )
+    return per_parcel.select(
+        "ParcelID",
+        "n_sales",
+        "first_sale_date",
+        "last_sale_date",
+        "first_price",
+        "last_price",
+        (F.col("last_price") - F.col("first_price")).alias("price_change"),
+    )

@@ -374,6 +374,20 @@ def grade_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def instructor_grade_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instructor and term (term text trimmed and upper-cased, so
+    '2019a' is 2019A): grades given (N, all spellings) and the share of
+    exact 'A' grades (2 places), to follow strict or generous grading over
+    time. Rows without an instructor are left out."""
+    grades = university_tables(spark, data_dir)["grades"].where(F.col("fid").isNotNull())
+    return (
+        grades.groupBy("fid", F.upper(F.trim("term_id")).alias("term"))
+        .agg(F.count(F.lit(1)).alias("N"), F.count_if(F.col("grade") == "A").alias("_a"))
+        .select("fid", "term", "N", F.round(F.col("_a") / F.col("N"), 2).alias("propA"))
+        .orderBy("fid", "term")
+    )
+
+
 def student_outcomes_report(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
