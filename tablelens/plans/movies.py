@@ -5,7 +5,9 @@ numbers and adds the four-character release prefix ``yearcorrect``; it is
 written once per session and data folder, and every later film job reads
 the prepared table. Then: profiles, revenue rankings, quartiles and a
 least-squares fit, three correlation methods, and categorical encodings
-followed by correlation of every column pair.
+followed by correlation of every column pair. The sorted encoding and its
+pair correlations are likewise written once per session and shared by the
+jobs that list, filter or lay them out.
 """
 
 from __future__ import annotations
@@ -227,15 +229,25 @@ def _all_pairs(encoded: DataFrame) -> DataFrame:
     return pearson(encoded, [c for c in encoded.columns if c != ID])
 
 
+def _encoded_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson r of every ordered pair of sorted-encoded columns, computed
+    once per session (256 rows); the flattened list, the strong pairs and the
+    square matrix are all read from it."""
+    path = materialise_once(
+        spark, _key("movies_encoded_pairs", data_dir), "movies_encoded_pairs",
+        lambda: _all_pairs(_encoded_sorted(spark, data_dir)),
+    )
+    return spark.read.parquet(path)
+
+
 def encoded_corr_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of every ordered pair of sorted-encoded columns, ascending."""
-    return _all_pairs(_encoded_sorted(spark, data_dir)).orderBy(F.asc_nulls_last("corr"))
+    return _encoded_pairs(spark, data_dir).orderBy(F.asc_nulls_last("corr"))
 
 
 def encoded_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of sorted-encoded columns with r > 0.5, ascending."""
-    pairs = _all_pairs(_encoded_sorted(spark, data_dir))
-    return strong_pairs(pairs, STRONG).orderBy("corr")
+    return strong_pairs(_encoded_pairs(spark, data_dir), STRONG).orderBy("corr")
 
 
 def factorized_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,9 +258,8 @@ def factorized_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson matrix of all sorted-encoded columns, one row per column."""
-    encoded = _encoded_sorted(spark, data_dir)
-    cols = [c for c in encoded.columns if c != ID]
-    return to_matrix(pearson(encoded, cols), cols)
+    cols = [c for c in _encoded_sorted(spark, data_dir).columns if c != ID]
+    return to_matrix(_encoded_pairs(spark, data_dir), cols)
 
 
 def movie_correlation_report(
