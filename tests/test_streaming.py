@@ -39,3 +39,21 @@ def test_vaccination_totals_count_every_arriving_row(spark, small):
     static = vaccination_stream.vaccination_totals(spark.read.parquet(os.path.join(small, "vaccinations.parquet")))
     assert norm_rows(first) == norm_rows(static.collect())
     assert norm_rows(again) == norm_rows(first)
+
+
+def test_vaccination_totals_with_late_files(spark, small):
+    work = tempfile.mkdtemp(prefix="tablelens-stream-")
+    data = os.path.join(work, "data")
+    target = os.path.join(data, "vaccinations.parquet")
+    rows = spark.read.parquet(os.path.join(small, "vaccinations.parquet"))
+    late = F.col("date") < "2021-01-01"
+    # Later dates arrive first; earlier dates and re-sent copies arrive afterwards.
+    rows.where(~late).coalesce(1).write.parquet(os.path.join(target, "part=1"))
+    root = os.path.join(work, "out")
+    vaccination_stream.streaming_vaccination_totals(spark, data, root=root).collect()
+    rows.where(late).coalesce(1).write.parquet(os.path.join(target, "part=2"))
+    rows.limit(50).coalesce(1).write.parquet(os.path.join(target, "part=3"))
+    result = vaccination_stream.streaming_vaccination_totals(spark, data, root=root).collect()
+    everything = spark.read.parquet(target).drop("part")
+    assert everything.count() == rows.count() + 50
+    assert norm_rows(result) == norm_rows(vaccination_stream.vaccination_totals(everything).collect())
