@@ -1,6 +1,6 @@
 """Column expressions shared by the jobs; all run inside Spark's code generation."""
 
-from tablelens.functions.dates import calendar_date, midnight, release_date, release_year
+from tablelens.functions.dates import calendar_date, midnight, parse_date, release_date, release_year
 from tablelens.functions.grades import (
     GPA_BANDS,
     GRADE_POINTS,
@@ -24,6 +24,7 @@ from tablelens.functions.text import (
 __all__ = [
     "calendar_date",
     "midnight",
+    "parse_date",
     "release_date",
     "release_year",
     "GPA_BANDS",

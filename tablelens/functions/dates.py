@@ -29,6 +29,13 @@ def midnight(ts: str | Column) -> Column:
     return _col(ts).cast("date").cast("timestamp_ntz")
 
 
+def parse_date(text: str | Column, formats: list[str]) -> Column:
+    """Date from text in the first of ``formats`` (Spark datetime patterns,
+    tried in order) that fits; NULL when none does or the date is impossible."""
+    t = _col(text)
+    return F.coalesce(*[F.try_to_date(t, fmt) for fmt in formats])
+
+
 def release_date(text: str | Column) -> Column:
     """Date at the start of ``text``: ``'Month D, YYYY'`` or ``'YYYY-MM-DD'``.
 

@@ -336,3 +336,11 @@ def test_joins_above_the_broadcast_limit(spark):
         spark.conf.unset("tablelens.join.maxBroadcastRows")
     assert filled == [(1, "z"), (2, "z"), (3, "a"), (3, "a"), (4, None)]
     assert dups == [(2, 2), (3, 3), (3, 4)]
+
+
+def test_parse_date_tries_formats_in_order(spark):
+    from tablelens.functions.dates import parse_date
+
+    df = spark.createDataFrame([("2014-04-09",), ("April 9, 2014",), ("2014-02-30",), ("soon",), (None,)], "t string")
+    out = col_values(df.select(parse_date("t", ["yyyy-MM-dd", "MMMM d, yyyy"]).alias("d")), "d")
+    assert out == [dt.date(2014, 4, 9), dt.date(2014, 4, 9), None, None, None]
