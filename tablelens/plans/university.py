@@ -406,5 +406,7 @@ def student_outcomes_report(
         "strictest_instructors": lambda: strictest_instructors(spark, data_dir),
         "most_generous_instructors": lambda: most_generous_instructors(spark, data_dir),
         "graduation_rate_by_gpa_bin": lambda: graduation_rate_by_gpa_bin(spark, data_dir),
+        "instructor_grade_trend": lambda: instructor_grade_trend(spark, data_dir),
+        "grade_change_audit": lambda: grade_change_audit(spark, data_dir),
     }
     return export_reports(spark, "student_outcomes", reports, root)
