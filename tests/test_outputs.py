@@ -54,3 +54,17 @@ def test_report_suites_index_their_outputs(spark, small):
     for suite in (panel.panel_dashboard_export, university.student_outcomes_report):
         index = suite(spark, small).collect()
         assert index and all(r.n_rows == spark.read.parquet(r.path).count() for r in index)
+
+
+def test_approx_gross_quartiles_rank_error_on_the_catalogue(spark, medium):
+    q = movies.approx_gross_quartiles(spark, medium).first()
+    values = sorted(r.gross for r in movies.prepared_movies(spark, medium).select("gross").collect())
+    n = len(values)
+    assert q.n == n
+    for value, p in ((q.q1, 0.25), (q.median, 0.5), (q.q3, 0.75)):
+        assert value in values
+        lo = sum(v < value for v in values)
+        hi = sum(v <= value for v in values)
+        # Some position the value occupies lies within 0.01 n of p n.
+        assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
+    assert q.q1 <= q.median <= q.q3
