@@ -138,18 +138,24 @@ def stage_table(
     return spark.table(f"`{name}`")
 
 
-def read_latest(
-    spark: SparkSession, path: str, keys: list[str], version: str = "batch_id"
-) -> DataFrame:
-    """Current rows of an upsert log: per key, the row of the highest version.
+def latest_rows(log: DataFrame, keys: list[str], version: str = "batch_id") -> DataFrame:
+    """Current rows of an upsert log frame: per key, the row of the highest
+    version (the version column is kept).
 
     A streaming job appends each micro-batch's changed rows tagged with the
     batch number; replayed batches repeat identical rows, so any copy of the
     highest version is the current value.
     """
-    log = spark.read.parquet(path)
     values = [c for c in log.columns if c not in keys and c != version]
     latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(version)).alias("_row")
+        F.max_by(F.struct(*values), F.col(version)).alias("_row"),
+        F.max(version).alias(version),
     )
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values], version)
+
+
+def read_latest(
+    spark: SparkSession, path: str, keys: list[str], version: str = "batch_id"
+) -> DataFrame:
+    """Current rows of the upsert log stored at ``path`` (without the version)."""
+    return latest_rows(spark.read.parquet(path), keys, version).drop(version)

@@ -8,7 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.sources.store import read_latest, work_root
+import uuid
+
+from tablelens.sources.store import latest_rows, work_root
 
 
 def stream_source(spark: SparkSession, path: str) -> str:
@@ -37,7 +39,9 @@ def stream_folder(spark: SparkSession, job: str, source: str, root: str | None =
     """Stable folder for the state and output of ``job`` reading ``source``."""
     key = hashlib.sha256(source.encode()).hexdigest()[:16]
     base = (root or f"{work_root(spark)}/tablelens").rstrip("/")
-    return f"{base}/streams/{job}/{key}"
+    # The log is partitioned by batch number; the folder name marks that
+    # layout, so state written with another layout is never appended to.
+    return f"{base}/streams/{job}/by-batch-{key}"
 
 
 def run_to_upsert_log(
@@ -56,7 +60,8 @@ def run_to_upsert_log(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = per_batch(batch) if per_batch else batch
-        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log)
+        tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        tagged.write.mode("append").partitionBy("batch_id").parquet(log)
 
     query = (
         aggregated.writeStream.outputMode("update")
@@ -69,9 +74,58 @@ def run_to_upsert_log(
     return log
 
 
-def current_table(spark: SparkSession, log: str, keys: list[str], columns: list[str], schema: str) -> DataFrame:
-    """Latest row per key of the upsert log, with ``columns`` in order; an
-    empty frame of ``schema`` when no batch has produced rows yet."""
+def _snapshots(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    """Complete snapshots of ``folder`` as (last batch covered, path)."""
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    base = jvm.org.apache.hadoop.fs.Path(f"{folder}/snapshots")
+    fs = base.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    found = []
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if name.startswith("upto=") and fs.exists(done):
+            found.append((int(name[5:].split("-")[0]), status.getPath().toString()))
+    return sorted(found)
+
+
+def _current_with_version(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame | None:
+    log = f"{folder}/table"
     if not _exists(spark, log):
+        return None
+    rows = spark.read.parquet(log)
+    snaps = _snapshots(spark, folder)
+    if snaps:
+        upto, path = snaps[-1]
+        # Batches up to ``upto`` are in the snapshot; only later batch
+        # folders are read (partition pruning on batch_id).
+        rows = spark.read.parquet(path).unionByName(rows.where(F.col("batch_id") > upto))
+    return latest_rows(rows, keys)
+
+
+def current_table(
+    spark: SparkSession, folder: str, keys: list[str], columns: list[str], schema: str
+) -> DataFrame:
+    """Latest row per key of the upsert log in ``folder``, with ``columns`` in
+    order; an empty frame of ``schema`` when no batch has produced rows."""
+    current = _current_with_version(spark, folder, keys)
+    if current is None:
         return spark.createDataFrame([], schema)
-    return read_latest(spark, log, keys).select(*columns)
+    return current.select(*columns)
+
+
+def compact_upsert_log(spark: SparkSession, folder: str, keys: list[str]) -> str | None:
+    """Write the current table of ``folder`` as a snapshot covering every
+    batch so far; later reads start from it and skip the older batches.
+
+    The snapshot is a new folder; the log itself is left as it is.
+    """
+    current = _current_with_version(spark, folder, keys)
+    if current is None:
+        return None
+    upto = spark.read.parquet(f"{folder}/table").agg(F.max("batch_id")).first()[0]
+    path = f"{folder}/snapshots/upto={int(upto):012d}-{uuid.uuid4().hex[:12]}"
+    current.write.mode("errorifexists").parquet(path)
+    return path

@@ -50,9 +50,9 @@ def streaming_instructor_grade_distribution(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     faculty = read_declared(spark, table_path(data_dir, "faculty"), UNIVERSITY_SCHEMAS["faculty"])
     folder = stream_folder(spark, "instructor_grade_distribution", source, root)
-    log = run_to_upsert_log(
+    run_to_upsert_log(
         grade_counts(reader.parquet(source)),
         folder,
         per_batch=lambda batch: shares_with_faculty(batch, faculty),
     )
-    return current_table(spark, log, ["fid", "dept"], COLUMNS, SCHEMA)
+    return current_table(spark, folder, ["fid", "dept"], COLUMNS, SCHEMA)

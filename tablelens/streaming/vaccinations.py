@@ -45,5 +45,5 @@ def streaming_vaccination_totals(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder = stream_folder(spark, "vaccination_totals", source, root)
-    log = run_to_upsert_log(vaccination_totals(reader.parquet(source)), folder)
-    return current_table(spark, log, ["location"], COLUMNS, SCHEMA)
+    run_to_upsert_log(vaccination_totals(reader.parquet(source)), folder)
+    return current_table(spark, folder, ["location"], COLUMNS, SCHEMA)

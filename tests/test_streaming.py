@@ -57,3 +57,23 @@ def test_vaccination_totals_with_late_files(spark, small):
     everything = spark.read.parquet(target).drop("part")
     assert everything.count() == rows.count() + 50
     assert norm_rows(result) == norm_rows(vaccination_stream.vaccination_totals(everything).collect())
+
+
+def test_compacted_log_reads_the_same(spark, small):
+    from tablelens.streaming.common import compact_upsert_log, stream_folder, stream_source
+
+    work = tempfile.mkdtemp(prefix="tablelens-stream-")
+    data = os.path.join(work, "data")
+    target = os.path.join(data, "vaccinations.parquet")
+    rows = spark.read.parquet(os.path.join(small, "vaccinations.parquet"))
+    early = F.col("date") < "2021-06-01"
+    rows.where(early).coalesce(1).write.parquet(os.path.join(target, "part=1"))
+    root = os.path.join(work, "out")
+    before = vaccination_stream.streaming_vaccination_totals(spark, data, root=root).collect()
+    folder = stream_folder(spark, "vaccination_totals", stream_source(spark, target), root)
+    assert compact_upsert_log(spark, folder, ["location"]) is not None
+    again = vaccination_stream.streaming_vaccination_totals(spark, data, root=root).collect()
+    assert norm_rows(again) == norm_rows(before)
+    rows.where(~early).coalesce(1).write.parquet(os.path.join(target, "part=2"))
+    after = vaccination_stream.streaming_vaccination_totals(spark, data, root=root).collect()
+    assert norm_rows(after) == norm_rows(vaccination_stream.vaccination_totals(rows).collect())
