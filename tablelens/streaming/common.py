@@ -129,3 +129,17 @@ def compact_upsert_log(spark: SparkSession, folder: str, keys: list[str]) -> str
     path = f"{folder}/snapshots/upto={int(upto):012d}-{uuid.uuid4().hex[:12]}"
     current.write.mode("errorifexists").parquet(path)
     return path
+
+
+def compact_when_due(spark: SparkSession, folder: str, keys: list[str], every: int | None) -> str | None:
+    """Compact the log of ``folder`` once at least ``every`` batches have
+    been appended since the newest snapshot (never when ``every`` is None)."""
+    log = f"{folder}/table"
+    if not every or not _exists(spark, log):
+        return None
+    snaps = _snapshots(spark, folder)
+    upto = snaps[-1][0] if snaps else -1
+    newest = spark.read.parquet(log).agg(F.max("batch_id")).first()[0]
+    if newest is not None and newest - upto >= every:
+        return compact_upsert_log(spark, folder, keys)
+    return None

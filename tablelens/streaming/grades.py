@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.sources.tables import UNIVERSITY_SCHEMAS, read_declared, table_path
-from tablelens.streaming.common import current_table, run_to_upsert_log, stream_folder, stream_source
+from tablelens.streaming.common import (
+    compact_when_due,
+    current_table,
+    run_to_upsert_log,
+    stream_folder,
+    stream_source,
+)
 
 LETTERS = ["A", "B", "C", "D", "F"]
 COLUMNS = ["fid", "first_name", "last_name", "dept", "N", *[f"prop{x}" for x in LETTERS]]
@@ -41,6 +47,7 @@ def streaming_instructor_grade_distribution(
     data_dir: str,
     root: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int | None = 100,
 ) -> DataFrame:
     """Consume ``grades`` as a stream (faculty as a fixed table) and return
     the current distribution per instructor listing."""
@@ -55,4 +62,5 @@ def streaming_instructor_grade_distribution(
         folder,
         per_batch=lambda batch: shares_with_faculty(batch, faculty),
     )
+    compact_when_due(spark, folder, ["fid", "dept"], compact_every)
     return current_table(spark, folder, ["fid", "dept"], COLUMNS, SCHEMA)

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.text import parse_long
 from tablelens.sources.tables import PANEL_SCHEMAS, table_path
-from tablelens.streaming.common import current_table, run_to_upsert_log, stream_folder, stream_source
+from tablelens.streaming.common import (
+    compact_when_due,
+    current_table,
+    run_to_upsert_log,
+    stream_folder,
+    stream_source,
+)
 
 COLUMNS = ["location", "vaccinations", "last_report_date", "n_rows"]
 SCHEMA = "location string, vaccinations bigint, last_report_date timestamp_ntz, n_rows bigint"
@@ -34,6 +40,7 @@ def streaming_vaccination_totals(
     data_dir: str,
     root: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int | None = 100,
 ) -> DataFrame:
     """Consume ``vaccinations`` as a stream and return the current totals.
 
@@ -46,4 +53,5 @@ def streaming_vaccination_totals(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder = stream_folder(spark, "vaccination_totals", source, root)
     run_to_upsert_log(vaccination_totals(reader.parquet(source)), folder)
+    compact_when_due(spark, folder, ["location"], compact_every)
     return current_table(spark, folder, ["location"], COLUMNS, SCHEMA)

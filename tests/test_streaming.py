@@ -77,3 +77,21 @@ def test_compacted_log_reads_the_same(spark, small):
     rows.where(~early).coalesce(1).write.parquet(os.path.join(target, "part=2"))
     after = vaccination_stream.streaming_vaccination_totals(spark, data, root=root).collect()
     assert norm_rows(after) == norm_rows(vaccination_stream.vaccination_totals(rows).collect())
+
+
+def test_stream_compacts_itself_when_due(spark, small):
+    from tablelens.streaming.common import _snapshots, stream_folder, stream_source
+
+    work = tempfile.mkdtemp(prefix="tablelens-stream-")
+    data = os.path.join(work, "data")
+    target = os.path.join(data, "vaccinations.parquet")
+    rows = spark.read.parquet(os.path.join(small, "vaccinations.parquet"))
+    rows.where(F.col("date") < "2021-01-01").coalesce(1).write.parquet(os.path.join(target, "part=1"))
+    root = os.path.join(work, "out")
+    vaccination_stream.streaming_vaccination_totals(spark, data, root=root, compact_every=1)
+    rows.where(F.col("date") >= "2021-01-01").coalesce(1).write.parquet(os.path.join(target, "part=2"))
+    result = vaccination_stream.streaming_vaccination_totals(spark, data, root=root, compact_every=1).collect()
+    folder = stream_folder(spark, "vaccination_totals", stream_source(spark, target), root)
+    # One batch per run and compaction due after every batch: snapshots after batches 0 and 1.
+    assert [upto for upto, _ in _snapshots(spark, folder)] == [0, 1]
+    assert norm_rows(result) == norm_rows(vaccination_stream.vaccination_totals(rows).collect())
