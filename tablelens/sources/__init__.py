@@ -10,6 +10,8 @@ from tablelens.sources.tables import (
 )
 from tablelens.sources.store import (
     fresh_path,
+    latest_rows,
+    materialise_once,
     publish,
     publish_view,
     read_latest,
@@ -26,6 +28,8 @@ __all__ = [
     "read_declared",
     "read_table",
     "fresh_path",
+    "latest_rows",
+    "materialise_once",
     "publish",
     "publish_view",
     "read_latest",
