@@ -89,6 +89,7 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 
 def text_columns(df: DataFrame) -> list[str]:
+    """Text columns, in table order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
 
 
