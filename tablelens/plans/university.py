@@ -32,6 +32,7 @@ from tablelens.operators.cohorts import (
 from tablelens.operators.profiling import histogram
 from tablelens.operators.sizing import checked_broadcast
 from tablelens.plans.reports import export_reports
+from tablelens.sources.store import write_fresh
 from tablelens.sources.tables import UNIVERSITY_SCHEMAS, read_declared, table_path
 
 DEFAULT_TERM = "2021A"
@@ -59,7 +60,10 @@ def load_university_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohorts(t: dict[str, DataFrame]) -> DataFrame:
-    """Enrolled admissions with status 'current' or 'former'."""
+    """Enrolled admissions with status 'current' or 'former' (read from
+    ``t["_cohorts"]`` when a suite has stored the split already)."""
+    if "_cohorts" in t:
+        return t["_cohorts"]
     return split_cohorts(
         t["accepted"], "sid", t["grades"], [t[name] for name in OUTCOME_LISTS]
     )
@@ -76,7 +80,10 @@ def _with_status(t: dict[str, DataFrame], status: str) -> DataFrame:
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes of accepted, enrolled, current, former and the outcome lists."""
-    t = university_tables(spark, data_dir)
+    return _status_counts(university_tables(spark, data_dir))
+
+
+def _status_counts(t: dict[str, DataFrame]) -> DataFrame:
     c = cohorts(t).agg(
         F.count(F.lit(1)).alias("enrolled"),
         F.count_if(F.col("status") == "current").alias("current"),
@@ -101,7 +108,11 @@ def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def major_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current students and their share per major (exact text), largest first."""
-    current = _with_status(university_tables(spark, data_dir), "current")
+    return _major_distribution(university_tables(spark, data_dir))
+
+
+def _major_distribution(t: dict[str, DataFrame]) -> DataFrame:
+    current = _with_status(t, "current")
     per_major = current.groupBy("major").agg(F.count(F.lit(1)).alias("n_students"))
     return share_of_total(per_major, "n_students", "prop", 4).orderBy(F.desc("prop"))
 
@@ -154,7 +165,10 @@ def graduation_rate_by_major(spark: SparkSession, data_dir: str) -> DataFrame:
     One pass over the former students with an alumni flag replaces joining
     two per-major counts.
     """
-    t = university_tables(spark, data_dir)
+    return _graduation_rate_by_major(university_tables(spark, data_dir))
+
+
+def _graduation_rate_by_major(t: dict[str, DataFrame]) -> DataFrame:
     former = flag_membership(
         _with_status(t, "former"), member_ids(t["alumni"], "sid"), "sid", "_alum"
     )
@@ -224,7 +238,11 @@ def perfect_gpa_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gpa_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current GPAs in sixteen bins of width 0.25 over [0, 4]."""
-    return histogram(_current_gpa(university_tables(spark, data_dir)), "gpa", 0.0, 4.0, 16)
+    return _gpa_histogram(university_tables(spark, data_dir))
+
+
+def _gpa_histogram(t: dict[str, DataFrame]) -> DataFrame:
+    return histogram(_current_gpa(t), "gpa", 0.0, 4.0, 16)
 
 
 def _instructor_shares(t: dict[str, DataFrame]) -> DataFrame:
@@ -393,19 +411,22 @@ def student_outcomes_report(
 ) -> DataFrame:
     """Whole university analysis written report by report; returns one row
     per report with its location and row count."""
+    t = university_tables(spark, data_dir)
+    # The cohort split feeds most reports; store it once for this run.
+    t["_cohorts"] = spark.read.parquet(write_fresh(cohorts(t), "student_cohorts", root))
     reports = {
         "table_counts": lambda: load_university_tables(spark, data_dir),
-        "status_counts": lambda: status_counts(spark, data_dir),
-        "major_distribution": lambda: major_distribution(spark, data_dir),
+        "status_counts": lambda: _status_counts(t),
+        "major_distribution": lambda: _major_distribution(t),
         "department_enrollment": lambda: department_enrollment(spark, data_dir),
-        "graduation_rate_by_major": lambda: graduation_rate_by_major(spark, data_dir),
+        "graduation_rate_by_major": lambda: _graduation_rate_by_major(t),
         "terms_to_graduate": lambda: terms_to_graduate(spark, data_dir),
-        "current_gpa": lambda: current_gpa(spark, data_dir),
-        "gpa_histogram": lambda: gpa_histogram(spark, data_dir),
-        "instructor_grade_distribution": lambda: instructor_grade_distribution(spark, data_dir),
+        "current_gpa": lambda: _current_gpa(t),
+        "gpa_histogram": lambda: _gpa_histogram(t),
+        "instructor_grade_distribution": lambda: _instructor_shares(t),
         "strictest_instructors": lambda: strictest_instructors(spark, data_dir),
         "most_generous_instructors": lambda: most_generous_instructors(spark, data_dir),
-        "graduation_rate_by_gpa_bin": lambda: graduation_rate_by_gpa_bin(spark, data_dir),
+        "graduation_rate_by_gpa_bin": lambda: _rate_by_band(t, gpa_band),
         "instructor_grade_trend": lambda: instructor_grade_trend(spark, data_dir),
         "grade_change_audit": lambda: grade_change_audit(spark, data_dir),
     }

@@ -68,3 +68,12 @@ def test_approx_gross_quartiles_rank_error_on_the_catalogue(spark, medium):
         # Some position the value occupies lies within 0.01 n of p n.
         assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
     assert q.q1 <= q.median <= q.q3
+
+
+def test_student_suite_reports_equal_the_standalone_jobs(spark, small):
+    paths = {r.report: r.path for r in university.student_outcomes_report(spark, small).collect()}
+    for name in ("status_counts", "major_distribution", "graduation_rate_by_major", "current_gpa",
+                 "gpa_histogram", "graduation_rate_by_gpa_bin"):
+        stored = spark.read.parquet(paths[name]).collect()
+        direct = getattr(university, name)(spark, small).collect()
+        assert norm_rows(stored) == norm_rows(direct), name
