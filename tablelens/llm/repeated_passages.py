@@ -31,6 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -170,23 +171,56 @@ def _compare(min_bytes: int):
     return run
 
 
-def _crowded(snippets: DataFrame, min_bytes: int) -> DataFrame:
-    """The same stretches for texts under crowded anchors, by counting hashed strings."""
+def _hashed(parts: DataFrame, min_bytes: int, step: int) -> DataFrame:
+    """``parts`` cut so that none has over ``step`` starts, with a hash of all bytes that these cover.
+
+    Cuts lie at the same distances from the anchor in every text.
+    """
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for x in batches:
-            for text, copies, first, piece in zip(*(x.column(i) for i in (1, 2, 3, 6))):
-                data = np.frombuffer(piece.as_buffer(), np.uint8)
-                a, b = (window_hashes(data, min_bytes, seed).view(np.int64) for seed in (0, 1))
-                same = lambda v: pa.array(np.full(len(a), v.as_py(), np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(a), pa.array(b), same(text), same(copies), pa.array(np.arange(len(a)) + first.as_py())],
-                    ["a", "b", "text_no", "copies", "begin"],
-                )
+            rows = []
+            for text, copies, first, last, anchor, piece in zip(*(c.to_pylist() for c in x.columns)):
+                while first <= last:
+                    end = min(last, anchor - (anchor - first) // step * step)
+                    data, piece = piece[: end - first + min_bytes], piece[end - first + 1 :]
+                    rows.append((text, copies, first, end, anchor, data, xxhash.xxh3_128_digest(data)))
+                    first = end + 1
+            for i in range(0, len(rows), 10_000):
+                columns = zip(*rows[i : i + 10_000])
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    longs = ("text_no", "copies", "first", "last", "anchor")
+    schema = pa.schema([*((n, pa.int64()) for n in longs), ("piece", pa.binary()), ("hash", pa.binary())])
+    return parts.select(*longs, "piece").mapInArrow(run, ", ".join(f"{n} long" for n in longs) + ", piece binary, hash binary")
+
 
-    strings = snippets.mapInArrow(hashed, "a long, b long, text_no long, copies long, begin long")
-    often = strings.groupBy("a", "b").agg(F.sum("copies").alias("n")).where("n > 1").drop("n")
-    return strings.join(often, ["a", "b"]).select("text_no", "begin", (F.col("begin") + min_bytes).alias("end"))
+def _crowded(snippets: DataFrame, min_bytes: int) -> DataFrame:
+    """(text_no, spans): the same stretches for texts under crowded anchors, by counting hashed strings.
+
+    Most of such texts are equal over long parts, which are counted as a
+    whole. Single strings are only counted in parts that occur once, against
+    one copy of the others.
+    """
+    parts = (
+        _hashed(snippets, min_bytes, 32)
+        .groupBy("hash", "text_no")
+        .agg(
+            F.sum("copies").alias("copies"),
+            F.collect_list(F.struct("first", "last", "anchor")).alias("places"),
+            F.any_value("piece").alias("piece"),
+        )
+    )
+    known = parts.groupBy("hash").agg(F.sum("copies").alias("n"), F.min("text_no").alias("kept"))
+    parts = parts.join(known, "hash")
+    one_each = parts.where("text_no = kept").select("text_no", F.col("n").alias("copies"), F.col("places")[0].alias("p"), "piece")
+    strings = _hashed(one_each.select("text_no", "copies", "p.*", "piece"), min_bytes, 1)
+    often = strings.groupBy("hash").agg(F.sum("copies").alias("n")).where("n > 1").select("hash")
+    single = strings.where("copies = 1").join(often, "hash")
+    stretch = lambda x: F.struct(x["first"].alias("begin"), (x["last"] + min_bytes).alias("end"))
+    return parts.where("n > 1").select("text_no", F.transform("places", stretch).alias("spans")).union(
+        single.select("text_no", F.array(stretch(F.struct("first", "last"))))
+    )
 
 
 def _as_text(docs: DataFrame, text_col: str) -> Column:
@@ -255,12 +289,13 @@ def remove_repeated(docs: DataFrame, text_col: str = "text", *, min_bytes: int =
     few = (
         snippets.where(F.col("under_key") <= CROWD).drop("under_key")
         .repartition("key").sortWithinPartitions("key").mapInArrow(_compare(min_bytes), stretch)
+        .select("text_no", F.array(F.struct("begin", "end")).alias("spans"))
     )
     crowds = shared.where(F.col("under_key") > CROWD)
     found = few if crowds.isEmpty() else few.union(_crowded(snippets.where(F.col("under_key") > CROWD), min_bytes))
     spans = (
         found.groupBy("text_no")
-        .agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
+        .agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"))
         .join(numbered.select("text_no", "digest"), "text_no")
         .select("digest", "spans")
     )
