@@ -31,22 +31,13 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablelens.llm.token_bytes import PieceMemory
+from tablelens.llm.token_bytes import BYTES, PieceMemory, as_bytes
 
 #: The white space that the split pattern leaves out.
 WHITE_SPACE = regex.compile(r"[^\s]+").findall
 NONE = np.empty(0, np.int32)
 
 
-def _byte_characters() -> tuple[str, ...]:
-    """The printable character that stands for each byte in byte-level vocabularies:
-    itself for visible Latin-1 characters, the following code points from 256 for the rest."""
-    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    rest = iter(range(256, 512))
-    return tuple(chr(b if b in shown else next(rest)) for b in range(256))
-
-
-BYTES = _byte_characters()
 #: The same character as the last of a word.
 LAST = {c: chr(0xE000 + i) for i, c in enumerate(BYTES)}
 
@@ -148,7 +139,12 @@ class WordTokenizer:
         self.labels = {i: t for t, i in (model["vocab"] | self.special).items()}
         self.memory = PieceMemory(self._piece)
 
-    def _piece(self, text: str) -> list[int]:
+    def _piece(self, text: str) -> bytes:
+        word = text.rstrip(".,;:!?|$%&*#")
+        if word != text and word.isalpha():  # the split pattern parts them as well
+            return self.memory[word] + self.memory[text[len(word) :]]
+        if text.isascii() and text.isalpha() and not text.islower():
+            return self.memory[text.lower()]
         out: list[int] = []
         for part in self.parts(text):
             if part in self.special:
@@ -159,7 +155,7 @@ class WordTokenizer:
             for word in self.words(part):
                 symbols = "".join(map(BYTES.__getitem__, word.encode("utf-8")))
                 out += self.automaton.encode(symbols[:-1] + LAST[symbols[-1]])
-        return out
+        return as_bytes(out)
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; white space only separates words."""

@@ -35,8 +35,8 @@ from tablelens.llm.token_bytes import text_encoder
 
 _CASTAGNOLI = 0x82F63B78
 _BLOCK = 1024
-#: Bytes fetched at once when neighbouring records are read.
-_READ = 16 << 20
+#: Bytes fetched at once when neighbouring records are read, and bytes of records for a task.
+_READ, _TASK = 16 << 20, 64 << 20
 
 
 @cache
@@ -62,15 +62,19 @@ def masked_crcs(parts: list[bytes]) -> np.ndarray:
 
     The strings are cut into blocks from their ends; zeros before the first
     byte don't change a checksum that starts from 0, so blocks have one size.
+    That it starts from all ones is the same as four inverted first bytes.
     """
     places, block = _crc_tables()
     sizes = np.array([len(p) for p in parts], np.int64)
-    blocks = np.maximum(-(-sizes // _BLOCK), 1)
+    width = min(_BLOCK, int(-(-max(sizes.max(initial=0), 4) // 4) * 4))
+    blocks = np.maximum(-(-sizes // width), 1)
     ends = np.cumsum(blocks)
-    data = np.zeros(int(ends[-1]) * _BLOCK if len(parts) else 0, np.uint8)
-    for part, size, end in zip(parts, sizes.tolist(), (ends * _BLOCK).tolist()):
+    data = np.zeros(int(ends[-1]) * width if len(parts) else 0, np.uint8)
+    for part, size, end in zip(parts, sizes.tolist(), (ends * width).tolist()):
         data[end - size : end] = np.frombuffer(part, np.uint8)
-    words = np.ascontiguousarray(data.view("<u4").reshape(-1, _BLOCK // 4).T)
+        if size >= 4:
+            data[end - size : end - size + 4] ^= 0xFF
+    words = np.ascontiguousarray(data.view("<u4").reshape(-1, width // 4).T)
     crc = np.zeros(words.shape[1] if len(parts) else 0, np.uint32)
     for word in words:
         crc ^= word
@@ -80,26 +84,15 @@ def masked_crcs(parts: list[bytes]) -> np.ndarray:
     for step in range(int(blocks.max(initial=0))):
         on = blocks > step
         total[on] = back(total[on]) ^ crc[(ends - blocks)[on] + step]
-    # A checksum starts from all ones, which acts like the same bits put through the whole string.
-    start = np.full(len(parts), 0xFFFFFFFF, np.uint32)
-    for size in np.unique(sizes).tolist():
-        start[sizes == size] = _started(size)
-    total = ~(total ^ start)
+    for i in np.flatnonzero(sizes < 4):
+        short = np.uint32(0xFFFFFFFF)
+        for byte in parts[i]:
+            short = short >> 8 ^ places[0][(short ^ byte) & 0xFF]
+        total[i] = short
+    total = ~total
     return (total >> 15 | total << 17) + np.uint32(0xA282EAD8)
 
 
-@cache
-def _started(size: int) -> int:
-    """All ones put through ``size`` zero bytes."""
-    places, block = _crc_tables()
-    crc = 0xFFFFFFFF
-    for _ in range(size // _BLOCK):
-        crc = int(block[0][crc & 0xFF] ^ block[1][crc >> 8 & 0xFF] ^ block[2][crc >> 16 & 0xFF] ^ block[3][crc >> 24])
-    for _ in range(size % _BLOCK):
-        crc = crc >> 8 ^ int(places[0][crc & 0xFF])
-    return crc
-
-
 def _frames(parts: list[bytes]) -> list[bytes]:
     lengths = [len(p).to_bytes(8, "little") for p in parts]
     first, last = masked_crcs(lengths).astype("<u4"), masked_crcs(parts).astype("<u4")
@@ -173,15 +166,21 @@ def write_token_records(
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record: id, file, offset, size, n_tokens and ``start``, the tokens of all records before it."""
+    """One row per record: id, file, offset, size, n_tokens and ``start``, the tokens of all records before it.
+
+    Rows are dealt out by their place in the files, enough for a task each:
+    the index is small, but what it leads to is not.
+    """
     index = spark.read.parquet(f"{path.rstrip('/')}/index")
     # One row per file.
     files = index.groupBy("part").agg(F.sum("n_tokens").alias("_held"))
+    total = index.agg(F.sum("size")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, -(-total // _TASK))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("part", F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_earlier"))
     return index.join(files, "part").select(
         "id", "file", "offset", "size", "n_tokens", (F.col("_earlier") + F.col("before")).alias("start")
-    )
+    ).repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
 
 
 def read_token_records(index: DataFrame, path: str, *, width: int = 2) -> DataFrame:
