@@ -203,8 +203,8 @@ def read_token_records(index: DataFrame, path: str, *, width: int = 2) -> DataFr
                     stop += size[end]
                     end += 1
                 with store.open_input_file(f"{folder}/{file[i]}") as source:
-                    data = source.read_at(stop - offset[i], offset[i])
-                records = [data[offset[k] - offset[i] :][: size[k]] for k in range(i, end)]
+                    data = memoryview(source.read_at(stop - offset[i], offset[i]))
+                records = [bytes(data[offset[k] - offset[i] :][: size[k]]) for k in range(i, end)]
                 bodies = [r[12:-4] for r in records]
                 if records != _frames(bodies):
                     raise ValueError(f"{file[i]} is damaged between bytes {offset[i]} and {stop}")
