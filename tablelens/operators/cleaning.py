@@ -172,13 +172,14 @@ def duplicate_rows(
     blocks = (
         numbered.select(
             "_row",
+            "_id",
             "_before",
             "_cnt",
             F.explode(
                 F.sequence(F.lit(0), F.floor((F.col("_cnt") - 1) / _COPIES_PER_TASK))
             ).alias("_block"),
         )
-        .repartition(F.col("_before"), F.col("_block"))
+        .repartition("_id", "_before", "_block")
         .select(
             "_row",
             (F.col("_before") + F.col("_block") * _COPIES_PER_TASK).alias("_from"),

@@ -56,20 +56,22 @@ def pair_frame(df: DataFrame, cols: list[str], *, diagonal: bool = True) -> Data
     )
 
 
-def _pearson_expr(n: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
+def _pearson_expr(varies: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
+    """``varies`` says whether both columns do: merged sums of squares of a
+    constant column may be slightly above 0."""
     r = sxy / F.sqrt(sxx * syy)
-    return F.when((n >= 2) & (sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    return F.when(varies & (sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def _pearson_by_pair(pairs: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     stats = pairs.groupBy(*_PAIR).agg(
-        F.count(F.lit(1)).alias("n"),
+        ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("varies"),
         F.regr_sxx(F.col(y), F.col(x)).alias("sxx"),
         F.regr_syy(F.col(y), F.col(x)).alias("syy"),
         F.regr_sxy(F.col(y), F.col(x)).alias("sxy"),
     )
     return stats.select(
-        *_PAIR, _pearson_expr(F.col("n"), F.col("sxx"), F.col("syy"), F.col("sxy")).alias("corr")
+        *_PAIR, _pearson_expr(F.col("varies"), F.col("sxx"), F.col("syy"), F.col("sxy")).alias("corr")
     )
 
 

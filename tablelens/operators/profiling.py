@@ -179,11 +179,16 @@ def linear_fit(df: DataFrame, y: str, x: str) -> DataFrame:
         F.regr_sxy(yy, xx).alias("sxy"),
         F.regr_avgx(yy, xx).alias("ax"),
         F.regr_avgy(yy, xx).alias("ay"),
+        # Merged sums of squares of a constant column may be slightly above 0.
+        *(
+            (F.min(F.when(other.isNotNull(), c)) < F.max(F.when(other.isNotNull(), c))).alias(name)
+            for c, other, name in ((xx, yy, "x_varies"), (yy, xx, "y_varies"))
+        ),
     )
-    ok = (F.col("n") >= 2) & (F.col("sxx") > 0)
+    ok = F.col("x_varies") & (F.col("sxx") > 0)
     slope = F.when(ok, F.col("sxy") / F.col("sxx"))
     r2 = F.when(
-        ok & (F.col("syy") > 0),
+        ok & F.col("y_varies") & (F.col("syy") > 0),
         F.least(
             F.lit(1.0),
             F.col("sxy") * F.col("sxy") / (F.col("sxx") * F.col("syy")),

@@ -24,7 +24,7 @@ from tablelens.operators.cleaning import (
 )
 from tablelens.operators.cohorts import share_of_total
 from tablelens.operators.profiling import group_quantile, null_profile
-from tablelens.sources.store import publish
+from tablelens.sources.store import publish, work_root
 from tablelens.sources.tables import read_table
 
 # Flag spellings recoded to the full words.
@@ -149,7 +149,7 @@ def find_duplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     ordered by PropertyAddress."""
     return duplicate_rows(
         _housing(spark, data_dir), SALE_KEY, "UniqueID", fold_cols=SALE_KEY_TEXT
-    ).orderBy("PropertyAddress")
+    ).orderBy("PropertyAddress", "UniqueID", "row_num")
 
 
 def housing_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +186,7 @@ def clean_housing_dedup(spark: SparkSession, data_dir: str, root: str | None = N
 
 
 def housing_sales_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per city of the cleaned sales (city text trimmed and upper-cased, so
+    """Per city of the cleaned sales with duplicates removed (city text trimmed and upper-cased, so
     spelling variants meet; NULL when no address): number of sales, their
     share of all sales (4 places), total and exact median sale price;
     largest first.
@@ -196,7 +196,9 @@ def housing_sales_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     does not land on one task.
     """
     city = F.upper(F.trim(F.col("PropertySplitCity"))).alias("city")
-    sales = cleaned_housing(_housing(spark, data_dir)).select(city, "SalePrice")
+    work_root(spark)
+    # Stored once; counts, total share and medians all read it.
+    sales = cleaned_housing(_housing(spark, data_dir), dedupe=True).select(city, "SalePrice").checkpoint()
     per_city = sales.groupBy("city").agg(
         F.count(F.lit(1)).alias("n_sales"), F.sum("SalePrice").alias("total_price")
     )

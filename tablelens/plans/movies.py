@@ -75,12 +75,15 @@ def prepare_movies(spark: SparkSession, data_dir: str, root: str | None = None)
     return spark.read.parquet(path)
 
 
-def prepared_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared catalogue, written on first use in this session."""
-    path = materialise_once(
+def _prepared_path(spark: SparkSession, data_dir: str) -> str:
+    return materialise_once(
         spark, _key(PREPARED_VIEW, data_dir), PREPARED_VIEW, lambda: prepare(_raw(spark, data_dir))
     )
-    return spark.read.parquet(path)
+
+
+def prepared_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared catalogue, written on first use in this session."""
+    return spark.read.parquet(_prepared_path(spark, data_dir))
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -217,10 +220,10 @@ def encode_first_seen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _encoded_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sorted-order encoding of the prepared catalogue, written once per
-    session; the correlation jobs over encoded columns all start from it."""
+    """Sorted-order encoding of the prepared catalogue, written once for each
+    copy of it; the correlation jobs over encoded columns all start from it."""
     path = materialise_once(
-        spark, _key("movies_encoded_sorted", data_dir), "movies_encoded_sorted",
+        spark, f"movies_encoded_sorted:{_prepared_path(spark, data_dir)}", "movies_encoded_sorted",
         lambda: encode_sorted_movies(spark, data_dir),
     )
     return spark.read.parquet(path)
@@ -232,10 +235,10 @@ def _all_pairs(encoded: DataFrame) -> DataFrame:
 
 def _encoded_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of every ordered pair of sorted-encoded columns, computed
-    once per session (256 rows); the flattened list, the strong pairs and the
+    once for each copy of the catalogue (256 rows); the flattened list, the strong pairs and the
     square matrix are all read from it."""
     path = materialise_once(
-        spark, _key("movies_encoded_pairs", data_dir), "movies_encoded_pairs",
+        spark, f"movies_encoded_pairs:{_prepared_path(spark, data_dir)}", "movies_encoded_pairs",
         lambda: _all_pairs(_encoded_sorted(spark, data_dir)),
     )
     return spark.read.parquet(path)

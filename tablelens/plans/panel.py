@@ -204,7 +204,7 @@ def stage_vaccination_coverage(
         "location",
         "date",
         F.round("population", 0).try_cast("decimal(18,0)").alias("population"),
-        F.round(parse_decimal("new_vaccinations"), 0).try_cast("decimal(18,0)").alias("new_vaccinations"),
+        F.round(parse_decimal("new_vaccinations", scale=18), 0).try_cast("decimal(18,0)").alias("new_vaccinations"),
         F.col("RollingPeopleVaccinated").try_cast("decimal(18,0)").alias("RollingPeopleVaccinated"),
     )
     staged = stage_table(rows, STAGING_TABLE, STAGING_COLUMNS, root)

@@ -1,6 +1,6 @@
 -- Sales, share, total and median price per city of the cleaned sales.
 WITH f AS (
-  SELECT h.SalePrice,
+  SELECT h.* EXCLUDE (PropertyAddress),
          COALESCE(h.PropertyAddress,
                   (SELECT arg_min(b.PropertyAddress, b.UniqueID)
                    FROM housing b
@@ -11,7 +11,10 @@ WITH f AS (
 ), c AS (
   SELECT upper(trim(CASE WHEN strpos(addr, ',') > 0 THEN substr(addr, strpos(addr, ',') + 1) END)) AS city,
          SalePrice
-  FROM f
+  FROM (SELECT * FROM f
+        QUALIFY row_number() OVER (
+          PARTITION BY lower(rtrim(ParcelID)), lower(rtrim(addr)), SalePrice, SaleDate, lower(rtrim(LegalReference))
+          ORDER BY UniqueID) = 1)
 ), g AS (
   SELECT city, count(*) AS n_sales, sum(SalePrice) AS total_price,
          quantile_cont(SalePrice, 0.5) FILTER (WHERE NOT isnan(SalePrice)) AS median_price

@@ -12,7 +12,7 @@ WITH p AS (
   SELECT continent, location, date,
          TRY_CAST(round(population) AS DECIMAL(18,0)) AS population,
          TRY_CAST(round(CASE WHEN regexp_full_match(new_vaccinations, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')
-                             THEN TRY_CAST(trim(new_vaccinations) AS DECIMAL(38,6)) END, 0) AS DECIMAL(18,0)) AS new_vaccinations,
+                             THEN TRY_CAST(trim(new_vaccinations) AS DECIMAL(38,18)) END, 0) AS DECIMAL(18,0)) AS new_vaccinations,
          TRY_CAST(rolling AS DECIMAL(18,0)) AS RollingPeopleVaccinated
   FROM p
 )

@@ -226,7 +226,7 @@ def _current_gpa(t: dict[str, DataFrame]) -> DataFrame:
     return (
         current.join(per_student, "sid")
         .select("sid", "first_name", "last_name", "major", "gpa")
-        .orderBy("gpa")
+        .orderBy("gpa", "sid")
     )
 
 
@@ -366,11 +366,13 @@ def grade_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A first aggregate counts grade spellings per enrolment with fixed-width
     hash aggregates; grade lists are then collected only for the few
-    enrolments with more than one, at most one entry per spelling. NULL
-    keys (unknown students) form their own enrolments.
+    enrolments with more than one, at most one entry per spelling. Terms are
+    trimmed and upper-cased, so '2021a' is 2021A; rows without a student are
+    left out, since they may belong to different people.
     """
     keys = ["term_id", "course", "sid"]
-    grades = university_tables(spark, data_dir)["grades"]
+    grades = university_tables(spark, data_dir)["grades"].where(F.col("sid").isNotNull())
+    grades = grades.withColumn("term_id", F.upper(F.trim("term_id")))
     changed = checked_broadcast(
         grades.groupBy(*keys)
         .agg(F.count_distinct("grade").alias("_spellings"))
