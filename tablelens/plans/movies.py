@@ -139,6 +139,16 @@ def gross_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_stats(prepared_movies(spark, data_dir), "gross")
 
 
+def gross_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films whose gross lies outside the whiskers of the gross box plot, highest first."""
+    films = prepared_movies(spark, data_dir)
+    box = box_stats(films, "gross").first()
+    gross = F.col("gross")
+    side = F.when(gross < F.lit(box["whisker_low"]), "low").when(gross > F.lit(box["whisker_high"]), "high")
+    found = films.select("row_id", "name", "company", "year", "gross", side.alias("side"))
+    return found.where(F.col("side").isNotNull()).orderBy(F.desc("gross"), "row_id")
+
+
 def approx_gross_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based quartiles of prepared gross (rank error below n/10,000)."""
     return approx_quartiles(prepared_movies(spark, data_dir), "gross")

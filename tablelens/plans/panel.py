@@ -175,6 +175,29 @@ def vaccination_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vaccination_growth_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New doses per country and week (Monday to Sunday), their running total
+    and the new doses per 100 people.
+
+    A day counts once, with the largest figure reported for it, so re-sent
+    rows change nothing. Days are reduced per table before they are joined.
+    """
+    countries = read_table(spark, data_dir, "deaths").where(F.col("continent").isNotNull())
+    people = countries.groupBy(*_KEYS).agg(F.max("population").alias("_people"))
+    doses = read_table(spark, data_dir, "vaccinations").groupBy(*_KEYS).agg(
+        F.max(parse_long("new_vaccinations")).alias("_doses")
+    )
+    weekly = (
+        people.join(doses, _KEYS)
+        .groupBy("location", F.date_trunc("week", "date").cast("date").alias("week_start"))
+        .agg(F.sum("_doses").alias("new_doses"), F.max("_people").alias("_people"))
+        .where(F.col("new_doses").isNotNull())
+    )
+    return running_total(weekly, ["location"], "week_start", "new_doses", "total_doses").select(
+        "location", "week_start", "new_doses", "total_doses", percent("new_doses", "_people").alias("doses_per_100")
+    )
+
+
 def vaccination_coverage_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country: highest coverage percentage and the earliest date it was
     reached (both NULL when no coverage is known). One aggregate over the

@@ -394,6 +394,32 @@ def grade_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per admission cohort and later term: students of the cohort, those with
+    a grade row in the term, and their share (4 places).
+
+    A student belongs to the earliest term of admission. Grade rows are
+    reduced to one per student and term before the join.
+    """
+    t = university_tables(spark, data_dir)
+    term = lambda c: F.upper(F.trim(c))
+    students = (
+        t["accepted"].where("sid IS NOT NULL").groupBy("sid").agg(F.min(term("acc_term_id")).alias("cohort_term"))
+    )
+    sizes = students.groupBy("cohort_term").agg(F.count("sid").alias("n_students"))
+    active = t["grades"].where("sid IS NOT NULL").select("sid", term("term_id").alias("term_id")).distinct()
+    counts = (
+        active.join(students, "sid")
+        .where("term_id >= cohort_term")
+        .groupBy("cohort_term", "term_id")
+        .agg(F.count("sid").alias("n_active"))
+    )
+    share = F.round(F.col("n_active").cast("decimal(20,0)") / F.col("n_students").cast("decimal(20,0)"), 4)
+    return counts.join(sizes, "cohort_term").select(
+        "cohort_term", "term_id", "n_students", "n_active", share.cast("double").alias("retention")
+    )
+
+
 def instructor_grade_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per instructor and term (term text trimmed and upper-cased, so
     '2019a' is 2019A): grades given (N, all spellings) and the share of
