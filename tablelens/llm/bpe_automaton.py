@@ -23,7 +23,6 @@ import json
 import unicodedata
 from collections.abc import Iterable
 from functools import cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
