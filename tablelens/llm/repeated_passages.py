@@ -265,8 +265,10 @@ def remove_repeated(docs: DataFrame, text_col: str = "text", *, min_bytes: int =
     runs = numbered.select(
         "text_no", "copies", F.inline(F.arrays_zip("keys", "firsts", "lasts", "anchors"))
     ).withColumnRenamed("keys", "key")
+    # Stored, so that the join below meets two plain shuffles and adaptive execution can split a common key.
     shared = (
-        runs.groupBy("key").agg(F.sum("copies").alias("n"), F.count("copies").alias("under_key")).where("n > 1").drop("n")
+        runs.groupBy("key").agg(F.sum("copies").alias("n"), F.count("copies").alias("under_key"))
+        .where("n > 1").drop("n").checkpoint()
     )
     wanted = (
         runs.join(shared, "key")

@@ -60,15 +60,19 @@ def _record(page: int | None, url: str | None, payload: bytes, refers_to: int |
 
 
 def revisits(pages: DataFrame, *, min_bytes: int = 1000) -> DataFrame:
-    """(page_id, refers_to) of pages whose payload another page has as well.
+    """(page_id, sum, refers_to) of pages whose payload another page has as well.
 
     Of equal payloads of at least ``min_bytes`` bytes, that of the largest
-    page_id is stored and the others refer to it.
+    page_id is stored and the others refer to it. ``sum`` is the payload's
+    SHA-256, which tells apart rows that share a page_id.
     """
     sums = pages.where(F.octet_length("html") >= min_bytes).select("page_id", F.sha2("html", 256).alias("sum"))
     largest = sums.groupBy("sum").agg(F.max("page_id").alias("refers_to"), F.count("page_id").alias("n"))
     return (
-        sums.join(largest.where("n > 1"), "sum").where("page_id != refers_to").select("page_id", "refers_to").distinct()
+        sums.join(largest.where("n > 1"), "sum")
+        .where("page_id != refers_to")
+        .select("page_id", "sum", "refers_to")
+        .distinct()
     )
 
 
@@ -84,8 +88,9 @@ def write_archives(
     """
     target = path.rstrip("/")
     own = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
-    again = revisits(own, min_bytes=min_bytes).withColumnRenamed("page_id", "_page")
-    rows = own.join(again, own["page_id"] == again["_page"], "left").select("page_id", "url", "html", "refers_to")
+    again = revisits(own, min_bytes=min_bytes)
+    summed = own.withColumn("sum", F.sha2("html", 256))
+    rows = summed.join(again, ["page_id", "sum"], "left").select("page_id", "url", "html", "refers_to")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         package, lines, at, name = None, [], 0, f"{uuid.uuid4().hex}.wacz"
