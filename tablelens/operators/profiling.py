@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, StringType, StructField, StructType
@@ -269,3 +270,33 @@ def group_quantile(
     return picked.select(
         *keys, (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")).alias(output)
     )
+
+
+def multiple_fit(df: DataFrame, target: str, features: list[str]) -> DataFrame:
+    """Least-squares fit of ``target`` on all ``features`` together, with an intercept.
+
+    Returns feature ('intercept' first), coefficient, and std_coefficient in
+    standard deviations (NULL for the intercept). All are NULL if the target
+    is constant or the best coefficients are not unique. Columns are centred
+    and scaled before their products are summed, which keeps large units exact.
+    """
+    names = [*features, target]
+    values = df.select(*(F.col(c).cast("double").alias(c) for c in names)).na.drop()
+    stats = values.agg(
+        F.count(F.lit(1)),
+        *(f(c) for c in names for f in (F.avg, F.stddev_pop, F.min, F.max)),
+    ).first()
+    mean, spread, low, high = (stats[i::4] for i in range(1, 5))
+    slopes = None
+    if stats[0] > len(features) and all(a < b for a, b in zip(low, high)):
+        scaled = [(F.col(c) - m) / s for c, m, s in zip(names, mean, spread)]
+        products = values.agg(*(F.avg(x * y) for x in scaled for y in scaled)).first()
+        corr = np.array(products).reshape(len(names), -1)
+        if np.linalg.eigvalsh(corr[:-1, :-1])[0] > 1e-10:
+            slopes = np.linalg.solve(corr[:-1, :-1], corr[:-1, -1]).tolist()
+    rows = [("intercept", None, None), *((c, None, None) for c in features)]
+    if slopes is not None:
+        own = [b * spread[-1] / s for b, s in zip(slopes, spread)]
+        start = mean[-1] - sum(b * m for b, m in zip(own, mean))
+        rows = [("intercept", start, None), *zip(features, own, slopes)]
+    return df.sparkSession.createDataFrame(rows, "feature string, coefficient double, std_coefficient double")

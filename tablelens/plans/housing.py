@@ -9,7 +9,10 @@ spaces. The chain is one lazy plan written once to a new location.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.dates import calendar_date, midnight
@@ -242,3 +245,42 @@ def parcel_sale_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "last_price",
         (F.col("last_price") - F.col("first_price")).alias("price_change"),
     )
+
+
+def sales_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly price index (first year 100) from repeated sales of the same parcels.
+
+    Each sale is compared with the one before it of its parcel, and the
+    yearly levels fit all log price changes best. A year that no chain of
+    such pairs links to the first has no index. Only counts and sums per pair of
+    years leave Spark.
+    """
+    sales = cleaned_housing(_housing(spark, data_dir), dedupe=True).where(
+        "SalePrice > 0 AND SalePrice < double('inf') AND SaleDateConverted IS NOT NULL"
+    ).select("UniqueID", "SaleDateConverted", F.year("SaleDateConverted").alias("year"),
+             fold_key("ParcelID").alias("parcel"), F.ln("SalePrice").alias("price"))
+    before = Window.partitionBy("parcel").orderBy("SaleDateConverted", "UniqueID")
+    # Sales without a parcel make no pairs, so they need no order.
+    paired = sales.where("parcel IS NOT NULL").select(
+        "year", F.lag("year").over(before).alias("earlier"), (F.col("price") - F.lag("price").over(before)).alias("change")
+    ).unionByName(sales.where("parcel IS NULL").select("year"), allowMissingColumns=True)
+    sums = paired.groupBy("year", "earlier").agg(F.count(F.lit(1)).alias("n"), F.sum("change").alias("change")).collect()
+    years = sorted({r.year for r in sums})
+    place = {y: i for i, y in enumerate(years)}
+    pairs = [(place[r.year], place[r.earlier], r.n, r.change) for r in sums if r.earlier is not None]
+    linked = {0} if years else set()
+    while more := {x for a, b, *_ in pairs if (a in linked) != (b in linked) for x in (a, b)} - linked:
+        linked |= more
+    normal, right = np.zeros((len(years), len(years))), np.zeros(len(years))
+    for a, b, n, change in pairs:
+        if a != b:
+            normal[[a, b], [a, b]] += n
+            normal[[a, b], [b, a]] -= n
+            right[[a, b]] += change, -change
+    free = sorted(linked - {0})
+    level = {0: 0.0} | dict(zip(free, np.linalg.solve(normal[np.ix_(free, free)], right[free]).tolist() if free else []))
+    rows = [
+        (y, sum(n for a, _, n, _ in pairs if a == i), 100 * math.exp(level[i]) if i in level else None)
+        for i, y in enumerate(years)
+    ]
+    return spark.createDataFrame(rows, "sale_year int, n_pairs long, price_index double")

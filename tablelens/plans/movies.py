@@ -27,6 +27,7 @@ from tablelens.operators.profiling import (
     approx_quartiles,
     box_stats,
     linear_fit,
+    multiple_fit,
     null_profile,
     schema_profile,
 )
@@ -297,3 +298,8 @@ def movie_correlation_report(
         "top_company_years": lambda: top_company_years(spark, data_dir),
     }
     return export_reports(spark, "movie_correlation", reports, root)
+
+
+def gross_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What drives a film's gross: one fit on budget, votes, score, runtime and year together."""
+    return multiple_fit(prepared_movies(spark, data_dir), "gross", ["budget", "votes", "score", "runtime", "year"])

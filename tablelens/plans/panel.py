@@ -8,6 +8,8 @@ countries. Every job takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tablelens.functions.numeric import percent, safe_ratio
 from tablelens.functions.text import WHOLE_NUMBER, parse_decimal, parse_long, parse_number
 from tablelens.operators.panel import running_total
 from tablelens.plans.reports import export_reports
-from tablelens.sources.store import publish_view, stage_table
+from tablelens.sources.store import publish, publish_view, stage_table
 from tablelens.sources.tables import read_table, table_path
 
 DEFAULT_PATTERN = "%islands%"
@@ -298,3 +300,75 @@ def panel_dashboard_export(
         "vaccination_coverage_peak": lambda: vaccination_coverage_peak(spark, data_dir),
     }
     return export_reports(spark, "panel_dashboard", reports, root)
+
+
+# One row per location and day from both tables; of revised rows the largest
+# value counts. Text other than a plain number, and NaN, is no value.
+CONSOLIDATED_SQL = """
+WITH reports AS (
+  SELECT location, date, continent, population, total_cases, new_cases,
+         CASE WHEN trim(total_deaths) RLIKE '{number}' THEN try_cast(trim(total_deaths) AS DOUBLE) END AS total_deaths,
+         CASE WHEN trim(new_deaths) RLIKE '{number}' THEN try_cast(trim(new_deaths) AS DOUBLE) END AS new_deaths,
+         CAST(NULL AS DOUBLE) AS new_vaccinations, CAST(NULL AS DOUBLE) AS people_vaccinated
+  FROM parquet.`{deaths}`
+  UNION ALL
+  SELECT location, date, continent, NULL, NULL, NULL, NULL, NULL,
+         CASE WHEN trim(new_vaccinations) RLIKE '{number}' THEN try_cast(trim(new_vaccinations) AS DOUBLE) END,
+         people_vaccinated
+  FROM parquet.`{vaccinations}`
+), days AS (
+  SELECT location, date, MAX(continent) AS continent, MAX(nullif(population, double('NaN'))) AS population,
+         MAX(nullif(total_cases, double('NaN'))) AS total_cases, MAX(nullif(new_cases, double('NaN'))) AS new_cases,
+         MAX(total_deaths) AS total_deaths, MAX(new_deaths) AS new_deaths, MAX(new_vaccinations) AS new_vaccinations,
+         MAX(nullif(people_vaccinated, double('NaN'))) AS people_vaccinated
+  FROM reports GROUP BY location, date
+)
+SELECT location, date, MAX(continent) OVER (PARTITION BY location) AS continent, population, total_cases,
+       new_cases, total_deaths, new_deaths, new_vaccinations, people_vaccinated
+FROM days
+"""
+TRENDS_VIEW = "CountryTrends"
+TRENDS_SQL = """
+SELECT location, date, AVG(new_cases) OVER week AS cases_7d, AVG(new_deaths) OVER week AS deaths_7d,
+       AVG(new_vaccinations) OVER week AS doses_7d
+FROM ({consolidated}) WHERE continent IS NOT NULL
+WINDOW week AS (PARTITION BY location ORDER BY unix_date(CAST(date AS DATE)) RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+
+def _consolidated_sql(data_dir: str) -> str:
+    paths = {n: table_path(os.path.abspath(data_dir) if "://" not in data_dir else data_dir, n).replace("`", "``")
+             for n in ("deaths", "vaccinations")}
+    return CONSOLIDATED_SQL.format(number="^[+-]?[0-9]+([.][0-9]+)?$", **paths)
+
+
+def disagreeing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(table, location, date) of days with rows of one table that differ."""
+    found = [
+        read_table(spark, data_dir, name).distinct().groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("_n"))
+        .where("_n > 1").select(F.lit(name).alias("table"), *_KEYS)
+        for name in ("deaths", "vaccinations")
+    ]
+    return found[0].union(found[1])
+
+
+def consolidate_panel(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One record per location and day from both tables, with the location's
+    continent on every day.
+
+    Writes it as view panel_consolidated, and the days whose reports disagree
+    as view panel_disagreements; a rerun replaces both.
+    """
+    publish(disagreeing_days(spark, data_dir), "panel_disagreements", root)
+    return publish(spark.sql(_consolidated_sql(data_dir)), "panel_consolidated", root)
+
+
+def publish_country_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day averages of new cases, deaths and doses per country, as the
+    catalog view CountryTrends.
+
+    The view reads the source tables whenever it is read. With a persistent
+    catalog, other sessions see it too.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {TRENDS_VIEW} AS {TRENDS_SQL.format(consolidated=_consolidated_sql(data_dir))}")
+    return spark.table(TRENDS_VIEW)

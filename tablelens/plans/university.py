@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.grades import gpa_band, gpa_band_legacy, grade_points, register_sql_functions
@@ -459,3 +459,53 @@ def student_outcomes_report(
         "grade_change_audit": lambda: grade_change_audit(spark, data_dir),
     }
     return export_reports(spark, "student_outcomes", reports, root)
+
+
+def student_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credits, GPA and GPA so far of every student and term with matched courses.
+
+    Points, credits and repeats count as in :func:`current_gpa`. Rows are
+    summed per term first, so the running sums see one row per term.
+    """
+    t = university_tables(spark, data_dir)
+    grades = t["grades"].where("sid IS NOT NULL").withColumn("term_id", F.upper(F.trim("term_id")))
+    terms = graded_rows(grades, t["courses"]).groupBy("sid", "term_id").agg(
+        F.sum("credits").alias("term_credits"), F.sum(F.col("points") * F.col("credits")).alias("_earned")
+    )
+    so_far = Window.partitionBy("sid").orderBy("term_id").rowsBetween(Window.unboundedPreceding, 0)
+    gpa = lambda earned, credits: F.round(F.try_divide(earned, credits), 2)
+    return terms.select(
+        "sid",
+        "term_id",
+        "term_credits",
+        gpa(F.col("_earned"), F.col("term_credits")).alias("term_gpa"),
+        gpa(F.sum("_earned").over(so_far), F.sum("term_credits").over(so_far)).alias("cumulative_gpa"),
+    )
+
+
+def prerequisite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrolments in a course of which the student had not passed a required
+    course (at least one grade point) in an earlier term.
+
+    A cross-listed course requires what any of its listings does.
+    """
+    t = university_tables(spark, data_dir)
+    required = (
+        t["courses"]
+        .select("course", F.explode(F.split("prereq", ",")).alias("code"))
+        .select("course", F.trim("code").alias("missing_prereq"))
+        .where("missing_prereq != ''")
+        .distinct()
+    )
+    grades = t["grades"].where("sid IS NOT NULL").select(
+        "sid", F.upper(F.trim("term_id")).alias("term_id"), "course", grade_points("grade").alias("points")
+    )
+    passed = grades.where("points >= 1").groupBy("sid", F.col("course").alias("missing_prereq")).agg(
+        F.min("term_id").alias("_passed")
+    )
+    needed = grades.join(checked_broadcast(required), "course").select("sid", "term_id", "course", "missing_prereq").distinct()
+    return (
+        needed.join(passed, ["sid", "missing_prereq"], "left")
+        .where(~F.coalesce(F.col("_passed") < F.col("term_id"), F.lit(False)))
+        .select("sid", "term_id", "course", "missing_prereq")
+    )
