@@ -63,12 +63,12 @@ def _pearson_expr(varies: Column, sxx: Column, syy: Column, sxy: Column) -> Colu
     return F.when(varies & (sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
-def _pearson_by_pair(pairs: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
+def _pearson_by_pair(pairs: DataFrame) -> DataFrame:
     stats = pairs.groupBy(*_PAIR).agg(
-        ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("varies"),
-        F.regr_sxx(F.col(y), F.col(x)).alias("sxx"),
-        F.regr_syy(F.col(y), F.col(x)).alias("syy"),
-        F.regr_sxy(F.col(y), F.col(x)).alias("sxy"),
+        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varies"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"),
     )
     return stats.select(
         *_PAIR, _pearson_expr(F.col("varies"), F.col("sxx"), F.col("syy"), F.col("sxy")).alias("corr")
@@ -110,9 +110,14 @@ def _most_distinct(pairs: DataFrame) -> tuple[int, int]:
     return int(spread["nx"] or 0), int(spread["ny"] or 0)
 
 
-def _average_ranks(pairs: DataFrame, side: str, most: int) -> DataFrame:
+def _cells(df: DataFrame, cols: list[str]) -> DataFrame:
+    """The pair frame with equal (a, b, x, y) rows as one, counted in ``_cnt``."""
+    return pair_frame(df, cols).groupBy(*_PAIR, "x", "y").agg(F.count(F.lit(1)).alias("_cnt"))
+
+
+def _average_ranks(cells: DataFrame, side: str, most: int) -> DataFrame:
     """Average 1-based rank of each value of ``side`` within its pair."""
-    counts = pairs.groupBy(*_PAIR, side).agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = cells.groupBy(*_PAIR, side).agg(F.sum("_cnt").alias("_cnt"))
     ranked = prefix_sum(counts, [side], "_cnt", _PAIR, output="_before", rows_at_most=most)
     return ranked.select(
         *_PAIR,
@@ -123,14 +128,25 @@ def _average_ranks(pairs: DataFrame, side: str, most: int) -> DataFrame:
 
 def spearman(df: DataFrame, cols: list[str]) -> DataFrame:
     """Spearman rho: Pearson r of average ranks, ranked per pair over the
-    rows complete for that pair."""
-    pairs = pair_frame(df, cols)
-    most_x, most_y = _most_distinct(pairs)
+    rows complete for that pair.
+
+    Ties are collapsed before the ranks are joined, so a frequent value is
+    one row per partner value. Average ranks of n rows have the mean
+    (n + 1) / 2, from which the products are taken.
+    """
+    cells = _cells(df, cols)
+    most_x, most_y = _most_distinct(cells)
+    # One row per column pair.
+    middle = cells.groupBy(*_PAIR).agg(((F.sum("_cnt") + 1) / 2.0).alias("_mid"))
     ranked = (
-        pairs.join(_average_ranks(pairs, "x", most_x), [*_PAIR, "x"])
-        .join(_average_ranks(pairs, "y", most_y), [*_PAIR, "y"])
+        cells.join(_average_ranks(cells, "x", most_x), [*_PAIR, "x"])
+        .join(_average_ranks(cells, "y", most_y), [*_PAIR, "y"])
+        .join(F.broadcast(middle), _PAIR)
     )
-    return _all_orientations(_pearson_by_pair(ranked, "rx", "ry"), cols)
+    dx, dy = F.col("rx") - F.col("_mid"), F.col("ry") - F.col("_mid")
+    product = lambda u, v: F.sum(F.col("_cnt") * u * v)
+    corr = _pearson_expr(F.lit(True), product(dx, dx), product(dy, dy), product(dx, dy))
+    return _all_orientations(ranked.groupBy(*_PAIR).agg(corr.alias("corr")), cols)
 
 
 def _tie_pairs(counts: DataFrame, name: str) -> DataFrame:
@@ -152,9 +168,7 @@ def kendall(df: DataFrame, cols: list[str]) -> DataFrame:
     """
     # One pass over the raw pairs: the rest works on (pair, x, y, count),
     # where every tie of x and y collapses into one weighted cell.
-    cells = pair_frame(df, cols).groupBy(*_PAIR, "x", "y").agg(
-        F.count(F.lit(1)).alias("_cnt")
-    )
+    cells = _cells(df, cols)
     n = cells.groupBy(*_PAIR).agg(F.sum("_cnt").cast("decimal(38,0)").alias("n"))
     n3 = _tie_pairs(cells, "n3")
     n1 = _tie_pairs(cells.groupBy(*_PAIR, "x").agg(F.sum("_cnt").alias("_cnt")), "n1")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, StringType, StructField, StructType
 
 from tablelens.operators.ranking import prefix_sum
+from tablelens.sources.store import work_root
 
 
 def _missing(df: DataFrame, c: str):
@@ -300,3 +301,42 @@ def multiple_fit(df: DataFrame, target: str, features: list[str]) -> DataFrame:
         start = mean[-1] - sum(b * m for b, m in zip(own, mean))
         rows = [("intercept", start, None), *zip(features, own, slopes)]
     return df.sparkSession.createDataFrame(rows, "feature string, coefficient double, std_coefficient double")
+
+
+def logistic_fit(df: DataFrame, x: str, outcome: str) -> tuple[float, float] | None:
+    """(a, b) for which 1 / (1 + exp(-(a + b x))) makes the boolean ``outcome`` likeliest.
+
+    None if no single finite pair does: an outcome never occurs, or some
+    value of ``x`` keeps the outcomes apart. Rows without ``x`` don't count.
+    Newton's method; each step is one aggregate over the different values of
+    ``x``, and is halved where it would make the outcomes less likely.
+    """
+    work_root(df.sparkSession)
+    cells = (
+        df.where(F.col(x).isNotNull())
+        .groupBy(F.col(x).cast("double").alias("x"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(outcome)).alias("k"))
+        .checkpoint()
+    )
+    yes, no = F.expr("CASE WHEN k > 0 THEN x END"), F.expr("CASE WHEN k < n THEN x END")
+    ends = tuple(cells.agg(F.min(yes), F.max(yes), F.min(no), F.max(no), F.avg("x"), F.stddev_pop("x")).first())
+    if None in ends or ends[1] <= ends[2] or ends[3] <= ends[0]:
+        return None
+    mean, spread = ends[4:]
+    z = (F.col("x") - mean) / spread
+    at, step, best = np.zeros(2), np.zeros(2), -np.inf
+    while True:
+        a, b = (at + step).tolist()
+        score = a + b * z
+        chance = 1 / (1 + F.exp(-score))
+        rest, weight = F.col("k") - F.col("n") * chance, F.col("n") * chance * (1 - chance)
+        likelihood = F.col("k") * score - F.col("n") * (F.greatest(score, F.lit(0.0)) + F.log1p(F.exp(-F.abs(score))))
+        sums = cells.agg(*map(F.sum, (likelihood, rest, rest * z, weight, weight * z, weight * z * z))).first()
+        if sums[0] < best - 1e-9 * abs(best):
+            step /= 2
+            continue
+        at, best = at + step, sums[0]
+        step = np.linalg.solve([sums[3:5], sums[4:6]], sums[1:3])
+        if np.abs(step).max() < 1e-10:
+            slope = float(at[1] / spread)
+            return float(at[0]) - slope * mean, slope

@@ -7,21 +7,23 @@ from pyspark.sql import functions as F
 
 from tablelens.sources.store import work_root
 
-_BROADCAST_ROWS_KEY = "tablelens.join.maxBroadcastRows"
-_DEFAULT_BROADCAST_ROWS = 1_000_000
+_BROADCAST_BYTES_KEY = "tablelens.join.maxBroadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
 def checked_broadcast(df: DataFrame) -> DataFrame:
     """``df`` pinned with a reliable checkpoint, marked for broadcast when it
-    has at most ``tablelens.join.maxBroadcastRows`` rows (default 1,000,000).
+    holds at most ``tablelens.join.maxBroadcastBytes`` (default 64 MB),
+    measured as the length of its rows written as JSON.
 
     Meant for the usually small side of a join whose other side is large:
     once broadcast, the large side is joined where it is read instead of
     being shuffled. Above the limit the frame is joined normally. The
-    checkpoint computes the frame once for both the count and the join.
+    checkpoint computes the frame once for both the measuring and the join.
     """
     spark = df.sparkSession
     work_root(spark)
-    limit = int(spark.conf.get(_BROADCAST_ROWS_KEY, str(_DEFAULT_BROADCAST_ROWS)))
+    limit = int(spark.conf.get(_BROADCAST_BYTES_KEY, str(_DEFAULT_BROADCAST_BYTES)))
     pinned = df.checkpoint(eager=True)
-    return F.broadcast(pinned) if pinned.count() <= limit else pinned
+    size = pinned.agg(F.sum(F.length(F.to_json(F.struct(*pinned.columns))))).first()[0] or 0
+    return F.broadcast(pinned) if size <= limit else pinned

@@ -29,10 +29,10 @@ from tablelens.operators.cohorts import (
     split_cohorts,
     weighted_mean,
 )
-from tablelens.operators.profiling import histogram
+from tablelens.operators.profiling import histogram, logistic_fit
 from tablelens.operators.sizing import checked_broadcast
 from tablelens.plans.reports import export_reports
-from tablelens.sources.store import write_fresh
+from tablelens.sources.store import work_root, write_fresh
 from tablelens.sources.tables import UNIVERSITY_SCHEMAS, read_declared, table_path
 
 DEFAULT_TERM = "2021A"
@@ -509,3 +509,22 @@ def prerequisite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(~F.coalesce(F.col("_passed") < F.col("term_id"), F.lit(False)))
         .select("sid", "term_id", "course", "missing_prereq")
     )
+
+
+def graduation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of graduating of every current student by first-term GPA, lowest first.
+
+    A logistic curve is fitted to the outcomes of former students, each
+    counted once. The chance is NULL without a GPA, and for everyone if the
+    outcomes determine no curve.
+    """
+    work_root(spark)
+    t = university_tables(spark, data_dir)
+    students = cohorts(t).select("sid", "status").distinct().join(_first_term_gpa(t), "sid", "left")
+    students = flag_membership(students, member_ids(t["alumni"], "sid"), "sid", "_graduated").checkpoint()
+    curve = logistic_fit(students.where("status = 'former'"), "first_term_gpa", "_graduated")
+    chance = F.lit(None).cast("double")
+    if curve:
+        chance = 1 / (1 + F.exp(-(curve[0] + curve[1] * F.col("first_term_gpa"))))
+    current = students.where("status = 'current'")
+    return current.select("sid", "first_term_gpa", chance.alias("grad_probability")).orderBy("grad_probability", "sid")

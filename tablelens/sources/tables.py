@@ -23,6 +23,13 @@ UNIVERSITY_SCHEMAS = {
     "unretained": "sid BIGINT",
 }
 
+# Declared column names and types of the film catalogue.
+MOVIE_SCHEMA = (
+    "row_id BIGINT, name STRING, rating STRING, genre STRING, year INT, released STRING, score DOUBLE, "
+    "votes DOUBLE, director STRING, writer STRING, star STRING, country STRING, budget DOUBLE, "
+    "gross DOUBLE, company STRING, runtime DOUBLE"
+)
+
 # Declared column names and types of the daily panel tables.
 PANEL_SCHEMAS = {
     "deaths": (
@@ -92,6 +99,7 @@ def read_csv(
     *,
     sep: str = ",",
     null_values: tuple[str, ...] = (),
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a CSV export with a header row.
 
@@ -99,13 +107,15 @@ def read_csv(
     and unparsable cells become NULL; without it types are inferred (one
     extra pass over the file). Doubled quotes inside quoted fields are
     accepted. ``null_values`` lists extra tokens to read as NULL (for
-    example ``("NA", "N/A")``); they are applied to text columns.
+    example ``("NA", "N/A")``); they are applied to text columns. With
+    ``multi_line`` quoted text may hold line breaks.
     """
     reader = (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("multiLine", multi_line)
     )
     if ddl is None:
         reader = reader.option("inferSchema", True)

@@ -4,9 +4,10 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tablelens.operators.profiling import multiple_fit
-from tablelens.plans import housing, movies, panel, university
+from tablelens.operators.profiling import logistic_fit, multiple_fit
+from tablelens.plans import housing, imports, movies, panel, university
 
 
 def folder_with(spark, tmp_path, small, **tables):
@@ -79,3 +80,39 @@ def test_merged_panel_and_trends(spark, tmp_path, small):
     assert [(r.table, r.location) for r in spark.table("panel_disagreements").collect()] == [("deaths", "L")]
     trends = panel.publish_country_trends(spark, folder).orderBy("date").collect()
     assert [r.cases_7d for r in trends] == [4.0, 4.0, 6.0]
+
+
+def test_logistic_fit(spark, small):
+    rows = [(x / 4, (x * x + 3 * i) % 17 < x) for x in range(17) for i in range(5)] + [(None, True)]
+    a, b = logistic_fit(spark.createDataFrame(rows, "x double, y boolean"), "x", "y")
+    x, y = np.array(rows[:-1], float).T
+    rest = y - 1 / (1 + np.exp(-(a + b * x)))
+    assert abs(rest.sum()) < 1e-7 and abs((rest * x).sum()) < 1e-7
+    for apart in ([(1.0, True), (2.0, True)], [(1.0, False), (2.0, False), (2.0, True)], [(1.0, True), (1.0, False)], []):
+        assert logistic_fit(spark.createDataFrame(apart, "x double, y boolean"), "x", "y") is None
+
+
+def test_graduation_forecast(spark, small):
+    found = university.graduation_forecast(spark, small)
+    current = university.status_cohorts(spark, small).where("status = 'current'").select("sid").distinct()
+    assert found.count() == current.count() == found.join(current, "sid").count()
+    assert found.where("first_term_gpa IS NULL AND grad_probability IS NOT NULL").isEmpty()
+    assert found.where(F.col("grad_probability").between(0, 1)).count() > 0
+
+
+def test_jobs_run_on_imported_csv(spark, tmp_path):
+    for name, ddl in imports.SCHEMAS.items():
+        header = ",".join(column.split()[0] for column in ddl.split(", "))
+        (tmp_path / f"{name}.csv").write_text(header + "\n")
+    # Made-up records with a line break, quotes and a cell that is no number.
+    with open(tmp_path / "accepted.csv", "a") as f:
+        f.write('2019A,1,"Ann ""A""\nB",, Art \n2019A,x,,,\n')
+    with open(tmp_path / "grades.csv", "a") as f:
+        f.write("2019A,A,1,,A\n")
+    folder = imports.import_tables(spark, str(tmp_path))
+    assert [tuple(r) for r in university.status_cohorts(spark, folder).select("sid", "first_name", "major").collect()] == [
+        (1, 'Ann "A"\nB', " Art ")
+    ]
+    report = {(r.table, r.column_name): tuple(r)[2:] for r in imports.import_csv_exports(spark, str(tmp_path)).collect()}
+    assert report["accepted", "sid"] == (2, 1, 1) and report["accepted", "acc_term_id"] == (2, 2, 1)
+    assert report["alumni", "sid"] == (0, 0, 0)

@@ -328,12 +328,12 @@ def test_strong_pairs_thresholds(spark):
 def test_joins_above_the_broadcast_limit(spark):
     rows = [(1, "p", None), (2, "p", "z"), (3, "P ", "a"), (4, "q", None), (3, "P ", "a")]
     df = spark.createDataFrame(rows, "id long, k string, v string")
-    spark.conf.set("tablelens.join.maxBroadcastRows", "0")
+    spark.conf.set("tablelens.join.maxBroadcastBytes", "0")
     try:
         filled = sorted((r.id, r.v) for r in fill_from_siblings(df, "k", "v", "id").collect())
         dups = sorted((r.id, r.row_num) for r in duplicate_rows(df, ["k"], "id", fold_cols={"k"}).collect())
     finally:
-        spark.conf.unset("tablelens.join.maxBroadcastRows")
+        spark.conf.unset("tablelens.join.maxBroadcastBytes")
     assert filled == [(1, "z"), (2, "z"), (3, "a"), (3, "a"), (4, None)]
     assert dups == [(2, 2), (3, 3), (3, 4)]
 
