@@ -22,6 +22,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +55,7 @@ def fingerprint(text: str | None, shingle: int = 4, seed: int = 42) -> int:
     runs = zip(*(words[i:] for i in range(shingle))) if len(words) > shingle else iter([words])
     votes, total = np.zeros(64, np.int64), 0
     while True:
-        hashes = np.fromiter((digest(b" ".join(r), seed) for r, _ in zip(runs, range(65536))), "<u8")
+        hashes = np.fromiter((digest(b" ".join(r), seed) for r in islice(runs, 65536)), "<u8")
         if not len(hashes):
             break
         total += len(hashes)
