@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.llm.components import connected_components
-from tablelens.sources.store import work_root
+from tablelens.sources.store import work_root, write_fresh
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -309,10 +309,16 @@ def drop_near_duplicates(
     shingle: int = 4,
     max_distance: int = 4,
 ) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, that of the smallest id.
+    """``docs`` with one row of each near-duplicate group, that of the smallest id.
 
-    Rows with a NULL id are kept. Columns and their order stay as they are.
+    Of rows that share this id one stays. A row with a NULL id stays only if
+    no row of its group has an id. Columns and their order stay as they are.
     """
-    groups = near_duplicates(docs, id_col, text_col, shingle=shingle, max_distance=max_distance)
-    extra = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_extra_id"))
-    return docs.join(extra, docs[id_col] == extra["_extra_id"], "left_anti")
+    # Rows are numbered in a stored copy, since a second read could number them differently.
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    stored = docs.sparkSession.read.schema(numbered.schema).parquet(write_fresh(numbered, "numbered_documents"))
+    place = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
+    rows = stored.select(place.alias("place"), F.col(text_col).alias("text"))
+    groups = near_duplicates(rows, "place", "text", shingle=shingle, max_distance=max_distance)
+    extra = groups.where(F.col("place") != F.col("component_id")).select(F.col("place.row").alias("_row"))
+    return stored.join(extra, "_row", "left_anti").select(docs.columns)
