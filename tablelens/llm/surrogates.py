@@ -55,9 +55,15 @@ _NUMBER = re.compile(
     r"|\d{3}[.-]\d{3}[.-]\d{4}(?!\d)))"
 )
 _SECRET = re.compile(r"(?<=[\"'])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?=[\"'])")
-_NAME = r"[^\W\d_a-zа-яß-ÿ][^\W\d_]+(?:-[^\W\d_]+)?"
+_CAPITAL = r"[^\W\d_a-zа-яß-ÿ]"
+_INITIAL = rf"{_CAPITAL}(?:\.[ -]?| )"
+_PARTICLE = r"(?:van|von|de|del|della|di|da|du|dos)(?: (?:der|den|dem|la|las|los|le))? "
+_DEGREE = "|".join(TITLES["n"].split())
+#: A given or family name; degrees and suffixes such as Jr are none.
+_NAME = re.compile(rf"(?!(?:{_DEGREE}|Jr|Sr|II|III|IV)\b)(?:{_CAPITAL}['’])?{_CAPITAL}[^\W\d_]+(?:-[^\W\d_]+)*")
 _TITLED = re.compile(
-    r"\b(?P<title>" + "|".join(t for group in TITLES.values() for t in group.split()) + rf")\.? (?P<names>{_NAME}(?: {_NAME})?)"
+    r"\b(?P<title>" + "|".join(t for group in TITLES.values() for t in group.split()) + rf")\.? (?:(?:{_DEGREE})\.? )*"
+    rf"(?P<names>(?:{_INITIAL}|{_PARTICLE}|{_NAME.pattern} )*{_NAME.pattern})"
 )
 _GENDER = {t: g for g, group in TITLES.items() for t in group.split()}
 
@@ -67,7 +73,8 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
 
     ``original`` is what the mentions of one thing have in common: digits of
     a number, lower-case letters of an address or name. Once a name has been
-    found, its family name is found in the whole text.
+    found after a title, its given names, family name and initials are found
+    in the whole text.
     """
     found = []
     if "@" in text:
@@ -78,17 +85,19 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
         found.append((m.start(), m.end(), kind, m[0] if kind == "ip" else original))
     if '"' in text or "'" in text:
         found += [(m.start(), m.end(), "secret", m[0].lower()) for m in _SECRET.finditer(text)]
-    families = {}
+    names, initials = {}, {}
     for m in _TITLED.finditer(text):
-        *given, family = re.finditer(r"\S+", m["names"])
-        script = "cyrillic" if "Ѐ" <= family[0][0] <= "ӿ" else "latin"
-        at = m.start("names")
-        for part in given:
-            kind = f"given {script} {_GENDER[m['title']].replace('n', 'm')}"
-            found.append((at + part.start(), at + part.end(), kind, part[0].lower()))
-        families[family[0]] = f"family {script}"
-    for name, kind in families.items():
+        *given, family = _NAME.findall(m["names"])
+        script = "cyrillic" if "Ѐ" <= family[0] <= "ӿ" else "latin"
+        names.update((part, f"given {script} {_GENDER[m['title']].replace('n', 'm')}") for part in given)
+        names.setdefault(family, f"family {script}")
+        initials.update((x, f"initial {script}") for x in re.findall(rf"\b{_CAPITAL}\b(?!['’])", m["names"]))
+    for name, kind in names.items():
         found += [(m.start(), m.end(), kind, name.lower()) for m in re.finditer(rf"\b{re.escape(name)}\b", text)]
+    if initials:
+        before = rf"(?=(?:\.[ -]?| )(?:{_INITIAL}|{_PARTICLE})*(?:{'|'.join(map(re.escape, names))})\b)"
+        for m in re.finditer(rf"\b[{''.join(initials)}]\b{before}", text):
+            found.append((m.start(), m.end(), initials[m[0]], m[0].lower()))
     apart, end = [], 0
     for x in sorted(found, key=lambda x: (x[0], -x[1])):
         if x[0] >= end:
@@ -115,6 +124,9 @@ def surrogate(kind: str, original: str, key: str, draw: int = 0) -> str:
     sort, *form = kind.split(" ")
     if sort == "given" and draw < 4:
         return pick(GIVEN[form[0]][form[1]].split()).lower()
+    if sort == "initial":
+        letters = "abcdefghijklmnoprstvw" if form[0] == "latin" else "абвгдеиклмнопрст"
+        return pick(letters.replace(original, ""))
     if sort in ("given", "family"):
         starts, vowels, ends = _SOUNDS[form[0]]
         name = "".join(pick(starts) + pick(vowels) for _ in range(2 + draw // 4)) + pick(ends)
@@ -153,7 +165,8 @@ def assign(originals: DataFrame, key: str) -> DataFrame:
 
     Values of a kind are distinct and none of them is an original. Of those
     that draw one value the smallest original keeps it; the others and those
-    that draw an original draw again.
+    that draw an original draw again. Initials are too few for that: each
+    has one value, which others may share.
     """
 
     def draw(attempt: int):
@@ -165,12 +178,14 @@ def assign(originals: DataFrame, key: str) -> DataFrame:
 
     originals = originals.distinct().checkpoint()
     taken = originals.select("kind", F.col("original").alias("value"))
-    waiting, done, attempt = originals, None, 0
+    initial = F.col("kind").startswith("initial")
+    done = originals.where(initial).withColumn("value", draw(0))
+    waiting, attempt = originals.where(~initial), 0
     while True:
         drawn = waiting.withColumn("value", draw(attempt)).checkpoint()
         free = drawn.join(taken, ["kind", "value"], "left_anti")
         won = free.groupBy("kind", "value").agg(F.min("original").alias("original")).select("kind", "original", "value").checkpoint()
-        done = won if done is None else done.union(won)
+        done = done.union(won)
         waiting = drawn.join(won, ["kind", "original"], "left_anti").select("kind", "original")
         if waiting.isEmpty():
             return done
