@@ -1,7 +1,7 @@
 """Personal data replaced by invented values of the same kind and form.
 
 Detected are e-mail addresses, telephone and card numbers, identity numbers,
-IP addresses, secret keys, and names after a form of address. A replacement
+IP addresses, secret keys, passwords, and names after a form of address. A replacement
 is derived from the original with a secret key. It has the original's
 format: digits stay digits, capitals stay capitals, punctuation stays; names
 keep their script and gender, card numbers their check digit's validity.
@@ -52,9 +52,42 @@ _NUMBER = re.compile(
     r"|(?P<card>\d{4}([ -]?)\d{4}\3\d{4}\3\d{1,7}(?!\d))"
     r"|(?P<identity>\d{3}-\d{2}-\d{4}(?!\d))"
     r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
-    r"|\d{3}[.-]\d{3}[.-]\d{4}(?!\d)))"
+    r"|\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)|(?=(?: ?\d){9})0\d{1,4}(?: \d{2,8}){1,4}(?!\d)))"
 )
-_SECRET = re.compile(r"(?<=[\"'])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?=[\"'])")
+#: How keys of well-known services begin; what follows is secret.
+_ISSUED = (
+    r"(?<![\w-])(?:(?:AKIA|ASIA)(?=[0-9A-Z]{16}\b)|gh[opsur]_(?=\w{20})|github_pat_(?=\w{20})|glpat-(?=[\w-]{20})"
+    r"|[prs]k_(?:live|test)_(?=\w{16})|sk-(?=[\w-]*\d)(?=[\w-]{20})|xox[a-z]-(?=[\w-]{10})|AIza(?=[\w-]{35})"
+    r"|hf_(?=\w{30})|npm_(?=\w{36})|eyJ(?=[\w-]+\.[\w-]+\.))"
+)
+#: Secret keys and passwords, each as the group of a pattern, by the small-letter
+#: words of which a text must have one; that is much faster to tell.
+_SECRETS = {
+    "\" '": re.compile(r"(?<=[\"'])([0-9a-f]{32,64}|[0-9A-F]{32,64})(?=[\"'])"),
+    "akia asia gho_ ghp_ ghr_ ghs_ ghu_ github_pat_ glpat- k_live_ k_test_ sk- xox aiza hf_ npm_ eyj": re.compile(
+        _ISSUED + r"([\w-]+(?:\.[\w-]+)*)"
+    ),
+    # A long value with digits and letters after a word for a key; no paths and no calls.
+    "token secret key bearer credential": re.compile(
+        r"(?i:token|secret|key|bearer|credential)s?[\"']?(?:[ \t]*[:=]>?[ \t]*|[ \t]+(?:is[ \t]+)?)(?i:(?:bearer|basic)[ \t]+)?[\"']?"
+        rf"(?!{_ISSUED}|[/.])(?=[\w+/.~-]*\d)(?=[\w+/.~-]*[A-Za-z])(?=[\w+/.~-]{{16}})"
+        r"(?>([\w+/~-]+(?:\.[\w+/~-]+)*={0,2}))(?![(\[])"
+    ),
+    # Any value assigned to a password; a plain word after a colon or "is" only if nothing follows it in the line.
+    "password passwd passphrase pwd": re.compile(
+        r"(?i:password|passwd|passphrase|pwd)[\"']?(?:=[\"']?|[ \t]*[:=]>?[ \t]*[\"']|[ \t]*[:=]>?[ \t]*(?=\S*\d|\S+[ \t]*(?:\n|\Z))"
+        r"|[ \t]+(?:(?:is|was)[ \t]+)?[\"']?(?=\S*\d)(?=\S*[A-Za-z]))"
+        rf"(?!{_ISSUED}|(?i:none|null|nil|true|false|undefined)\b|[\w.]+(?:\(\S*\)|\[\S*\]))"
+        r"(?=[^\s\"'<>,;&]*[^\W_])([^\s\"'<>,;&]*[^\s\"'<>,;&.)?!])"
+    ),
+    # A private key to its end line, or as far as the text has it.
+    "private": re.compile(
+        r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+        r"((?:(?!-----).)+(?=-----END)|(?:(?:\s|\\[nr])*[A-Za-z0-9+/=]{32,})+)",
+        re.DOTALL,
+    ),
+}
+_HEX = re.compile(r"[0-9a-f]+|[0-9A-F]+")
 _CAPITAL = r"[^\W\d_a-zа-яß-ÿ]"
 _INITIAL = rf"{_CAPITAL}(?:\.[ -]?| )"
 _PARTICLE = r"(?:van|von|de|del|della|di|da|du|dos)(?: (?:der|den|dem|la|las|los|le))? "
@@ -83,8 +116,11 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
         original = m[0] if m.lastgroup == "ip" else re.sub(r"\D", "", m[0])
         kind = next(k for k in ("ip", "card", "identity", "phone") if m[k])
         found.append((m.start(), m.end(), kind, m[0] if kind == "ip" else original))
-    if '"' in text or "'" in text:
-        found += [(m.start(), m.end(), "secret", m[0].lower()) for m in _SECRET.finditer(text)]
+    small = text.lower()
+    for words, pattern in _SECRETS.items():
+        for m in pattern.finditer(text) if any(w in small for w in words.split()) else ():
+            same = m[1].lower() if len(m[1]) >= 32 and _HEX.fullmatch(m[1]) else m[1]
+            found.append((*m.span(1), "secret", same))
     names, initials = {}, {}
     for m in _TITLED.finditer(text):
         *given, family = _NAME.findall(m["names"])
@@ -111,9 +147,18 @@ def _valid_check_digit(digits: str) -> bool:
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
 
 
+def _like(c: str) -> str:
+    """The characters that can stand for ``c``: digits, capitals or small letters."""
+    return "0123456789" if c.isdigit() else "ABCDEFGHIJKLMNOPQRSTUVWXYZ" if c.isupper() else "abcdefghijklmnopqrstuvwxyz"
+
+
 def surrogate(kind: str, original: str, key: str, draw: int = 0) -> str:
     """The replacement that ``original`` draws at its ``draw``-th attempt."""
-    seed = hashlib.blake2b(f"{kind}\0{original}\0{draw}".encode(), key=key.encode()[:64], digest_size=64).digest()
+    sort, *form = kind.split(" ")
+    seed = b"".join(
+        hashlib.blake2b(f"{kind}\0{original}\0{draw}{part}".encode(), key=key.encode()[:64], digest_size=64).digest()
+        for part in (f"\0{i}" * (i > 0) for i in range(1 + len(original) // 80 * (sort == "secret")))
+    )
     number = int.from_bytes(seed, "little")
 
     def pick(choices):
@@ -121,7 +166,6 @@ def surrogate(kind: str, original: str, key: str, draw: int = 0) -> str:
         number, i = divmod(number, len(choices))
         return choices[i]
 
-    sort, *form = kind.split(" ")
     if sort == "given" and draw < 4:
         return pick(GIVEN[form[0]][form[1]].split()).lower()
     if sort == "initial":
@@ -134,7 +178,11 @@ def surrogate(kind: str, original: str, key: str, draw: int = 0) -> str:
     if sort == "ip":
         return ".".join(str(pick(range(1, 255))) for _ in range(4))
     if sort == "secret":
-        return "".join(pick("0123456789abcdef") for _ in original)
+        if len(original) >= 32 and _HEX.fullmatch(original):
+            return "".join(pick("0123456789abcdef") for _ in original)
+        # Short ones grow if many draws were taken. Escapes such as \\n stay.
+        longer = original + "a" * (draw // 4)
+        return re.sub(r"(?<!\\)[^\W_]", lambda m: pick(_like(m[0])), longer)
     if sort == "email":
         local, _, domain = original.rpartition("@")
         host, _, top = domain.rpartition(".")
