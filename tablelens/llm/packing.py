@@ -124,7 +124,7 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048) -> DataFrame:
         return rows
 
     packed = (
-        short.withColumn("_group", F.pmod(F.xxhash64(*stored.columns[:2]), F.lit(groups)))
+        short.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
         .groupBy("_group")
         .applyInPandas(lambda key, rows: pack(rows).assign(_group=key[0]), schema.add("_group", T.LongType()))
         .withColumn("sequence_id", F.col("_group") + groups * F.col("_in_group"))
