@@ -32,8 +32,9 @@ def usable(vector: Column) -> Column:
     return F.coalesce((F.size(vector) > 0) & ~F.exists(vector, wrong), F.lit(False))
 
 
-def _blocks(vectors: DataFrame, rows: int, prefix: str) -> DataFrame:
-    """One row per block: (dim, {prefix}, {prefix}_ids, {prefix}_values), the last two as packed numbers."""
+def _blocks(vectors: DataFrame, rows: int, prefix: str) -> tuple[DataFrame, int]:
+    """One row per block: (dim, {prefix}, {prefix}_ids, {prefix}_values), the last two as packed numbers;
+    and the number of blocks, which are counted from 0."""
     count = max(1, math.ceil(vectors.count() / rows))
 
     def pack(table: pa.Table) -> pa.Table:
@@ -49,11 +50,12 @@ def _blocks(vectors: DataFrame, rows: int, prefix: str) -> DataFrame:
             }
         )
 
-    return (
+    blocks = (
         vectors.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(count)))
         .groupBy(F.size("vector").alias("dim"), "block")
         .applyInArrow(pack, f"dim int, {prefix} long, {prefix}_ids binary, {prefix}_values binary")
     )
+    return blocks, count
 
 
 class SortedLists:
@@ -112,11 +114,12 @@ def top_k(
     clean = lambda df: df.select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")
     ).where(F.col("id").isNotNull() & usable(F.col("vector")))
-    held = _blocks(clean(vectors), BLOCK, "block")
-    asked = _blocks(clean(queries), 512, "query").checkpoint()
-    numbers = asked.select("dim", F.col("query").alias("number"))
+    held, count = _blocks(clean(vectors), BLOCK, "block")
+    asked = _blocks(clean(queries), 512, "query")[0].checkpoint()
     # Every block of vectors meets every block of queries, as rows of packed numbers.
-    pairs = held.join(numbers, "dim").join(asked.withColumnRenamed("query", "number"), ["dim", "number"])
+    # The queries are repeated for it, so that a task gets some blocks of vectors only.
+    repeated = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))))
+    pairs = held.join(repeated, ["dim", "block"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, lists = None, None
