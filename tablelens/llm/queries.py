@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from tablelens.llm import (
     bpe_automaton,
     compression_quality,
+    fill_in_middle,
+    hard_negatives,
     packing,
     quality_rules,
     repeated_passages,
     simhash,
+    similarity_join,
     surrogates,
     threshold_search,
     token_records,
@@ -126,3 +129,44 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     web_archives.write_archives(read_table(spark, data_dir, "pages").select("page_id", "url", "html"), path)
     records = web_archives.read_records(web_archives.record_places(web_archives.list_packages(spark, path)))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def documents_with_missing_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in its fill-in-middle training form, as digests of that form and of the text restored from it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    made = docs.select("doc_id", fill_in_middle.fill_in_middle(F.col("text"), F.col("doc_id")).alias("made"))
+    made = made.select("doc_id", "made.*")
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def hard_negative_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three hard negatives for each positive of every 50th vector.
+
+    A seventh of the labels is shifted by one first, so that there are near
+    vectors of another label; scores are products of whole numbers.
+    """
+    stored = read_table(spark, data_dir, "embeddings")
+    # Components that are not finite stay so, and keep their vector out.
+    scaled = lambda x: F.when(F.abs(x) < float("inf"), F.floor(256 * x.cast("double")).cast("double")).otherwise(x)
+    vectors = stored.select(
+        "vec_id",
+        F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        F.transform("embedding", scaled).alias("embedding"),
+    )
+    found = hard_negatives.hard_negatives(vectors, vectors.where("vec_id % 50 = 0"))
+    scores = {name: F.col(name).cast("long") for name in ("positive_score", "negative_score")}
+    return found.withColumns(scores)
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their five-word shingles; the first of each is kept."""
+    found = similarity_join.similar_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.llm.components import connected_components
+from tablelens.llm.components import connected_components, star_links
 from tablelens.sources.store import work_root, write_fresh
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -140,24 +140,6 @@ def segment_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(keys).astype(np.int64)
 
 
-def _stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The same connections as the links (a, b) with at most one link a node."""
-    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    a, b = ends[: len(a)], ends[len(a) :]
-    root = np.arange(len(nodes))
-    while True:
-        low = np.minimum(root[a], root[b])
-        new = root.copy()
-        np.minimum.at(new, root[a], low)
-        np.minimum.at(new, root[b], low)
-        new = new[new]
-        if (new == root).all():
-            break
-        root = new
-    kept = np.flatnonzero(root != np.arange(len(nodes)))
-    return nodes[kept], nodes[root[kept]]
-
-
 def _close_pairs(key: np.ndarray, bits: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Links among rows of equal (sorted) key at most ``distance`` bits apart."""
     found_a, found_b, held = [bits[:0]], [bits[:0]], 0
@@ -170,10 +152,10 @@ def _close_pairs(key: np.ndarray, bits: np.ndarray, distance: int) -> tuple[np.n
         found_b.append(bits[near + gap])
         held += len(near)
         if held > 1_000_000:
-            a, b = _stars(np.concatenate(found_a), np.concatenate(found_b))
+            a, b = star_links(np.concatenate(found_a), np.concatenate(found_b))
             found_a, found_b, held = [a], [b], 0
         gap += 1
-    return _stars(np.concatenate(found_a), np.concatenate(found_b))
+    return star_links(np.concatenate(found_a), np.concatenate(found_b))
 
 
 def _compare(distance: int, crowd: int | None):
