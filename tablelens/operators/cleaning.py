@@ -202,18 +202,21 @@ def keep_first(
 ) -> DataFrame:
     """One row per group of equal ``keys``: the one with the lowest ``order_id``.
 
-    ``keys`` may be expressions (for example folded text). Uses a map-side
-    partial aggregate, so a large group of copies never reaches one task
-    whole.
+    ``keys`` may be expressions (for example folded text); NULLs equal each
+    other. Groups of several rows are found by their keys alone. They are
+    usually few, so all other rows pass without being shuffled or sorted; the
+    rest is reduced map-side, so a large group of copies never reaches one
+    task whole.
     """
-    others = [c for c in df.columns if c != order_id]
-    kcols = [
-        (F.col(k) if isinstance(k, str) else k).alias(f"_g{i}") for i, k in enumerate(keys)
-    ]
-    best = df.groupBy(*kcols).agg(
-        F.min(F.struct(F.col(order_id), *[F.col(c) for c in others])).alias("_row")
+    keyed = df.withColumn("_key", F.struct(*[F.col(k) if isinstance(k, str) else k for k in keys]))
+    repeated = checked_broadcast(
+        keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_key")
     )
-    return best.select(*[F.col(f"_row.{c}").alias(c) for c in df.columns])
+    others = [c for c in df.columns if c != order_id]
+    first = F.min(F.struct(F.col(order_id), *[F.col(c) for c in others])).alias("_row")
+    best = keyed.join(repeated, "_key", "left_semi").groupBy("_key").agg(first)
+    single = keyed.join(repeated, "_key", "left_anti").select(*df.columns)
+    return single.unionByName(best.select(*[F.col(f"_row.{c}").alias(c) for c in df.columns]))
 
 
 def drop_duplicate_rows(

@@ -87,8 +87,10 @@ def with_recoded_vacancy(df: DataFrame) -> DataFrame:
 
 
 def without_duplicate_sales(df: DataFrame) -> DataFrame:
-    """Keep the lowest-UniqueID row of each sale (see SALE_KEY)."""
-    keys = [fold_key(k) if k in SALE_KEY_TEXT else F.col(k) for k in SALE_KEY]
+    """Keep the lowest-UniqueID row of each sale (see SALE_KEY); the time of
+    day in SaleDate plays no part."""
+    keys = [fold_key(k) if k in SALE_KEY_TEXT else F.col(k) for k in SALE_KEY if k != "SaleDate"]
+    keys.append(calendar_date("SaleDate"))
     return keep_first(df, keys, "UniqueID")
 
 

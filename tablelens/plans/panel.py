@@ -342,6 +342,16 @@ def _consolidated_sql(data_dir: str) -> str:
     return CONSOLIDATED_SQL.format(number="^[+-]?[0-9]+([.][0-9]+)?$", **paths)
 
 
+def consolidated_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per location and day from both tables, computed when read."""
+    return spark.sql(_consolidated_sql(data_dir))
+
+
+def country_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day averages per country and day, computed when read."""
+    return spark.sql(TRENDS_SQL.format(consolidated=_consolidated_sql(data_dir)))
+
+
 def disagreeing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """(table, location, date) of days with rows of one table that differ."""
     found = [
@@ -360,7 +370,7 @@ def consolidate_panel(spark: SparkSession, data_dir: str, root: str | None = Non
     as view panel_disagreements; a rerun replaces both.
     """
     publish(disagreeing_days(spark, data_dir), "panel_disagreements", root)
-    return publish(spark.sql(_consolidated_sql(data_dir)), "panel_consolidated", root)
+    return publish(consolidated_days(spark, data_dir), "panel_consolidated", root)
 
 
 def publish_country_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ WITH f AS (
          SalePrice
   FROM (SELECT * FROM f
         QUALIFY row_number() OVER (
-          PARTITION BY lower(rtrim(ParcelID)), lower(rtrim(addr)), SalePrice, SaleDate, lower(rtrim(LegalReference))
+          PARTITION BY lower(rtrim(ParcelID)), lower(rtrim(addr)), SalePrice, CAST(SaleDate AS DATE), lower(rtrim(LegalReference))
           ORDER BY UniqueID) = 1)
 ), g AS (
   SELECT city, count(*) AS n_sales, sum(SalePrice) AS total_price,

@@ -483,6 +483,13 @@ def student_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def required_courses(courses: DataFrame) -> DataFrame:
+    """(course, required), a row per code in a course's prerequisites; those of
+    all listings of a cross-listed course count together."""
+    codes = courses.select("course", F.explode(F.split("prereq", ",")).alias("code"))
+    return codes.select("course", F.trim("code").alias("required")).where("required != ''").distinct()
+
+
 def prerequisite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrolments in a course of which the student had not passed a required
     course (at least one grade point) in an earlier term.
@@ -490,13 +497,7 @@ def prerequisite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     A cross-listed course requires what any of its listings does.
     """
     t = university_tables(spark, data_dir)
-    required = (
-        t["courses"]
-        .select("course", F.explode(F.split("prereq", ",")).alias("code"))
-        .select("course", F.trim("code").alias("missing_prereq"))
-        .where("missing_prereq != ''")
-        .distinct()
-    )
+    required = required_courses(t["courses"]).withColumnRenamed("required", "missing_prereq")
     grades = t["grades"].where("sid IS NOT NULL").select(
         "sid", F.upper(F.trim("term_id")).alias("term_id"), "course", grade_points("grade").alias("points")
     )

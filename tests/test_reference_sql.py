@@ -2,13 +2,22 @@
 
 import pytest
 
-from tablelens.plans import housing, movies, panel, reference_sql, reference_sql_names, university
+from tablelens.plans import (
+    appraisal,
+    housing,
+    movies,
+    panel,
+    reference_sql,
+    reference_sql_names,
+    student_progress,
+    university,
+)
 from tablelens.streaming import grades as grade_stream
 from tablelens.streaming import vaccinations as vaccination_stream
 from tests.compare import diff, duck_connection
 from tests.conftest import data_dir
 
-MODULES = (panel, housing, movies, university, grade_stream, vaccination_stream)
+MODULES = (panel, housing, movies, university, student_progress, appraisal, grade_stream, vaccination_stream)
 
 
 def job(name):
