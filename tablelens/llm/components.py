@@ -1,12 +1,12 @@
-"""Connected components of a link table, without gathering it anywhere."""
+"""Links between documents, reduced to what connects them."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tablelens.sources.store import work_root
+from tablelens.operators.graph import connected_components
+
+__all__ = ["connected_components", "star_links"]
 
 
 def star_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -25,52 +25,3 @@ def star_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         root = new
     kept = np.flatnonzero(root != np.arange(len(nodes)))
     return nodes[kept], nodes[root[kept]]
-
-
-def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
-    """Smallest node reachable from every linked node: (node, component).
-
-    ``links`` holds undirected links between two columns of one orderable
-    type. Links with a NULL end, links of a node to itself and repeated
-    links are ignored; nodes without a link are not returned.
-
-    Alternates two rewritings until nothing changes: every node passes the
-    smallest node it knows to its larger neighbours, then to its smaller
-    ones. Each keeps components whole and never adds links, so the table
-    shrinks to stars around the smallest nodes in a logarithmic number of
-    rounds. Rounds are cut by a reliable checkpoint.
-    """
-    work_root(links.sparkSession)
-    a, b = F.col(left), F.col(right)
-    edges = (
-        links.where(a != b)
-        .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-        .distinct()
-        .checkpoint()
-    )
-    before = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        hubs = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-        large = (
-            both.where("v > u")
-            .join(hubs, "u")
-            .select(F.col("v").alias("u"), F.col("m").alias("v"))
-            .distinct()
-        )
-        hubs = large.groupBy("u").agg(F.min("v").alias("m"))
-        edges = (
-            large.join(hubs, "u")
-            .select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), "m")
-            .select("u", F.col("m").alias("v"))
-            .distinct()
-            .checkpoint()
-        )
-        state = edges.agg(
-            F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
-        ).first()
-        if state == before:
-            break
-        before = state
-    roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
