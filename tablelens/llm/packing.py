@@ -156,7 +156,28 @@ def pack_documents(
     return pack_pieces(pieces, capacity=capacity)
 
 
-def sequences(packed: DataFrame) -> DataFrame:
-    """(sequence_id, ids): the token ids of each sequence, from pieces packed with their ids."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    return packed.groupBy("sequence_id").agg(F.flatten(parts["ids"]).alias("ids"))
+def training_sequences(
+    docs: DataFrame,
+    definition: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    *,
+    capacity: int = 2048,
+    end_id: int = 0,
+) -> DataFrame:
+    """The sequences themselves: (sequence_id, doc_ids, lengths, ids).
+
+    ``ids`` are the token ids of all pieces in a sequence, one after the
+    other; ``doc_ids`` and ``lengths`` tell whose they are and how many each
+    has. Rows are treated as in :func:`pack_documents`.
+    """
+    work_root(docs.sparkSession)
+    pieces = cut_documents(docs, definition, id_col, text_col, capacity=capacity, end_id=end_id, with_ids=True)
+    pieces = pieces.withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    # Packing needs the lengths only; the tokens go straight to their sequence.
+    places = pack_pieces(pieces.select("number", "length"), capacity=capacity).drop("length")
+    parts = F.sort_array(F.collect_list(F.struct("offset", F.col(id_col).alias("doc"), "length", "ids")))
+    packed = pieces.join(places, "number").groupBy("sequence_id").agg(parts.alias("parts"))
+    return packed.select(
+        "sequence_id", F.col("parts.doc").alias("doc_ids"), F.col("parts.length").alias("lengths"), F.flatten("parts.ids").alias("ids")
+    )

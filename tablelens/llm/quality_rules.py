@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.sources.store import work_root
+from tablelens.sources.store import work_root, write_fresh
 
 _SPACE = r"[\x20\x09-\x0D]+"
 #: What the rules may test, each as an expression over the columns of text_statistics.
@@ -253,11 +253,14 @@ def assess(
         .withColumn("base_failed", base_failed(F.col("stats")))
         .checkpoint()
     )
-    labelled = read.where("NOT base_failed").join(
-        labels.select(F.col(id_col), F.col(label_col).alias("label")), id_col
-    )
-    rules = learn_decision_list(labelled, "stats", "label", id_col)
-    return read.withColumn("kept", ~F.col("base_failed") & rules.keeps(F.col("stats")))
+    return read.withColumn("kept", _verdict(read, labels, id_col, "stats", label_col))
+
+
+def _verdict(read: DataFrame, labels: DataFrame, id_col: str, stats: str, label_col: str) -> Column:
+    """Whether a row of ``read`` is kept, by the fixed rules and those learned from its labelled rows."""
+    fine = ~base_failed(F.col(stats))
+    labelled = read.where(fine).select(id_col, stats).join(labels.select(F.col(id_col), F.col(label_col).alias("label")), id_col)
+    return fine & learn_decision_list(labelled, stats, "label", id_col).keeps(F.col(stats))
 
 
 def keep_good(
@@ -269,9 +272,10 @@ def keep_good(
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`assess` keeps, with their columns.
 
-    Only the ids of rejected rows are joined back, so a repeated id goes if
-    one of its rows is rejected; rows with a NULL id stay.
+    Each row is judged by its own text, whatever its id: of rows with one id
+    the good ones stay, and so do good rows with a NULL id.
     """
-    verdicts = assess(docs, labels, id_col, text_col, label_col)
-    rejected = verdicts.where("NOT kept").select(F.col(id_col).alias("_rejected_id"))
-    return docs.join(rejected, docs[id_col] == rejected["_rejected_id"], "left_anti")
+    stats = "_".join(["stats", *docs.columns])  # a name that no column has
+    rated = docs.withColumn(stats, text_statistics(docs, text_col))
+    stored = docs.sparkSession.read.schema(rated.schema).parquet(write_fresh(rated, "rated_documents"))
+    return stored.where(_verdict(stored, labels, id_col, stats, label_col)).select(docs.columns)

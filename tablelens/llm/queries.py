@@ -8,6 +8,7 @@ variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import secrets
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +32,16 @@ from tablelens.llm import (
 from tablelens.sources.store import fresh_path
 from tablelens.sources.tables import read_table
 
-#: Key of the replacements for personal data; set the variable to keep them secret.
+#: Variable with the secret key that decides the replacements for personal data.
 SURROGATE_KEY = "TABLELENS_SURROGATE_KEY"
 
 
+def surrogate_key() -> str:
+    """The key from the environment, or a new random one, with which nobody can
+    guess originals by trying; replacements then differ from run to run."""
+    return os.environ.get(SURROGATE_KEY) or secrets.token_hex(32)
+
+
 def tokenizer_definition(name: str) -> str:
     """The content of a tokenizer's JSON file."""
     return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
@@ -85,7 +92,7 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return surrogates.replace_personal_data(docs, os.environ.get(SURROGATE_KEY, "tablelens"))
+    return surrogates.replace_personal_data(docs, surrogate_key())
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

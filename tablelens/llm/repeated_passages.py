@@ -10,8 +10,8 @@ after the other from a file, so memory holds one number per text.
 
 To do this over any number of documents, of any length, in separate tasks:
 
-1. In every string of ``min_bytes`` bytes, the stretch of ``CORE`` bytes
-   with the smallest hash is its anchor. Equal strings have equal anchors in
+1. In every string of ``min_bytes`` bytes, the stretch of ``CORE`` bytes (or
+   half the string, if that is less) with the smallest hash is its anchor. Equal strings have equal anchors in
    the same place, and nearby strings of a text share one, so a text falls
    into short runs of starts with one anchor each.
 2. Runs whose anchor occurs once cannot repeat. The texts of the others are
@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablelens.llm.frequent_keys import join_lookup
 from tablelens.sources.store import work_root
 
 CORE = 128
@@ -72,6 +73,11 @@ def window_hashes(data: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
         length *= 2
 
 
+def _core(min_bytes: int) -> int:
+    """Length of an anchor."""
+    return min(CORE, min_bytes // 2)
+
+
 def anchored_runs(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
     """(key, first, last, anchor) of the runs of starts that share an anchor.
 
@@ -79,9 +85,10 @@ def anchored_runs(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
     anchor and ``key`` its hash. Of equally small hashes the first counts.
     """
     parts: list[tuple[np.ndarray, ...]] = []
-    window, place = min_bytes - CORE + 1, np.uint64((1 << 24) - 1)
+    core = _core(min_bytes)
+    window, place = min_bytes - core + 1, np.uint64((1 << 24) - 1)
     for begin in range(0, len(data) - min_bytes + 1, _PART):
-        hashes = window_hashes(data[begin : begin + _PART + min_bytes - 1], CORE)
+        hashes = window_hashes(data[begin : begin + _PART + min_bytes - 1], core)
         low, size = hashes & ~place | np.arange(len(hashes), dtype=np.uint64), 1
         while 2 * size <= window:
             low, size = np.minimum(low[:-size], low[size:]), 2 * size
@@ -134,7 +141,7 @@ def _covered(flags: np.ndarray, begin: np.ndarray, min_bytes: int) -> tuple[np.n
 
 def _compare(min_bytes: int):
     """Arrow function: rows sorted by key -> stretches (text, begin, end) that occur elsewhere."""
-    reach = min_bytes - CORE  # how far before its anchor a string can start
+    reach = min_bytes - _core(min_bytes)  # how far before its anchor a string can start
 
     def batch(text, begin, end) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (text, begin, end)], ["text_no", "begin", "end"])
@@ -237,8 +244,8 @@ def remove_repeated(docs: DataFrame, text_col: str = "text", *, min_bytes: int =
     count as different documents, so repeated rows remove each other. All
     rows and columns stay.
     """
-    if min_bytes < 2 * CORE:
-        raise ValueError(f"min_bytes must be at least {2 * CORE}")
+    if min_bytes < CORE:
+        raise ValueError(f"min_bytes must be at least {CORE}")
     work_root(docs.sparkSession)
     text = _as_text(docs, text_col)
     texts = docs.select(F.unhex(F.md5(text)).alias("digest"), text.cast("binary").alias("data"))
@@ -266,10 +273,10 @@ def remove_repeated(docs: DataFrame, text_col: str = "text", *, min_bytes: int =
         "text_no", "copies", F.inline(F.arrays_zip("keys", "firsts", "lasts", "anchors"))
     ).withColumnRenamed("keys", "key")
     shared = (
-        runs.groupBy("key").agg(F.sum("copies").alias("n"), F.count("copies").alias("under_key")).where("n > 1").drop("n")
+        runs.groupBy("key").agg(F.sum("copies").alias("n"), F.count("copies").alias("under_key")).where("n > 1").drop("n").checkpoint()
     )
     wanted = (
-        runs.join(shared, "key")
+        join_lookup(runs, shared.withColumn("size", F.col("under_key")), "key", "size")
         .groupBy("text_no", "copies")
         .agg(F.collect_list(F.struct("key", "under_key", "firsts", "lasts", "anchors")).alias("runs"))
         .join(numbered.select("text_no", "digest"), "text_no")

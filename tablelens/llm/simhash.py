@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.llm.components import connected_components, star_links
+from tablelens.llm.frequent_keys import join_lookup
 from tablelens.sources.store import work_root, write_fresh
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -266,7 +267,7 @@ def near_duplicates(
     """
     work_root(docs.sparkSession)
     prints = fingerprints(docs, id_col, text_col, shingle=shingle).checkpoint()
-    firsts = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
+    firsts = prints.groupBy("fingerprint").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("size"))
     links = close_fingerprints(prints, max_distance=max_distance)
     groups = connected_components(links, "a", "b").checkpoint()
     heads = (
@@ -276,9 +277,9 @@ def near_duplicates(
     )
     heads = groups.join(heads, "component").select(F.col("node").alias("fingerprint"), "head")
     of_print = firsts.join(heads, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("head", "first").alias("component_id")
+        "fingerprint", "size", F.coalesce("head", "first").alias("component_id")
     )
-    return prints.join(of_print, "fingerprint").select(
+    return join_lookup(prints, of_print.checkpoint(), "fingerprint", "size").select(
         F.col("id").alias(id_col), "fingerprint", "component_id"
     )
 
