@@ -8,17 +8,19 @@ and a lost executor costs no more than a part of one.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.llm import packing, quality_rules, repeated_passages, simhash, surrogates
-from tablelens.llm.queries import SURROGATE_KEY, tokenizer_definition
+from tablelens.llm.queries import surrogate_key, tokenizer_definition
 from tablelens.sources.store import write_fresh
 from tablelens.sources.tables import read_table
 
 
+#: Shortest repeated passage that is cut. Fifty short words take about so many bytes.
+PASSAGE_BYTES = 240
+
+
 def _measured(before: DataFrame, after: DataFrame) -> DataFrame:
     """``after`` with the columns of ``before`` and n_chars of the new texts."""
     return after.withColumn("n_chars", F.length("text").cast(before.schema["n_chars"].dataType)).select(before.columns)
@@ -35,18 +37,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the long passages that occur elsewhere."""
-    return _measured(docs, repeated_passages.without_repeats(docs))
+    """Documents without the passages of about 50 words or more that occur elsewhere."""
+    return _measured(docs, repeated_passages.without_repeats(docs, min_bytes=PASSAGE_BYTES))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with invented values in place of personal data."""
-    return _measured(docs, surrogates.replace_personal_data(docs, os.environ.get(SURROGATE_KEY, "tablelens")))
+    return _measured(docs, surrogates.replace_personal_data(docs, surrogate_key()))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every document's tokens in training sequences."""
-    return packing.pack_documents(docs, tokenizer_definition("byte_bpe_50k.json"))
+    """Training sequences of token ids, with the documents that each holds."""
+    return packing.training_sequences(docs, tokenizer_definition("byte_bpe_50k.json"))
 
 
 STAGES = [
