@@ -1,8 +1,9 @@
 """Personal data replaced by invented values of the same kind and form.
 
-Detected are e-mail addresses, telephone and card numbers, identity numbers,
-IP addresses, secret keys, passwords, and names after a form of address. A replacement
-is derived from the original with a secret key. It has the original's
+Detected are e-mail addresses, telephone, card and bank account numbers,
+identity numbers, IP addresses, secret keys, passwords, and names after a form
+of address or words such as "my name is". Other names and postal addresses
+are not found. A replacement is derived from the original with a secret key. It has the original's
 format: digits stay digits, capitals stay capitals, punctuation stays; names
 keep their script and gender, card numbers their check digit's validity.
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from ipaddress import IPv6Address
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,10 +37,12 @@ GIVEN = {
     "latin": {
         "m": "Adam Boris Carl David Emil Felix Georg Hugo Ivan Jonas Karim Leon Martin Nils Oscar Paul Robin Simon Tomas Victor",
         "f": "Anna Bella Clara Diana Emma Flora Greta Helen Irene Julia Karin Laura Maria Nora Olivia Paula Rosa Sofia Tina Vera",
+        "n": "Alex Ariel Casey Charlie Chris Dana Eden Frances Jamie Jordan Kim Lou Morgan Noa Quinn Robin Sam Sasha Taylor Toni",
     },
     "cyrillic": {
         "m": "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Лев Максим",
         "f": "Анна Вера Галина Дарья Елена Ирина Ксения Лариса Мария Ольга",
+        "n": "Валя Женя Паша Саша Слава Шура",
     },
 }
 _SOUNDS = {
@@ -54,6 +58,9 @@ _NUMBER = re.compile(
     r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
     r"|\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)|(?=(?: ?\d){9})0\d{1,4}(?: \d{2,8}){1,4}(?!\d)))"
 )
+#: International bank account numbers, and IP addresses of eight groups; both are checked further.
+_ACCOUNT = re.compile(r"\b[A-Z]{2}\d{2}(?=(?: ?[A-Z\d]){11})(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b")
+_LONG_IP = re.compile(r"(?<![\w:.])(?=[\dA-Fa-f:]*\d)[\dA-Fa-f]{0,4}(?::[\dA-Fa-f]{0,4}){3,7}(?![\w:])")
 #: How keys of well-known services begin; what follows is secret.
 _ISSUED = (
     r"(?<![\w-])(?:(?:AKIA|ASIA)(?=[0-9A-Z]{16}\b)|gh[opsur]_(?=\w{20})|github_pat_(?=\w{20})|glpat-(?=[\w-]{20})"
@@ -98,6 +105,11 @@ _TITLED = re.compile(
     r"\b(?P<title>" + "|".join(t for group in TITLES.values() for t in group.split()) + rf")\.? (?:(?:{_DEGREE})\.? )*"
     rf"(?P<names>(?:{_INITIAL}|{_PARTICLE}|{_NAME.pattern} )*{_NAME.pattern})"
 )
+_INTRODUCED = re.compile(
+    r"(?:\b[Mm]y name is|\b[Ii]ch hei(?:ß|ss)e|\b[Jj]e m[’']appelle|\b[Mm]e llamo|\b[Мм]еня зовут|^(?:[Ff]ull )?[Nn]ame:) "
+    rf"(?P<names>(?:(?:{_INITIAL}|{_PARTICLE}|{_NAME.pattern} )*{_NAME.pattern}))",
+    re.MULTILINE,
+)
 _GENDER = {t: g for g, group in TITLES.items() for t in group.split()}
 
 
@@ -116,18 +128,25 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
         original = m[0] if m.lastgroup == "ip" else re.sub(r"\D", "", m[0])
         kind = next(k for k in ("ip", "card", "identity", "phone") if m[k])
         found.append((m.start(), m.end(), kind, m[0] if kind == "ip" else original))
+    found += [(*m.span(), "account", m[0].replace(" ", "")) for m in _ACCOUNT.finditer(text) if _account_remainder(m[0]) == 1]
+    found += [(*m.span(), "long_ip", IPv6Address(m[0]).exploded) for m in _LONG_IP.finditer(text) if _is_address(m[0])]
     small = text.lower()
     for words, pattern in _SECRETS.items():
         for m in pattern.finditer(text) if any(w in small for w in words.split()) else ():
             same = m[1].lower() if len(m[1]) >= 32 and _HEX.fullmatch(m[1]) else m[1]
             found.append((*m.span(1), "secret", same))
     names, initials = {}, {}
-    for m in _TITLED.finditer(text):
-        *given, family = _NAME.findall(m["names"])
+    # Where a name comes with several forms of address, one that tells the gender counts.
+    people = [(_GENDER[m["title"]], m["names"]) for m in _TITLED.finditer(text)]
+    people += [("n", m["names"]) for m in _INTRODUCED.finditer(text)]
+    for gender, whole in sorted(people, key=lambda p: p[0] == "n"):
+        *given, family = _NAME.findall(whole)
         script = "cyrillic" if "Ѐ" <= family[0] <= "ӿ" else "latin"
-        names.update((part, f"given {script} {_GENDER[m['title']].replace('n', 'm')}") for part in given)
+        for part in given:
+            if gender != "n" or not names.get(part, "").startswith("given"):
+                names[part] = f"given {script} {gender}"
         names.setdefault(family, f"family {script}")
-        initials.update((x, f"initial {script}") for x in re.findall(rf"\b{_CAPITAL}\b(?!['’])", m["names"]))
+        initials.update((x, f"initial {script}") for x in re.findall(rf"\b{_CAPITAL}\b(?!['’])", whole))
     for name, kind in names.items():
         found += [(m.start(), m.end(), kind, name.lower()) for m in re.finditer(rf"\b{re.escape(name)}\b", text)]
     if initials:
@@ -142,6 +161,19 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     return apart
 
 
+def _account_remainder(number: str) -> int:
+    """1 for an account number with the right check digits, its third and fourth character."""
+    plain = number.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+
+def _is_address(text: str) -> bool:
+    try:
+        return bool(IPv6Address(text))
+    except ValueError:
+        return False
+
+
 def _valid_check_digit(digits: str) -> bool:
     doubled = (int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits)))
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
@@ -177,6 +209,11 @@ def surrogate(kind: str, original: str, key: str, draw: int = 0) -> str:
         return name + ("а" if form[0] == "cyrillic" else "a") * (form[-1] == "f")
     if sort == "ip":
         return ".".join(str(pick(range(1, 255))) for _ in range(4))
+    if sort == "long_ip":
+        return ":".join("".join(pick("0123456789abcdef") for _ in range(4)) for _ in range(8))
+    if sort == "account":
+        rest = "".join(pick(_like(c)) for c in original[4:])
+        return f"{original[:2]}{98 - _account_remainder(original[:2] + '00' + rest):02}{rest}"
     if sort == "secret":
         if len(original) >= 32 and _HEX.fullmatch(original):
             return "".join(pick("0123456789abcdef") for _ in original)
@@ -203,6 +240,9 @@ def in_form_of(mention: str, kind: str, value: str) -> str:
     if kind in ("card", "identity", "phone"):
         digits = iter(value)
         return "".join(next(digits) if c.isdigit() else c for c in mention)
+    if kind == "account":
+        characters = iter(value)
+        return "".join(c if c == " " else next(characters) for c in mention)
     if mention.isupper():
         return value.upper()
     return value.capitalize() if kind.startswith(("given", "family")) else value
