@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.sources.store import work_root, write_fresh
+from tablelens.sources.store import work_root
 
 _SPACE = r"[\x20\x09-\x0D]+"
 #: What the rules may test, each as an expression over the columns of text_statistics.
@@ -275,7 +275,7 @@ def keep_good(
     Each row is judged by its own text, whatever its id: of rows with one id
     the good ones stay, and so do good rows with a NULL id.
     """
+    work_root(docs.sparkSession)
     stats = "_".join(["stats", *docs.columns])  # a name that no column has
-    rated = docs.withColumn(stats, text_statistics(docs, text_col))
-    stored = docs.sparkSession.read.schema(rated.schema).parquet(write_fresh(rated, "rated_documents"))
+    stored = docs.withColumn(stats, text_statistics(docs, text_col)).checkpoint()
     return stored.where(_verdict(stored, labels, id_col, stats, label_col)).select(docs.columns)

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from tablelens.llm.components import connected_components, star_links
 from tablelens.llm.frequent_keys import join_lookup
-from tablelens.sources.store import work_root, write_fresh
+from tablelens.sources.store import work_root
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -298,10 +298,11 @@ def drop_near_duplicates(
     no row of its group has an id. Columns and their order stay as they are.
     """
     # Rows are numbered in a stored copy, since a second read could number them differently.
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    stored = docs.sparkSession.read.schema(numbered.schema).parquet(write_fresh(numbered, "numbered_documents"))
-    place = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
+    work_root(docs.sparkSession)
+    number = "_".join(["row", *docs.columns])  # a name that no column has
+    stored = docs.withColumn(number, F.monotonically_increasing_id()).checkpoint()
+    place = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(number).alias("row"))
     rows = stored.select(place.alias("place"), F.col(text_col).alias("text"))
     groups = near_duplicates(rows, "place", "text", shingle=shingle, max_distance=max_distance)
-    extra = groups.where(F.col("place") != F.col("component_id")).select(F.col("place.row").alias("_row"))
-    return stored.join(extra, "_row", "left_anti").select(docs.columns)
+    extra = groups.where(F.col("place") != F.col("component_id")).select(F.col("place.row").alias(number))
+    return stored.join(extra, number, "left_anti").select(docs.columns)
