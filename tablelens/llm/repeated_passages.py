@@ -11,7 +11,7 @@ after the other from a file, so memory holds one number per text.
 To do this over any number of documents, of any length, in separate tasks:
 
 1. In every string of ``min_bytes`` bytes, the stretch of ``CORE`` bytes (or
-   half the string, if that is less) with the smallest hash is its anchor. Equal strings have equal anchors in
+   a third of the string, if that is less) with the smallest hash is its anchor. Equal strings have equal anchors in
    the same place, and nearby strings of a text share one, so a text falls
    into short runs of starts with one anchor each.
 2. Runs whose anchor occurs once cannot repeat. The texts of the others are
@@ -75,7 +75,7 @@ def window_hashes(data: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
 
 def _core(min_bytes: int) -> int:
     """Length of an anchor."""
-    return min(CORE, min_bytes // 2)
+    return min(CORE, min_bytes // 3)
 
 
 def anchored_runs(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
@@ -242,7 +242,7 @@ def remove_repeated(docs: DataFrame, text_col: str = "text", *, min_bytes: int =
     strings are judged on the texts as given. NULL texts count as empty;
     texts shorter than ``min_bytes`` keep everything. Rows with equal texts
     count as different documents, so repeated rows remove each other. All
-    rows and columns stay.
+    rows and columns stay. ``min_bytes`` may be as low as 128.
     """
     if min_bytes < CORE:
         raise ValueError(f"min_bytes must be at least {CORE}")
