@@ -15,11 +15,11 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from tablelens.plans import housing, imports, movies, panel, university
+from tablelens.plans import appraisal, housing, imports, movies, outbreak, panel, student_progress, university
 from tablelens.streaming import grades as grade_stream
 from tablelens.streaming import vaccinations as vaccination_stream
 
-_MODULES = (panel, housing, imports, movies, university, grade_stream, vaccination_stream)
+_MODULES = (panel, outbreak, housing, appraisal, imports, movies, university, student_progress, grade_stream, vaccination_stream)
 
 
 def available_jobs() -> dict[str, object]:

@@ -1,9 +1,12 @@
 """The analyses: each public job takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``panel``       daily outbreak panel: rates, peaks, totals, vaccinations.
+``outbreak``    the phases of each country's outbreak, and how deaths follow cases.
 ``housing``     property-sales cleaning: dates, fills, splits, recoding, duplicates.
+``appraisal``   comparable sales, and assessed values against prices.
 ``movies``      film catalogue: profiling, correlation, encoding, revenue rankings.
 ``university``  student records: cohorts, GPAs, grade shares, graduation rates.
+``student_progress``  grading severity, graduation curves, course chains, lost records.
 ``reports``     writing a suite of reports to their own outputs.
 """
 
