@@ -105,6 +105,8 @@ _TITLED = re.compile(
     r"\b(?P<title>" + "|".join(t for group in TITLES.values() for t in group.split()) + rf")\.? (?:(?:{_DEGREE})\.? )*"
     rf"(?P<names>(?:{_INITIAL}|{_PARTICLE}|{_NAME.pattern} )*{_NAME.pattern})"
 )
+#: What people say or write before their name; looked for first, since it is rare.
+_INTRODUCTIONS = ("y name is ", "ch heiße ", "ch heisse ", "e m'appelle ", "e m’appelle ", "e llamo ", "еня зовут ", "ame: ")
 _INTRODUCED = re.compile(
     r"(?:\b[Mm]y name is|\b[Ii]ch hei(?:ß|ss)e|\b[Jj]e m[’']appelle|\b[Mm]e llamo|\b[Мм]еня зовут|^(?:[Ff]ull )?[Nn]ame:) "
     rf"(?P<names>(?:(?:{_INITIAL}|{_PARTICLE}|{_NAME.pattern} )*{_NAME.pattern}))",
@@ -129,7 +131,7 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
         kind = next(k for k in ("ip", "card", "identity", "phone") if m[k])
         found.append((m.start(), m.end(), kind, m[0] if kind == "ip" else original))
     found += [(*m.span(), "account", m[0].replace(" ", "")) for m in _ACCOUNT.finditer(text) if _account_remainder(m[0]) == 1]
-    found += [(*m.span(), "long_ip", IPv6Address(m[0]).exploded) for m in _LONG_IP.finditer(text) if _is_address(m[0])]
+    found += [(*m.span(), "long_ip", IPv6Address(m[0]).exploded) for m in _long_ips(text) if _is_address(m[0])]
     small = text.lower()
     for words, pattern in _SECRETS.items():
         for m in pattern.finditer(text) if any(w in small for w in words.split()) else ():
@@ -138,7 +140,8 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     names, initials = {}, {}
     # Where a name comes with several forms of address, one that tells the gender counts.
     people = [(_GENDER[m["title"]], m["names"]) for m in _TITLED.finditer(text)]
-    people += [("n", m["names"]) for m in _INTRODUCED.finditer(text)]
+    if any(words in text for words in _INTRODUCTIONS):
+        people += [("n", m["names"]) for m in _INTRODUCED.finditer(text)]
     for gender, whole in sorted(people, key=lambda p: p[0] == "n"):
         *given, family = _NAME.findall(whole)
         script = "cyrillic" if "Ѐ" <= family[0] <= "ӿ" else "latin"
@@ -167,6 +170,10 @@ def _account_remainder(number: str) -> int:
     return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
 
 
+def _long_ips(text: str) -> Iterator[re.Match]:
+    return _LONG_IP.finditer(text) if "::" in text or text.count(":") >= 7 else iter(())
+
+
 def _is_address(text: str) -> bool:
     try:
         return bool(IPv6Address(text))
