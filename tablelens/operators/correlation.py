@@ -1,9 +1,10 @@
 """Pairwise correlation of numeric columns: Pearson, Spearman and Kendall tau-b.
 
-All three start from a *pair frame*: every row of the input becomes one
-row per unordered column pair (a, b) in which both values are present,
-holding (a, b, x, y). Each statistic is then a grouped aggregate over
-(a, b), so any number of pairs runs in one distributed pipeline, with
+Pearson sums the products of all columns without missing values in one
+pass. Everything else starts from a *pair frame*: every row of the input
+becomes one row per unordered column pair (a, b) in which both values are
+present, holding (a, b, x, y). Each statistic is then a grouped aggregate
+over (a, b), so any number of pairs runs in one distributed pipeline, with
 pairwise-complete handling of missing values.
 
 Results are long frames (col_a, col_b, corr) with both orientations and
@@ -14,7 +15,10 @@ column) are NULL, never NaN.
 from __future__ import annotations
 
 from itertools import combinations
+from math import isfinite
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,22 +27,29 @@ from tablelens.operators.ranking import prefix_sum
 _PAIR = ["a", "b"]
 
 
-def pair_frame(df: DataFrame, cols: list[str], *, diagonal: bool = True) -> DataFrame:
-    """(a, b, x, y) for each row and pair of ``cols`` (a before b in ``cols``,
-    plus a = b with ``diagonal``) with both values present (NaN counts as
-    missing). Values are doubles."""
-    pairs = list(combinations(cols, 2))
-    if diagonal:
-        pairs += [(c, c) for c in cols]
-
-    index = {c: i for i, c in enumerate(cols)}
-    # Cast once per column; the pair structs below only reference the result.
-    clean = df.select(
+def _clean_values(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``cols`` as doubles ``_v0``, ``_v1``, ..., NULL for NaN."""
+    return df.select(
         *[
             F.when(~F.isnan(F.col(f"`{c}`").cast("double")), F.col(f"`{c}`").cast("double")).alias(f"_v{i}")
             for i, c in enumerate(cols)
         ]
     )
+
+
+def _column_pairs(cols: list[str]) -> list[tuple[str, str]]:
+    """Pairs of ``cols``, the first before the second or the same."""
+    return list(combinations(cols, 2)) + [(c, c) for c in cols]
+
+
+def pair_frame(df: DataFrame, cols: list[str], pairs: list[tuple[str, str]] | None = None) -> DataFrame:
+    """(a, b, x, y) for each row and each of ``pairs`` (default: all unordered
+    pairs of ``cols``, a = b included) with both values present (NaN counts
+    as missing). Values are doubles."""
+    pairs = _column_pairs(cols) if pairs is None else pairs
+    index = {c: i for i, c in enumerate(cols)}
+    # Cast once per column; the pair structs below only reference the result.
+    clean = _clean_values(df, cols)
     entries = F.array(
         *[
             F.struct(
@@ -96,9 +107,50 @@ def _all_orientations(found: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
+def _vector(values: list[Column]) -> Column:
+    return array_to_vector(F.array(*values)).alias("v")
+
+
+def _pearson_of_complete(clean: DataFrame, cols: list[str]) -> tuple[set[str], DataFrame | None]:
+    """The columns without missing or infinite values, and (a, b, corr) of
+    those that vary, from one sum of products per task; only figures per
+    column and pair reach the driver."""
+    if clean.isEmpty():
+        return set(), None
+    missing_as_nan = [F.coalesce(F.col(c), F.lit(float("nan"))) for c in clean.columns]
+    summary = clean.select(_vector(missing_as_nan)).select(
+        Summarizer.metrics("mean", "std", "min", "max").summary(F.col("v")).alias("s")
+    ).first()["s"]
+    complete = {c for c, mean in zip(cols, summary["mean"]) if isfinite(mean)}
+    varying = [i for i, c in enumerate(cols) if c in complete and summary["min"][i] < summary["max"][i]]
+    if not varying:
+        return complete, None
+    # Standard scores keep the products in range whatever the columns' units.
+    scores = [(F.col(f"_v{i}") - float(summary["mean"][i])) / float(summary["std"][i]) for i in varying]
+    matrix = Correlation.corr(clean.select(_vector(scores)), "v").first()[0].toArray()
+    found = [
+        (cols[i], cols[j], max(-1.0, min(1.0, float(matrix[x, y]))))
+        for x, i in enumerate(varying)
+        for y, j in enumerate(varying)
+        if x <= y
+    ]
+    return complete, clean.sparkSession.createDataFrame(found, "a string, b string, corr double")
+
+
 def pearson(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson r for every ordered pair of ``cols`` over pairwise-complete rows."""
-    return _all_orientations(_pearson_by_pair(pair_frame(df, cols)), cols)
+    """Pearson r for every ordered pair of ``cols`` over pairwise-complete rows.
+
+    Columns without missing values are multiplied where they are read; only
+    pairs with another column go through the pair frame, since each such pair
+    has means of its own. ``df`` is read several times, so store it first if
+    it is costly to compute.
+    """
+    complete, found = _pearson_of_complete(_clean_values(df, cols), cols)
+    rest = [p for p in _column_pairs(cols) if not complete.issuperset(p)]
+    if rest or found is None:
+        others = _pearson_by_pair(pair_frame(df, cols, rest or _column_pairs(cols)))
+        found = others if found is None else found.union(others)
+    return _all_orientations(found, cols)
 
 
 def _most_distinct(pairs: DataFrame) -> tuple[int, int]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.sources.store import work_root
@@ -11,6 +11,11 @@ _BROADCAST_BYTES_KEY = "tablelens.join.maxBroadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """Bytes that a broadcast join side may have (``tablelens.join.maxBroadcastBytes``)."""
+    return int(spark.conf.get(_BROADCAST_BYTES_KEY, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def checked_broadcast(df: DataFrame) -> DataFrame:
     """``df`` pinned with a reliable checkpoint, marked for broadcast when it
     holds at most ``tablelens.join.maxBroadcastBytes`` (default 64 MB),
@@ -23,7 +28,6 @@ def checked_broadcast(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     work_root(spark)
-    limit = int(spark.conf.get(_BROADCAST_BYTES_KEY, str(_DEFAULT_BROADCAST_BYTES)))
     pinned = df.checkpoint(eager=True)
     size = pinned.agg(F.sum(F.length(F.to_json(F.struct(*pinned.columns))))).first()[0] or 0
-    return F.broadcast(pinned) if size <= limit else pinned
+    return F.broadcast(pinned) if size <= broadcast_limit(spark) else pinned

@@ -230,12 +230,12 @@ def encode_first_seen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_first_seen(df, [c for c in df.columns if c != ID], ID)
 
 
-def _encoded_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sorted-order encoding of the prepared catalogue, written once for each
-    copy of it; the correlation jobs over encoded columns all start from it."""
+def _encoded(spark: SparkSession, data_dir: str, encode) -> DataFrame:
+    """Result of the encoding job ``encode``, written once for each copy of the
+    prepared catalogue; the correlation jobs over encoded columns start from it."""
+    name = encode.__name__
     path = materialise_once(
-        spark, f"movies_encoded_sorted:{_prepared_path(spark, data_dir)}", "movies_encoded_sorted",
-        lambda: encode_sorted_movies(spark, data_dir),
+        spark, f"{name}:{_prepared_path(spark, data_dir)}", name, lambda: encode(spark, data_dir)
     )
     return spark.read.parquet(path)
 
@@ -250,7 +250,7 @@ def _encoded_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     square matrix are all read from it."""
     path = materialise_once(
         spark, f"movies_encoded_pairs:{_prepared_path(spark, data_dir)}", "movies_encoded_pairs",
-        lambda: _all_pairs(_encoded_sorted(spark, data_dir)),
+        lambda: _all_pairs(_encoded(spark, data_dir, encode_sorted_movies)),
     )
     return spark.read.parquet(path)
 
@@ -267,13 +267,13 @@ def encoded_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def factorized_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of first-appearance-encoded columns with |r| > 0.5, ascending."""
-    pairs = _all_pairs(encode_first_seen_movies(spark, data_dir))
+    pairs = _all_pairs(_encoded(spark, data_dir, encode_first_seen_movies))
     return strong_pairs(pairs, STRONG, absolute=True).orderBy("corr")
 
 
 def encoded_corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson matrix of all sorted-encoded columns, one row per column."""
-    cols = [c for c in _encoded_sorted(spark, data_dir).columns if c != ID]
+    cols = [c for c in _encoded(spark, data_dir, encode_sorted_movies).columns if c != ID]
     return to_matrix(_encoded_pairs(spark, data_dir), cols)
 
 

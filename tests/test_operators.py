@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -344,3 +345,28 @@ def test_parse_date_tries_formats_in_order(spark):
     df = spark.createDataFrame([("2014-04-09",), ("April 9, 2014",), ("2014-02-30",), ("soon",), (None,)], "t string")
     out = col_values(df.select(parse_date("t", ["yyyy-MM-dd", "MMMM d, yyyy"]).alias("d")), "d")
     assert out == [dt.date(2014, 4, 9), dt.date(2014, 4, 9), None, None, None]
+
+
+def test_pearson_against_numpy_with_and_without_gaps(spark):
+    pick = np.random.default_rng(5)
+    data = pick.normal(size=(200, 4)) * [1e-9, 1.0, 1e9, 1.0] + [0.0, 1e6, 0.0, 3.0]
+    data[:, 2] += data[:, 0] * 1e18
+    rows = [(*map(float, r[:3]), None if i % 7 == 0 else float(r[3]), 2.0) for i, r in enumerate(data)]
+    found = pearson(spark.createDataFrame(rows, "a double, b double, c double, gaps double, same double"), ["a", "b", "c", "gaps", "same"])
+    got = {(r.col_a, r.col_b): r.corr for r in found.collect()}
+    assert len(got) == 25 and all(v is None for k, v in got.items() if "same" in k)
+    full, kept = np.corrcoef(data[:, :3].T), np.corrcoef(data[np.arange(200) % 7 > 0].T)
+    for i, a in enumerate("abc"):
+        assert [got[a, b] for b in "abc"] == pytest.approx(list(full[i]), abs=1e-9)
+        assert got[a, "gaps"] == got["gaps", a] == pytest.approx(kept[i, 3], abs=1e-9)
+
+
+def test_encodings_of_a_frequent_value_joined_by_value(spark):
+    spark.conf.set("tablelens.join.maxBroadcastBytes", "40")  # room for column k alone
+    try:
+        rows = [(i, "often" if i % 3 else f"v{i:04d}", None if i % 5 == 0 else "k") for i in range(3000)]
+        found = encode_sorted(spark.createDataFrame(rows, "id long, t string, k string"), ["t", "k"], "id").collect()
+    finally:
+        spark.conf.unset("tablelens.join.maxBroadcastBytes")
+    assert {r.id: (r.t, r.k) for r in found} == {i: (0 if i % 3 else i // 3 + 1, -1 if i % 5 == 0 else 0) for i in range(3000)}
+    assert len(found) == 3000
