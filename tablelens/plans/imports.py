@@ -1,4 +1,5 @@
-"""Typed tables from the CSV exports of the film and university systems."""
+"""Typed tables from CSV files: the exports of the film and university systems,
+whose types are declared, and film catalogues from elsewhere, whose types are not."""
 
 from __future__ import annotations
 
@@ -7,10 +8,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.sources.store import fresh_path
+from tablelens.operators.encoding import value_text
+from tablelens.operators.table import transform_columns
+from tablelens.sources.store import fresh_path, stage_table
 from tablelens.sources.tables import MOVIE_SCHEMA, UNIVERSITY_SCHEMAS, read_csv, table_path
 
 SCHEMAS = {"movies": MOVIE_SCHEMA, **UNIVERSITY_SCHEMAS}
+#: Catalog table that holds the latest film catalogue of undeclared types.
+FILM_TABLE = "film_catalogue"
+_WHOLE = r"\A[+-]?[0-9]+\z"
+_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def read_export(spark: SparkSession, path: str, ddl: str) -> DataFrame:
@@ -65,3 +72,52 @@ def import_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = import_tables(spark, data_dir)
     reports = [column_report(spark.read.parquet(table_path(folder, name)), name) for name in SCHEMAS]
     return reduce(DataFrame.unionByName, reports)
+
+
+def infer_types(df: DataFrame) -> dict[str, str]:
+    """Type of each text column of ``df``, judged by all its cells in one pass.
+
+    ``bigint`` if every cell is a whole number of 64 bits, else ``double`` if
+    every one is a decimal number, else ``string``, as for a column without
+    values. Dates and numbers with units or separators stay text.
+    """
+    cells = list(enumerate(F.col(f"`{c}`") for c in df.columns))
+    fits = df.agg(
+        *(F.bool_and(c.rlike(_WHOLE) & c.try_cast("bigint").isNotNull()).alias(f"whole{i}") for i, c in cells),
+        *(F.bool_and(c.rlike(_DECIMAL)).alias(f"decimal{i}") for i, c in cells),
+    ).first()
+    kind = lambda i: "bigint" if fits[f"whole{i}"] else "double" if fits[f"decimal{i}"] else "string"
+    return {c: kind(i) for i, c in enumerate(df.columns)}
+
+
+def content_report(df: DataFrame) -> DataFrame:
+    """(position, column_name, data_type, n_rows, n_filled, n_distinct) of every column.
+
+    Equal values are counted together before they are shuffled, so a value
+    that fills a column is one row per task.
+    """
+    cells = (F.struct(F.lit(i).alias("position"), value_text(df, c).alias("value")) for i, c in enumerate(df.columns, 1))
+    values = df.select(F.inline(F.array(*cells))).groupBy("position", "value").agg(F.count(F.lit(1)).alias("n"))
+    figures = values.groupBy("position").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("n_filled"),
+        F.count("value").alias("n_distinct"),
+    )
+    columns = [(i, *column) for i, column in enumerate(df.dtypes, 1)]
+    names = df.sparkSession.createDataFrame(columns, "position int, column_name string, data_type string")
+    return names.join(figures, "position", "left").na.fill(0, ["n_rows", "n_filled", "n_distinct"])
+
+
+def import_film_csv(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Import a film catalogue from CSV files of undeclared types and report its columns.
+
+    ``path`` is a file or a folder of parts with one header. Spaces around a
+    cell are removed, and an empty cell is NULL. The typed rows replace table
+    ``film_catalogue``, from which later analyses start.
+    """
+    raw = read_csv(spark, path, multi_line=True, infer=False)
+    text = transform_columns(raw, lambda c: F.nullif(F.trim(c), F.lit("")))
+    types = infer_types(text)
+    typed = text.select(*(F.col(f"`{c}`").cast(kind).alias(c) for c, kind in types.items()))
+    ddl = ", ".join(f"`{c}` {kind}" for c, kind in types.items())
+    return content_report(stage_table(typed, FILM_TABLE, ddl, root))

@@ -100,12 +100,13 @@ def read_csv(
     sep: str = ",",
     null_values: tuple[str, ...] = (),
     multi_line: bool = False,
+    infer: bool = True,
 ) -> DataFrame:
     """Read a CSV export with a header row.
 
     With ``ddl`` the columns take the declared names and types by position
     and unparsable cells become NULL; without it types are inferred (one
-    extra pass over the file). Doubled quotes inside quoted fields are
+    extra pass over the file), or all columns are text if ``infer`` is off. Doubled quotes inside quoted fields are
     accepted. ``null_values`` lists extra tokens to read as NULL (for
     example ``("NA", "N/A")``); they are applied to text columns. With
     ``multi_line`` quoted text may hold line breaks.
@@ -118,7 +119,7 @@ def read_csv(
         .option("multiLine", multi_line)
     )
     if ddl is None:
-        reader = reader.option("inferSchema", True)
+        reader = reader.option("inferSchema", infer)
     else:
         reader = reader.schema(_schema(ddl))
     df = normalize_names(reader.csv(path))
