@@ -177,3 +177,8 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 percent of their five-word shingles; the first of each is kept."""
     found = similarity_join.similar_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents with their sources, largest first, to find feeds that copy each other."""
+    return similarity_join.group_report(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))

@@ -10,8 +10,8 @@ their sets, so similar ones meet again and again while others part.
 * A crowded node is first compared with one of its members. Documents close
   to that one are linked with all that could be similar to them and leave;
   the others branch again.
-* Three independent trees miss a pair at the usual limit of 85 percent with a
-  chance of about one in 10,000.
+* There are as many independent trees as it takes to miss a pair at the limit
+  with a chance of at most one in 10,000: three at the usual 85 percent.
 
 Signatures only say which documents may belong together. Each such group is
 then read once, and a link holds if the full sets confirm it. Documents with
@@ -23,6 +23,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from itertools import islice
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,6 @@ from tablelens.sources.store import work_root, write_fresh
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-TREES = 3
 #: Random orders of the shingles; a signature has one byte for each.
 ORDERS = 128
 #: Documents of a node that are compared exhaustively.
@@ -50,13 +50,19 @@ TOGETHER = 1 << 21
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, ORDERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingle_set(text: str | None, shingle: int = 5) -> np.ndarray:
+def trees_needed(percent: int) -> int:
+    """Trees, each with two branches at its root, that miss a pair of similarity
+    ``percent`` with a chance of at most one in 10,000."""
+    return 1 if percent >= 100 else ceil(log(1e-4) / log(1 - percent / 100) / 2)
+
+
+def shingle_set(text: str | None, shingle: int = 5, word: re.Pattern[bytes] = _WORD) -> np.ndarray:
     """Sorted 64-bit hashes of the different lower-cased word shingles of ``text``.
 
     A text with fewer words than a shingle has one, all its words; one
     without words has none.
     """
-    words = _WORD.findall((text or "").encode("utf-8", "replace").translate(_LOWER))
+    words = word.findall((text or "").encode("utf-8", "replace").translate(_LOWER))
     if not words:
         return np.empty(0, np.uint64)
     runs = zip(*(islice(words, i, None) for i in range(shingle))) if len(words) > shingle else [words]
@@ -72,7 +78,7 @@ def minwise(hashes: np.ndarray) -> np.ndarray:
     return least
 
 
-def described(text: Column, shingle: int = 5) -> Column:
+def described(text: Column, shingle: int = 5, trees: int = 3, word: re.Pattern[bytes] = _WORD) -> Column:
     """struct(n_shingles, digest, tokens, signature) of a text's shingle set:
     its size, a digest of all of it, and what the trees need of it."""
 
@@ -80,11 +86,11 @@ def described(text: Column, shingle: int = 5) -> Column:
     def describe(texts: pa.Array) -> pa.Array:
         n, digests, tokens, signatures = [], [], [], []
         for t in texts:
-            hashes = shingle_set(t.as_py(), shingle)
+            hashes = shingle_set(t.as_py(), shingle, word)
             least = minwise(hashes)
             n.append(len(hashes))
             digests.append(xxhash.xxh3_128_hexdigest(hashes.tobytes()))
-            tokens.append(least[: 2 * TREES].view(np.int64))
+            tokens.append(least[: 2 * trees].view(np.int64))
             signatures.append((least >> np.uint64(32)).astype(np.uint8).tobytes())
         columns = pa.array(n, pa.int64()), pa.array(digests, pa.string()), pa.array(tokens, pa.list_(pa.int64())), pa.array(signatures, pa.binary())
         return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "tokens", "signature"])
@@ -213,11 +219,11 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def _confirm(members: DataFrame, texts: DataFrame, percent: int, shingle: int) -> DataFrame:
+def _confirm(members: DataFrame, texts: DataFrame, percent: int, shingle: int, word: re.Pattern[bytes]) -> DataFrame:
     """Links (a, b) among the documents of equal ``place``, given (place, doc) and their (doc, text)."""
 
     def links(docs: list[int], held: list[str]) -> pa.RecordBatch:
-        found = similar_sets([shingle_set(t, shingle) for t in held], percent) if len(docs) > 1 else []
+        found = similar_sets([shingle_set(t, shingle, word) for t in held], percent) if len(docs) > 1 else []
         ends = [pa.array([docs[x[side]] for x in found], pa.int64()) for side in (0, 1)]
         return pa.RecordBatch.from_arrays(ends, ["a", "b"])
 
@@ -237,7 +243,9 @@ def _confirm(members: DataFrame, texts: DataFrame, percent: int, shingle: int) -
     return rows.repartition("place").sortWithinPartitions("place").mapInArrow(run, "a long, b long").checkpoint()
 
 
-def confirmed_links(groups: DataFrame, texts: DataFrame, percent: int = 85, shingle: int = 5) -> DataFrame:
+def confirmed_links(
+    groups: DataFrame, texts: DataFrame, percent: int = 85, shingle: int = 5, word: re.Pattern[bytes] = _WORD
+) -> DataFrame:
     """Links (a, b) that the full sets confirm within each candidate group.
 
     ``groups`` has (doc, group, n_shingles), where a group is named after its
@@ -252,7 +260,7 @@ def confirmed_links(groups: DataFrame, texts: DataFrame, percent: int = 85, shin
     every = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
     placed = groups.join(large, "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     block = F.explode(F.when(F.col("doc") == F.col("group"), every("blocks")).otherwise(F.array(own("blocks"))))
-    first = _confirm(placed.withColumn("block", block).select(F.xxhash64("group", "block").alias("place"), "doc"), texts, percent, shingle)
+    first = _confirm(placed.withColumn("block", block).select(F.xxhash64("group", "block").alias("place"), "doc"), texts, percent, shingle, word)
     if large.isEmpty():
         return first
     linked = connected_components(first, "a", "b").select(F.col("node").alias("doc"), F.col("component").alias("group"))
@@ -264,11 +272,17 @@ def confirmed_links(groups: DataFrame, texts: DataFrame, percent: int = 85, shin
     left = apart.join(parts, "group").select("group", "doc", own("parts").alias("part"), F.explode(every("blocks")).alias("block"))
     right = members.join(parts, "group").select("group", "doc", F.explode(every("parts")).alias("part"), own("blocks").alias("block"))
     pairs = left.union(right).select(F.xxhash64("group", "part", "block").alias("place"), "doc").distinct()
-    return first.union(_confirm(pairs, texts, percent, shingle))
+    return first.union(_confirm(pairs, texts, percent, shingle, word))
 
 
 def similar_documents(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, percent: int = 85, shingle: int = 5
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    *,
+    percent: int = 85,
+    shingle: int = 5,
+    word: re.Pattern[bytes] = _WORD,
 ) -> DataFrame:
     """(``id_col``, n_shingles, component_id) of every row of ``docs``.
 
@@ -279,11 +293,13 @@ def similar_documents(
     linked with nothing, not even each other. Rows with a NULL id take part;
     a group without any id has a NULL component. Repeated ids give repeated
     rows. An empty table gives an empty result; other columns are not read.
+    ``word`` matches a word in the UTF-8 text. At 60 percent or less, crowded
+    nodes are not divided but confirmed as a whole, which takes longer.
     """
     work_root(docs.sparkSession)
     # Rows are numbered in a stored copy, since a second read could number them differently.
     rows = docs.select(F.monotonically_increasing_id().alias("doc"), F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    rows = rows.withColumn("found", described(F.col("text"), shingle)).select("doc", "id", "text", "found.*")
+    rows = rows.withColumn("found", described(F.col("text"), shingle, trees_needed(percent), word)).select("doc", "id", "text", "found.*")
     stored = docs.sparkSession.read.schema(rows.schema).parquet(write_fresh(rows, "shingle_sets"))
     classes = (
         stored.where("n_shingles > 0")
@@ -300,7 +316,7 @@ def similar_documents(
     )
     groups = connected_components(candidate_links(classes, percent), "a", "b")
     groups = groups.select(F.col("node").alias("doc"), F.col("component").alias("group")).join(classes.select("doc", "n_shingles"), "doc")
-    links = confirmed_links(groups.checkpoint(), stored.select("doc", "text"), percent, shingle)
+    links = confirmed_links(groups.checkpoint(), stored.select("doc", "text"), percent, shingle, word)
     roots = connected_components(links, "a", "b").select(F.col("node").alias("doc"), "component")
     named = classes.select("digest", "size", "first", "doc").join(roots, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     named = named.checkpoint()
@@ -309,3 +325,23 @@ def similar_documents(
     known = join_lookup(stored.where("n_shingles > 0").select("digest", "id", "n_shingles"), lookup, "digest", "size")
     empty = stored.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
     return known.select("id", "n_shingles", "component_id").union(empty).withColumnRenamed("id", id_col)
+
+
+def group_report(docs: DataFrame) -> DataFrame:
+    """(group_id, n_docs, sources) of every group of two or more near-duplicate documents.
+
+    ``docs`` has (doc_id, source, text). Documents are linked if they share
+    half of their three-word sequences, whatever their case: feeds that copy
+    each other often rewrite a part. ``group_id`` is the smallest id of the
+    group, ``sources`` its different sources in order; a NULL source counts as
+    none. Rows without an id are left out, and texts without words are in no group.
+    """
+    # The source travels with the id, so that no join is needed to find it again.
+    keyed = docs.where("doc_id IS NOT NULL").select(F.struct("doc_id", "source").alias("key"), F.lower("text").alias("text"))
+    found = similar_documents(keyed, "key", percent=50, shingle=3, word=re.compile(rb"[^ \t\n\r]+"))
+    # Counted by source first, so a large group is a few rows.
+    counts = found.groupBy(F.col("component_id.doc_id").alias("group_id"), "key.source").agg(F.count("key").alias("n"))
+    groups = counts.groupBy("group_id").agg(
+        F.sum("n").alias("n_docs"), F.array_sort(F.collect_set("source")).alias("sources")
+    )
+    return groups.where("n_docs > 1").orderBy(F.desc("n_docs"), "group_id")

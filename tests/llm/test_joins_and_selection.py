@@ -140,3 +140,37 @@ def test_markers_that_could_be_confused_are_refused():
     for markers in (("<P>", "<P>", "<M>"), ("ab", "bc", "<M>"), ("", "<S>", "<M>")):
         with pytest.raises(ValueError):
             fill_in_middle.Markers(*markers).encoded()
+
+
+def plain_report(rows: list[tuple]) -> list[tuple]:
+    """(smallest id, size, sources) of the groups of (id, source, text) that share half of their three-word sequences."""
+    sets = {}
+    for i, _, text in rows:
+        words = re.findall(r"[^ \t\n\r]+", (text or "").lower())
+        if words and i is not None:
+            sets[i] = {tuple(words[k : k + 3]) for k in range(max(1, len(words) - 2))}
+    group = {i: i for i in sets}
+    for i, a in sets.items():
+        for j, b in sets.items():
+            if group[i] != group[j] and 2 * len(a & b) >= len(a | b):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = {k: new if g == old else g for k, g in group.items()}
+    members = {}
+    for i, source, _ in rows:
+        if i in group:
+            members.setdefault(group[i], []).append(source)
+    found = [(g, len(m), sorted({s for s in m if s is not None})) for g, m in members.items() if len(m) > 1]
+    return sorted(found, key=lambda r: (-r[1], r[0]))
+
+
+@pytest.mark.parametrize("crowd", [4096, 3])
+def test_report_of_near_duplicate_groups(spark, small, monkeypatch, crowd):
+    monkeypatch.setattr(similarity_join, "CROWD", crowd)
+    stored = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "source", "text").limit(300)
+    # Made-up texts beside stored ones: an example at the limit, one apart for its form feed, odd rows.
+    texts = ["a b c d", "A b c\n d  e", "ÄÖ x", "äö X", "ä\fö x y", "", None, "\t"]
+    rows = [tuple(r) for r in stored.collect()]
+    rows += [(10**9 + i, "feed" if i % 2 else None, t) for i, t in enumerate(texts)] + [(None, "feed", "a b c d")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    assert [tuple(r) for r in similarity_join.group_report(docs).collect()] == plain_report(rows)
+    assert (10**9, 2, ["feed"]) in plain_report(rows)
