@@ -108,14 +108,14 @@ def content_report(df: DataFrame) -> DataFrame:
     return names.join(figures, "position", "left").na.fill(0, ["n_rows", "n_filled", "n_distinct"])
 
 
-def import_film_csv(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+def import_film_csv(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Import a film catalogue from CSV files of undeclared types and report its columns.
 
-    ``path`` is a file or a folder of parts with one header. Spaces around a
+    ``data_dir`` is a folder of parts with equal headers, or one file. Spaces around a
     cell are removed, and an empty cell is NULL. The typed rows replace table
     ``film_catalogue``, from which later analyses start.
     """
-    raw = read_csv(spark, path, multi_line=True, infer=False)
+    raw = read_csv(spark, data_dir, multi_line=True, infer=False)
     text = transform_columns(raw, lambda c: F.nullif(F.trim(c), F.lit("")))
     types = infer_types(text)
     typed = text.select(*(F.col(f"`{c}`").cast(kind).alias(c) for c, kind in types.items()))
