@@ -20,7 +20,6 @@ walks the word once and extends the paths; decoding reads off the labels.
 from __future__ import annotations
 
 import json
-import unicodedata
 from collections.abc import Iterable
 from functools import cache
 
@@ -29,6 +28,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tablelens.llm.token_bytes import BYTES, PieceMemory, as_bytes
 
@@ -132,28 +132,32 @@ class WordTokenizer:
         self.automaton = TokenAutomaton(
             {short(t): i for t, i in model["vocab"].items()}, ((short(u), short(v)) for u, v in merges)
         )
-        self.words = regex.compile(split["pattern"]["Regex"]).findall
+        # Which characters are letters depends on the edition of Unicode, so the
+        # library that defines the file's meaning normalizes and splits.
+        library = Tokenizer.from_str(definition)
+        self.normalize, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         self.labels = {i: t for t, i in (model["vocab"] | self.special).items()}
         self.memory = PieceMemory(self._piece)
 
+    def _word(self, symbols: str) -> list[int]:
+        return self.automaton.encode(symbols[:-1] + LAST[symbols[-1]])
+
     def _piece(self, text: str) -> bytes:
-        word = text.rstrip(".,;:!?|$%&*#")
-        if word != text and word.isalpha():  # the split pattern parts them as well
-            return self.memory[word] + self.memory[text[len(word) :]]
-        if text.isascii() and text.isalpha() and not text.islower():
-            return self.memory[text.lower()]
+        if max(text) < "\u0130":  # letters that have one form each and are never split
+            if text.isalpha():
+                return as_bytes(self._word("".join(map(BYTES.__getitem__, text.lower().encode("utf-8")))))
+            word = text.rstrip(".,;:!?|$%&*#")
+            if word != text and word.isalpha():
+                return self.memory[word] + self.memory[text[len(word) :]]
         out: list[int] = []
         for part in self.parts(text):
             if part in self.special:
                 out.append(self.special[part])
                 continue
-            # Taken one by one, capital sigmas have one lower-case form.
-            part = unicodedata.normalize("NFC", part).replace("\u03a3", "\u03c3").lower()
-            for word in self.words(part):
-                symbols = "".join(map(BYTES.__getitem__, word.encode("utf-8")))
-                out += self.automaton.encode(symbols[:-1] + LAST[symbols[-1]])
+            for symbols, _ in self.split(self.normalize(part)):
+                out += self._word(symbols)
         return as_bytes(out)
 
     def encode(self, text: str) -> np.ndarray:
