@@ -23,6 +23,7 @@ import json
 from collections.abc import Iterable
 from functools import cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -58,10 +59,19 @@ class TokenAutomaton:
             self.taken[a, b] = step
         self.last = len(self.born) and max(self.born.values())
         self.ids = {t: i for t, i in vocabulary.items() if len(t) == 1 or i in self.born}
-        self.reach: dict[str, int] = {}  # first three characters -> length of the longest such token
-        for t in self.ids:
-            if len(t) > 2:
-                self.reach[t[:3]] = max(self.reach.get(t[:3], 3), len(t))
+        self.lengths = {i: len(t) for t, i in self.ids.items()}
+        self.starts = ahocorasick.Automaton()  # used as a prefix tree only
+        for t, i in self.ids.items():
+            self.starts.add_word(t, i)
+        # Token -> the longest shorter token that it starts with.
+        self.shorter = {i: self._longest(t[:-1]) for t, i in self.ids.items()}
+
+    def _longest(self, text: str) -> int | None:
+        """The longest token that ``text`` starts with."""
+        for end in range(self.starts.longest_prefix(text), 0, -1):
+            if (token := self.ids.get(text[:end])) is not None:
+                return token
+        return None
 
     def _arc(self, state: int, label: int, step: int) -> bool:
         """Has ``state`` an arc ``label`` after the first ``step`` merges?"""
@@ -89,25 +99,35 @@ class TokenAutomaton:
     def encode(self, word: str) -> list[int]:
         """Tokens of a word spelled in one-character symbols of the vocabulary.
 
-        Tries the longest token first. A prefix has a single path, so one that
-        leads no further is given up for good.
+        Tries the longest token first, then the shorter ones that it starts
+        with. A prefix has a single path, so one that leads no further is
+        given up for good.
         """
-        ids, arc, reach, n = self.ids.get, self.arc, self.reach.get, len(word)
+        arcs, lengths, shorter, n = self.table.get, self.lengths, self.shorter, len(word)
         out: list[int] = []
-        starts, dead = [0], set()
-        while (start := starts[-1]) < n:
-            for end in range(min(n, start + reach(word[start : start + 3], 2)), start, -1):
-                token = ids(word[start:end])
-                if token is not None and end not in dead and (not out or arc(out[-1], token)):
-                    out.append(token)
-                    starts.append(end)
-                    break
+        start, dead, token = 0, set(), self._longest(word)
+        while True:
+            while token is not None:
+                end = start + lengths[token]
+                if end not in dead:
+                    if not out:
+                        break
+                    found = arcs((out[-1], token))
+                    if found or (found is None and self.arc(out[-1], token)):
+                        break
+                token = shorter[token]
+            if token is not None:
+                out.append(token)
+                if end == n:
+                    return out
+                start, token = end, self._longest(word[end:])
+            elif out:
+                dead.add(start)
+                token = out.pop()
+                start -= lengths[token]
+                token = shorter[token]
             else:
-                if not out:
-                    raise ValueError(f"{word!r} has symbols outside the vocabulary")
-                dead.add(starts.pop())
-                out.pop()
-        return out
+                raise ValueError(f"{word!r} has symbols outside the vocabulary")
 
 
 class WordTokenizer:
