@@ -12,5 +12,6 @@
                  quantiles, box-plot figures, least-squares fits, histograms.
 ``ranking``      positions and prefix sums without single-task windows.
 ``sizing``       broadcasting a join side only after counting it.
+``skyline``      rows that no other beats in several columns at once.
 ``table``        column updates that keep types, transforms by type.
 """

@@ -32,6 +32,7 @@ from tablelens.operators.profiling import (
     schema_profile,
 )
 from tablelens.operators.ranking import row_position
+from tablelens.operators.skyline import unbeaten
 from tablelens.plans.reports import export_reports
 from tablelens.sources.store import materialise_once, publish_view
 from tablelens.sources.tables import read_table
@@ -300,6 +301,17 @@ def movie_correlation_report(
     return export_reports(spark, "movie_correlation", reports, root)
 
 
+def unbeaten_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films that no other film beats in cost, score and gross at once.
+
+    For each film left out there is one that cost no more, scored and earned
+    no less, and was better in one of the three; so these are the models for
+    any budget. Films without one of the figures take no part.
+    """
+    films = _raw(spark, data_dir).select(ID, "name", "year", "company", "budget", "score", "gross")
+    return unbeaten(films, least=["budget"], most=["score", "gross"])
+
+
 def gross_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """What drives a film's gross: one fit on budget, votes, score, runtime and year together."""
     return multiple_fit(prepared_movies(spark, data_dir), "gross", ["budget", "votes", "score", "runtime", "year"])
