@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.operators.panel import without_weekly_rhythm
 from tablelens.operators.series import delays, growth_phases
 from tablelens.plans.panel import consolidated_days, country_trends
 
@@ -29,6 +30,18 @@ def outbreak_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     return phases.select("location", "phase", "first_week", "last_week", F.exp("slope").alias("weekly_growth"))
 
 
+def reporting_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily new cases of each country without the weekly pattern of its reporting.
+
+    Many offices report less at weekends and catch up afterwards, which hides
+    how cases change from day to day. ``weekday_factor`` is what the country
+    usually reports on that weekday compared with an average day.
+    """
+    days = consolidated_days(spark, data_dir).where("continent IS NOT NULL").select("location", "date", "new_cases")
+    found = without_weekly_rhythm(days, "location", "date", "new_cases")
+    return found.withColumnRenamed("adjusted", "adjusted_cases")
+
+
 def delayed_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days deaths trail cases in each country, and the share of cases that die.
 

@@ -120,6 +120,23 @@ def test_outbreak_doubling_and_halving_weekly(spark, tmp_path, small):
     ]
 
 
+def test_weekly_reporting_is_evened_out(spark, tmp_path, small):
+    usual = [1.5, 1.25, 1.0, 1.0, 1.0, 1.25, 0.0]  # Monday to Sunday; nothing on Sundays
+    cases = [100 * usual[i % 7] for i in range(12 * 7)]
+    cases[30], cases[45] = 9_000.0, None  # a late booking and a missing report
+    rows = panel_rows(cases) + [row | {"location": "short"} for row in panel_rows(cases[:28])]
+    found = outbreak.reporting_rhythm(spark, folder_with(spark, tmp_path, small, deaths=rows, vaccinations=[])).collect()
+    days = {r.date: r for r in found if r.location == "L"}
+    assert len(days) == len(cases) and len(found) == len(cases) + 28
+    for i, r in enumerate(days[d] for d in sorted(days)):
+        assert abs(r.weekday_factor - usual[i % 7]) < 1e-9 and r.new_cases == cases[i]
+        if i % 7 == 6 or i == 45:
+            assert r.adjusted_cases is None
+        else:
+            assert abs(r.adjusted_cases - (100 if i != 30 else 9_000)) < 1e-6
+    assert all(r.weekday_factor is None and r.adjusted_cases is None for r in found if r.location == "short")
+
+
 def test_deaths_follow_cases(spark, tmp_path, small):
     cases = [100.0 * (1 + abs(i % 90 - 45)) for i in range(150)]
     deaths = [None] * 14 + [int(c / 50) for c in cases[:-14]]
