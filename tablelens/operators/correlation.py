@@ -14,6 +14,7 @@ column) are NULL, never NaN.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 from math import isfinite
 
@@ -22,6 +23,7 @@ from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.operators.rank_pairs import Pairs, pair_orders
 from tablelens.operators.ranking import prefix_sum
 
 _PAIR = ["a", "b"]
@@ -201,9 +203,23 @@ def spearman(df: DataFrame, cols: list[str]) -> DataFrame:
     return _all_orientations(ranked.groupBy(*_PAIR).agg(corr.alias("corr")), cols)
 
 
-def _tie_pairs(counts: DataFrame, name: str) -> DataFrame:
-    c = F.col("_cnt").cast("decimal(38,0)")
-    return counts.groupBy(*_PAIR).agg(F.sum(c * (c - 1) / 2).cast("decimal(38,0)").alias(name))
+def _varying(values: DataFrame, cols: list[str]) -> DataFrame:
+    """(a, b, corr) of each column that varies with itself: 1."""
+    spread = values.agg(*(F.coalesce(F.min(c) < F.max(c), F.lit(False)).alias(c) for c in values.columns)).first()
+    return values.sparkSession.createDataFrame(
+        [(c, c, 1.0) for c, varies in zip(cols, spread) if varies], "a string, b string, corr double"
+    )
+
+
+def _by_rank(df: DataFrame, cols: list[str], figures: Callable[[DataFrame, Pairs], DataFrame], corr: Column) -> DataFrame:
+    """``corr`` of the ``figures`` of every two columns, for every ordered pair."""
+    values = _clean_values(df, cols)
+    found = _varying(values, cols)
+    pairs = list(combinations(range(len(cols)), 2))
+    if pairs:
+        name = lambda side: F.array(*(F.lit(cols[p[side]]) for p in pairs))[F.col("pair")]
+        found = found.union(figures(values, pairs).select(name(0), name(1), corr))
+    return _all_orientations(found, cols)
 
 
 def kendall(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -211,59 +227,14 @@ def kendall(df: DataFrame, cols: list[str]) -> DataFrame:
 
     tau_b = (n0 - n1 - n2 + n3 - 2D) / sqrt((n0 - n1)(n0 - n2)), where n0 =
     n(n-1)/2, n1 and n2 count pairs tied in x and in y, n3 pairs tied in
-    both, and D discordant pairs. Tie counts come from grouped counts. D is
-    counted in O(n log n) rows: with r the dense rank of y, a discordant
-    pair first differs at some bit b of r, where the row with the larger y
-    has a one and shares the prefix r >> (b+1). For every (b, prefix, x)
-    the ones and zeros are counted, and each zero is matched with the ones
-    at strictly smaller x of its (b, prefix) group through a prefix sum.
+    both, and D discordant pairs. ``df`` is read several times.
     """
-    # One pass over the raw pairs: the rest works on (pair, x, y, count),
-    # where every tie of x and y collapses into one weighted cell.
-    cells = _cells(df, cols)
-    n = cells.groupBy(*_PAIR).agg(F.sum("_cnt").cast("decimal(38,0)").alias("n"))
-    n3 = _tie_pairs(cells, "n3")
-    n1 = _tie_pairs(cells.groupBy(*_PAIR, "x").agg(F.sum("_cnt").alias("_cnt")), "n1")
-    n2 = _tie_pairs(cells.groupBy(*_PAIR, "y").agg(F.sum("_cnt").alias("_cnt")), "n2")
-
-    most_x, most_y = _most_distinct(cells)
-    bits = max((most_y - 1).bit_length(), 1)
-
-    # Dense 0-based rank of y within each pair.
-    ys = cells.select(*_PAIR, "y").distinct()
-    y_rank = prefix_sum(ys, ["y"], None, _PAIR, output="r", rows_at_most=most_y)
-    ranked = cells.join(y_rank, [*_PAIR, "y"])
-
-    per_bit = ranked.select(
-        *_PAIR, "x", "r", "_cnt", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))).alias("bit")
-    )
-    grouped = per_bit.groupBy(
-        *_PAIR,
-        "bit",
-        F.expr("shiftright(r, bit + 1)").alias("prefix"),
-        "x",
-    ).agg(
-        F.sum(F.expr("_cnt * (shiftright(r, bit) & 1)")).alias("ones"),
-        F.sum(F.expr("_cnt * (1 - (shiftright(r, bit) & 1))")).alias("zeros"),
-    )
-    swept = prefix_sum(
-        grouped, ["x"], "ones", [*_PAIR, "bit", "prefix"], output="ones_before", rows_at_most=most_x
-    )
-    d = swept.groupBy(*_PAIR).agg(
-        F.sum(
-            F.col("zeros").cast("decimal(38,0)") * F.col("ones_before").cast("decimal(38,0)")
-        ).cast("decimal(38,0)").alias("d")
-    )
-
-    stats = (
-        n.join(n1, _PAIR).join(n2, _PAIR).join(n3, _PAIR).join(d, _PAIR, "left")
-        .withColumn("d", F.coalesce("d", F.lit(0).cast("decimal(38,0)")))
-    )
-    n0 = (F.col("n") * (F.col("n") - 1) / 2).cast("double")
-    num = n0 - F.col("n1").cast("double") - F.col("n2").cast("double") + F.col("n3").cast("double") - 2 * F.col("d").cast("double")
-    den = (n0 - F.col("n1").cast("double")) * (n0 - F.col("n2").cast("double"))
-    tau = F.when((F.col("n") >= 2) & (den > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), num / F.sqrt(den))))
-    return _all_orientations(stats.select(*_PAIR, tau.alias("corr")), cols)
+    n0 = F.expr("n * (n - 1) div 2")
+    untied_x, untied_y = n0 - F.col("tied_x"), n0 - F.col("tied_y")
+    num = untied_x - F.col("tied_y") + F.col("tied_both") - 2 * F.col("discordant")
+    den = untied_x.cast("double") * untied_y.cast("double")
+    tau = F.when(den > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), num / F.sqrt(den))))
+    return _by_rank(df, cols, pair_orders, tau)
 
 
 def correlate(df: DataFrame, cols: list[str], method: str = "pearson") -> DataFrame:

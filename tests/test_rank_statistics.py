@@ -3,9 +3,11 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from tablelens.operators.correlation import kendall, spearman
+from tablelens.operators.rank_pairs import pair_orders
 from tablelens.operators.ranking import prefix_sum
 
 
@@ -92,3 +94,28 @@ def test_prefix_sum_distributed_equals_window(spark):
         expected[(g, o)] = running.get(g, 0)
         running[g] = running.get(g, 0) + w
     assert local == expected
+
+
+def many_ties(seed=5, n=3000):
+    """Rows with a frequent value, few values and missing ones, so that every kind of range occurs."""
+    rng = np.random.default_rng(seed)
+    x = np.where(rng.random(n) < 0.3, 0.5, rng.random(n))
+    y = np.where(rng.random(n) < 0.1, np.nan, np.round(x + rng.random(n), 2))
+    return [(float(a), None if np.isnan(b) else float(b)) for a, b in zip(x, y)]
+
+
+def test_pair_orders_match_brute_force(spark):
+    rows = many_ties()
+    found = pair_orders(spark.createDataFrame(rows, "x double, y double"), [(0, 1)]).first()
+    x, y = np.array([r for r in rows if r[1] is not None]).T
+    above = lambda v: np.sign(v[:, None] - v)[np.triu_indices(len(v), 1)]
+    dx, dy = above(x), above(y)
+    expected = (len(x), (dx * dy < 0).sum(), (dx == 0).sum(), (dy == 0).sum(), ((dx == 0) & (dy == 0)).sum())
+    assert tuple(found)[1:] == tuple(int(v) for v in expected)
+
+
+@pytest.mark.parametrize("method", [kendall])
+def test_rows_are_not_broadcast(spark, capsys, method):
+    method(spark.createDataFrame(many_ties(), "x double, y double"), ["x", "y"]).explain()
+    # Only the results, one row per pair of columns, are joined.
+    assert capsys.readouterr().out.count("Join ") == 1
