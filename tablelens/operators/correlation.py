@@ -1,11 +1,11 @@
 """Pairwise correlation of numeric columns: Pearson, Spearman and Kendall tau-b.
 
 Pearson sums the products of all columns without missing values in one
-pass. Everything else starts from a *pair frame*: every row of the input
+pass. For the others it starts from a *pair frame*: every row of the input
 becomes one row per unordered column pair (a, b) in which both values are
-present, holding (a, b, x, y). Each statistic is then a grouped aggregate
-over (a, b), so any number of pairs runs in one distributed pipeline, with
-pairwise-complete handling of missing values.
+present, holding (a, b, x, y), which is aggregated over (a, b). Spearman and
+Kendall order the values of all pairs together, range by range (see
+``rank_pairs``). Missing values are left out pair by pair.
 
 Results are long frames (col_a, col_b, corr) with both orientations and
 the diagonal. Undefined correlations (fewer than two rows, a constant
@@ -23,8 +23,7 @@ from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.operators.rank_pairs import Pairs, pair_orders
-from tablelens.operators.ranking import prefix_sum
+from tablelens.operators.rank_pairs import Pairs, pair_orders, rank_products
 
 _PAIR = ["a", "b"]
 
@@ -155,54 +154,6 @@ def pearson(df: DataFrame, cols: list[str]) -> DataFrame:
     return _all_orientations(found, cols)
 
 
-def _most_distinct(pairs: DataFrame) -> tuple[int, int]:
-    """Largest number of distinct x and of distinct y over the pairs; these
-    bound the size of every per-pair group built below (one small job)."""
-    spread = pairs.groupBy(*_PAIR).agg(
-        F.count_distinct("x").alias("nx"), F.count_distinct("y").alias("ny")
-    ).agg(F.max("nx").alias("nx"), F.max("ny").alias("ny")).first()
-    return int(spread["nx"] or 0), int(spread["ny"] or 0)
-
-
-def _cells(df: DataFrame, cols: list[str]) -> DataFrame:
-    """The pair frame with equal (a, b, x, y) rows as one, counted in ``_cnt``."""
-    return pair_frame(df, cols).groupBy(*_PAIR, "x", "y").agg(F.count(F.lit(1)).alias("_cnt"))
-
-
-def _average_ranks(cells: DataFrame, side: str, most: int) -> DataFrame:
-    """Average 1-based rank of each value of ``side`` within its pair."""
-    counts = cells.groupBy(*_PAIR, side).agg(F.sum("_cnt").alias("_cnt"))
-    ranked = prefix_sum(counts, [side], "_cnt", _PAIR, output="_before", rows_at_most=most)
-    return ranked.select(
-        *_PAIR,
-        side,
-        (F.col("_before") + (F.col("_cnt") + 1) / 2.0).alias(f"r{side}"),
-    )
-
-
-def spearman(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Spearman rho: Pearson r of average ranks, ranked per pair over the
-    rows complete for that pair.
-
-    Ties are collapsed before the ranks are joined, so a frequent value is
-    one row per partner value. Average ranks of n rows have the mean
-    (n + 1) / 2, from which the products are taken.
-    """
-    cells = _cells(df, cols)
-    most_x, most_y = _most_distinct(cells)
-    # One row per column pair.
-    middle = cells.groupBy(*_PAIR).agg(((F.sum("_cnt") + 1) / 2.0).alias("_mid"))
-    ranked = (
-        cells.join(_average_ranks(cells, "x", most_x), [*_PAIR, "x"])
-        .join(_average_ranks(cells, "y", most_y), [*_PAIR, "y"])
-        .join(F.broadcast(middle), _PAIR)
-    )
-    dx, dy = F.col("rx") - F.col("_mid"), F.col("ry") - F.col("_mid")
-    product = lambda u, v: F.sum(F.col("_cnt") * u * v)
-    corr = _pearson_expr(F.lit(True), product(dx, dx), product(dy, dy), product(dx, dy))
-    return _all_orientations(ranked.groupBy(*_PAIR).agg(corr.alias("corr")), cols)
-
-
 def _varying(values: DataFrame, cols: list[str]) -> DataFrame:
     """(a, b, corr) of each column that varies with itself: 1."""
     spread = values.agg(*(F.coalesce(F.min(c) < F.max(c), F.lit(False)).alias(c) for c in values.columns)).first()
@@ -222,6 +173,12 @@ def _by_rank(df: DataFrame, cols: list[str], figures: Callable[[DataFrame, Pairs
     return _all_orientations(found, cols)
 
 
+def spearman(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Spearman rho: Pearson r of average ranks, ranked per pair over the
+    rows complete for that pair. ``df`` is read several times."""
+    return _by_rank(df, cols, rank_products, _pearson_expr(F.lit(True), F.col("sxx"), F.col("syy"), F.col("sxy")))
+
+
 def kendall(df: DataFrame, cols: list[str]) -> DataFrame:
     """Kendall tau-b for every ordered pair of ``cols``.
 

@@ -137,3 +137,58 @@ def pair_orders(values: DataFrame, pairs: Pairs) -> DataFrame:
     between = _grid(values, pairs, cuts).groupBy("pair").applyInArrow(_orders_of_grid, _ORDERS)
     figures = [f.split()[0] for f in _ORDERS.split(", ")][1:]
     return between.union(inside).groupBy("pair").agg(*(F.sum(c).alias(c) for c in figures))
+
+
+def _middle_ranks(values: np.ndarray) -> np.ndarray:
+    """1-based ranks; equal values share the mean of theirs."""
+    _, which, n = np.unique(values, return_inverse=True, return_counts=True)
+    return (np.cumsum(n) - (n - 1) / 2)[which]
+
+
+def rank_products(values: DataFrame, pairs: Pairs) -> DataFrame:
+    """(pair, sxx, syy, sxy): sums of products of the ranks' distances from their mean.
+
+    Ranks are taken for each of ``pairs`` among the rows with both values;
+    arguments are as in :func:`pair_orders`.
+    """
+    cuts = cut_points(values)
+    grid = _grid(values, pairs, cuts)
+    sides = F.inline(F.array(*(F.struct(F.lit(i).alias("side"), F.col(c).alias("place"), "n") for i, c in enumerate(("px", "py")))))
+    # A few figures per place reach the driver.
+    counted = grid.select("pair", sides).groupBy("pair", "side", "place").agg(F.sum("n").alias("n")).collect()
+    sizes = [[np.zeros(2 * len(cuts[c]) + 1, np.int64) for c in pair] for pair in pairs]
+    for row in counted:
+        sizes[row.pair][row.side][row.place] = row.n
+    most = max((int(s[::2].max()) for pair in sizes for s in pair), default=0) + 1
+
+    def part(size: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Rows of one frequent value may be dealt to several tasks."""
+        parts = np.where(place % 2 == 1, size[place] // most + 1, 1)
+        return (np.arange(len(place)) % parts).astype(np.int32)
+
+    def ranks(pair: int, side: int, place: int, found: np.ndarray) -> np.ndarray:
+        size = sizes[pair][side]
+        inside = (size[place] + 1) / 2 if place % 2 else _middle_ranks(found)
+        return np.zeros(len(found)) + (size[:place].sum() - (size.sum() + 1) / 2 + inside)
+
+    def make(pair, x, y, px, py) -> dict[str, np.ndarray]:
+        return {"place": px, "part": part(sizes[pair][0], px), "x": x, "y": y, "py": py}
+
+    def rank_x(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        pair, place, _ = (k.as_py() for k in key)
+        py = table.column("py").to_numpy()
+        return pa.table({
+            "pair": table.column("pair"), "place": py, "part": part(sizes[pair][1], py),
+            "x": ranks(pair, 0, place, table.column("x").to_numpy()), "y": table.column("y"),
+        })
+
+    def multiply(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        pair, place, _ = (k.as_py() for k in key)
+        x, y = table.column("x").to_numpy(), ranks(pair, 1, place, table.column("y").to_numpy())
+        return pa.table({"pair": pa.array([pair], pa.int32()), "sxx": [x @ x], "syy": [y @ y], "sxy": [x @ y]})
+
+    key = ["pair", "place", "part"]
+    rows = _by_pair(values, pairs, cuts, make, "place int, part int, x double, y double, py int")
+    ranked = rows.groupBy(*key).applyInArrow(rank_x, "pair int, place int, part int, x double, y double")
+    products = ranked.groupBy(*key).applyInArrow(multiply, "pair int, sxx double, syy double, sxy double")
+    return products.groupBy("pair").agg(*(F.sum(c).alias(c) for c in ("sxx", "syy", "sxy")))

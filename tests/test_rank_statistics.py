@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tablelens.operators.correlation import kendall, spearman
-from tablelens.operators.rank_pairs import pair_orders
+from tablelens.operators.rank_pairs import pair_orders, rank_products
 from tablelens.operators.ranking import prefix_sum
 
 
@@ -114,8 +114,16 @@ def test_pair_orders_match_brute_force(spark):
     assert tuple(found)[1:] == tuple(int(v) for v in expected)
 
 
-@pytest.mark.parametrize("method", [kendall])
+@pytest.mark.parametrize("method", [kendall, spearman])
 def test_rows_are_not_broadcast(spark, capsys, method):
     method(spark.createDataFrame(many_ties(), "x double, y double"), ["x", "y"]).explain()
     # Only the results, one row per pair of columns, are joined.
     assert capsys.readouterr().out.count("Join ") == 1
+
+
+def test_rank_products_match_brute_force(spark):
+    rows = many_ties()
+    found = rank_products(spark.createDataFrame(rows, "x double, y double"), [(0, 1)]).first()
+    complete = [r for r in rows if r[1] is not None]
+    x, y = (np.array(avg_ranks(v)) - (len(complete) + 1) / 2 for v in zip(*complete))
+    assert tuple(found)[1:] == pytest.approx((x @ x, y @ y, x @ y))
