@@ -30,7 +30,7 @@ from tablelens.operators.cohorts import (
     weighted_mean,
 )
 from tablelens.operators.profiling import histogram, logistic_fit
-from tablelens.operators.sizing import checked_broadcast
+from tablelens.operators.sizing import checked_broadcast, dealt_by
 from tablelens.plans.reports import export_reports
 from tablelens.sources.store import work_root, write_fresh
 from tablelens.sources.tables import UNIVERSITY_SCHEMAS, read_declared, table_path
@@ -374,7 +374,7 @@ def grade_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     grades = university_tables(spark, data_dir)["grades"].where(F.col("sid").isNotNull())
     grades = grades.withColumn("term_id", F.upper(F.trim("term_id")))
     changed = checked_broadcast(
-        grades.groupBy(*keys)
+        dealt_by(grades.select(*keys, "grade"), "sid").groupBy(*keys)
         .agg(F.count_distinct("grade").alias("_spellings"))
         .where(F.col("_spellings") > 1)
         .select(*[F.col(k).alias(f"_{k}") for k in keys])

@@ -1,7 +1,9 @@
 """Jobs that choose a plan by size return the same rows on both sides of the limits."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tablelens.operators.sizing import dealt_by
 from tablelens.plans import housing, movies, university
 
 LIMITS = ("tablelens.ranking.maxLocalRows", "tablelens.join.maxBroadcastBytes")
@@ -35,3 +37,10 @@ def test_same_rows_on_both_sides_of_the_limits(spark, small, job):
     finally:
         for limit in LIMITS:
             spark.conf.unset(limit)
+
+
+def test_rows_are_dealt_to_as_many_tasks_as_they_need(spark):
+    rows = spark.range(10_000).select((F.col("id") % 1000).alias("k"), "id")
+    tasks = dealt_by(rows, "k", rows_per_task=100).select("k", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len({r.task for r in tasks}) > 50
+    assert len(tasks) == 1000
