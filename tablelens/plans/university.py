@@ -186,13 +186,11 @@ def _graduation_rate_by_major(t: dict[str, DataFrame]) -> DataFrame:
 def terms_to_graduate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of graduates per count of distinct terms attended."""
     t = university_tables(spark, data_dir)
-    per_student = (
-        t["grades"].join(member_ids(t["alumni"], "sid"), "sid", "left_semi")
-        .groupBy("sid")
-        .agg(F.count_distinct("term_id").alias("n_terms"))
-    )
+    attended = t["grades"].select("sid", "term_id").where(F.col("sid").isNotNull())
+    per_student = dealt_by(attended, "sid").groupBy("sid").agg(F.count_distinct("term_id").alias("n_terms"))
     return (
-        per_student.groupBy("n_terms")
+        per_student.join(member_ids(t["alumni"], "sid"), "sid", "left_semi")
+        .groupBy("n_terms")
         .agg(F.count(F.lit(1)).alias("n_alumni"))
         .orderBy("n_terms")
     )
