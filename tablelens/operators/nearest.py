@@ -13,33 +13,68 @@ from pyspark.sql import functions as F
 from tablelens.sources.store import work_root
 
 #: Rows on each side that a task compares at a time.
-BLOCK = 4096
+BLOCK = 1 << 17
+#: Rows of a leaf, and leaves that are compared at a time.
+_LEAF, _LEAVES = 64, 16
+
+
+def _leaves(at: np.ndarray, day: np.ndarray) -> list[np.ndarray]:
+    """Row numbers in groups that are close in time and place."""
+    found = []
+    rest = np.array_split(np.argsort(day, kind="stable"), min(16, len(day) // _LEAF + 1))
+    while rest:
+        rows = rest.pop()
+        if len(rows) > _LEAF:
+            here = at[rows]
+            widest = np.argmax(here.max(axis=0) - here.min(axis=0))
+            rest += np.split(rows[np.argpartition(here[:, widest], len(rows) // 2)], [len(rows) // 2])
+        elif len(rows):
+            found.append(rows)
+    return found
 
 
 def _closest(wanted: pa.Table, others: pa.Table, k: int, days: int) -> pa.Table:
-    """The ``k`` best of ``others`` for each row of ``wanted``."""
+    """The ``k`` best of ``others`` for each row of ``wanted``.
+
+    Leaves of ``others`` are compared nearest first, until the next one is
+    farther away than what has been found.
+    """
     kinds = {"id": pa.int64(), "other": pa.int64(), "day": pa.int32(), "distance": pa.float64()}
     if not len(wanted) or not len(others):
         return pa.table({name: pa.array([], kind) for name, kind in kinds.items()})
     column = lambda table, name: table.column(name).combine_chunks().to_numpy(zero_copy_only=False)
-    place = lambda table: np.array(table.column("place").to_pylist(), float)
+    place = lambda table: pc.list_flatten(table.column("place")).to_numpy().reshape(len(table), -1)
     day, ids = column(others, "day"), column(others, "id")
     order = np.lexsort((ids, -day))  # equal distances keep this order
     day, ids, apart, at = day[order], ids[order], column(others, "apart")[order], place(others)[order]
+    leaves = _leaves(at, day)
+    low, high = (np.array([f(at[x], axis=0) for x in leaves]) for f in (np.min, np.max))
+    oldest, latest = (np.array([f(day[x]) for x in leaves]) for f in (np.min, np.max))
+    own_id, own_day, own_apart, own_at = column(wanted, "id"), column(wanted, "day"), column(wanted, "apart"), place(wanted)
     found = []
-    for i, d, own, here in zip(column(wanted, "id"), column(wanted, "day"), column(wanted, "apart"), place(wanted)):
-        first, last = np.searchsorted(-day, [-d + 1, -d + days + 1])
-        distance = np.round(np.abs(at[first:last] - here).sum(axis=1), 6)
-        distance[apart[first:last] == own] = np.inf
-        if len(distance) > k:
-            near = np.flatnonzero(distance <= np.partition(distance, k - 1)[k - 1])
-        else:
-            near = np.arange(len(distance))
-        near = near[np.argsort(distance[near], kind="stable")[:k]]
-        near = near[distance[near] < np.inf]
-        found += zip([i] * len(near), ids[first + near], day[first + near], distance[near])
-    columns = zip(*found) if found else [()] * 4
-    return pa.table({name: pa.array(x, kind) for (name, kind), x in zip(kinds.items(), columns)})
+    for rows in _leaves(own_at, own_day):
+        here, d = own_at[rows], own_day[rows, None]
+        gap = np.maximum(0, np.maximum(low - here.max(axis=0), here.min(axis=0) - high)).sum(axis=1)
+        near = np.flatnonzero((oldest < d.max()) & (latest >= d.min() - days))
+        near = near[np.argsort(gap[near], kind="stable")]
+        # Complex numbers are ordered by distance, then by place in the order above.
+        best = np.full((len(rows), k), complex(np.inf, 0))
+        for i in range(0, len(near), _LEAVES):
+            # Distances are rounded, so a little more may still be equal.
+            if gap[near[i]] > best[:, -1].real.max() + 1e-5:
+                break
+            some = np.concatenate([leaves[x] for x in near[i : i + _LEAVES]])
+            distance = np.round(sum(np.abs(at[some, f] - here[:, f, None]) for f in range(at.shape[1])), 6)
+            distance[(day[some] >= d) | (day[some] < d - days) | (apart[some] == own_apart[rows, None])] = np.inf
+            # What is farther than the worst so far need not be ordered.
+            some, distance = (x[..., (distance <= best[:, -1:].real).any(axis=0)] for x in (some, distance))
+            both = np.empty((len(rows), k + len(some)), complex)
+            both[:, :k], both[:, k:].real, both[:, k:].imag = best, distance, some
+            best = np.sort(np.partition(both, k - 1, axis=1)[:, :k], axis=1)
+        row, rank = np.nonzero(best.real < np.inf)
+        other = best[row, rank].imag.astype(np.int64)
+        found.append((own_id[rows[row]], ids[other], day[other], best[row, rank].real))
+    return pa.table({name: pa.array(np.concatenate(x), kind) for (name, kind), x in zip(kinds.items(), zip(*found))})
 
 
 def nearest_earlier(
@@ -63,7 +98,8 @@ def nearest_earlier(
 
     Time is cut into periods of ``days``, so all candidates lie in a row's
     own period or the one before. Where they are many, both sides are cut
-    into blocks, each pair of which gives its best ``k``.
+    into blocks, each pair of which gives its best ``k``. Within a block only
+    rows near enough in time and place are compared.
     """
     work_root(df.sparkSession)
     rows = df.dropna(subset=[id_col, *group, date, apart, *features]).select(
