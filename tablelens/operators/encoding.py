@@ -24,6 +24,9 @@ from tablelens.sources.store import work_root
 # Safety factor over the sketch's distinct-count estimate (its typical
 # relative error is 5%), so the bound handed to the ranking is an upper one.
 _ESTIMATE_MARGIN = 2.0
+#: Different values that a column looked up by broadcast may have. In memory an
+#: entry takes several times the bytes of a short text, on the driver as well.
+FEW_VALUES = 20_000
 
 
 def _dictionary_size(df: DataFrame, cols: list[str]) -> int:
@@ -52,12 +55,12 @@ def _small_columns(dictionary: DataFrame) -> tuple[set[str], int]:
     """Columns whose entries may be broadcast together, smallest first, and
     the largest number of values that a column has."""
     sizes = dictionary.groupBy("_col").agg(
-        F.sum(F.octet_length("_val") + 16).alias("bytes"), F.sum("_n").alias("n")
+        F.sum(F.octet_length("_val") + 16).alias("bytes"), F.sum("_n").alias("n"), F.count("_val").alias("different")
     ).orderBy("bytes").collect()  # one row per column
     left, small = broadcast_limit(dictionary.sparkSession), set()
     for row in sizes:
         left -= row["bytes"]
-        if left >= 0:
+        if left >= 0 and row["different"] <= FEW_VALUES:
             small.add(row["_col"])
     return small, max((row["n"] for row in sizes), default=0)
 
@@ -66,14 +69,15 @@ def _apply_large(df: DataFrame, cols: list[str], id_col: str, dictionary: DataFr
     """(``id_col``, a code per column of ``cols``), joined by value.
 
     Values that hold over a thousandth of a column are matched by broadcast,
-    so none of them gathers its rows in one task.
+    so none of them gathers its rows in one task. The others are joined by
+    merging: packed as shuffled rows they may look small enough to broadcast.
     """
     keys = ["_col", "_val"]
     entries = dictionary.where(F.col("_col").isin(cols)).select(*keys, "_code", (F.col("_n") * 1000 > n).alias("_common"))
     common = checked_broadcast(entries.where("_common").drop("_common"))
     looked_up = _long(df, cols, id_col).join(common, keys, "left")
     missing = F.col("_code").isNull() & F.col("_val").isNotNull()
-    rare = looked_up.where(missing).drop("_code").join(entries.where("not _common").drop("_common"), keys)
+    rare = looked_up.where(missing).drop("_code").join(entries.where("not _common").drop("_common").hint("merge"), keys)
     coded = looked_up.where(~missing).unionByName(rare)
     return coded.groupBy(id_col).pivot("_col", cols).agg(F.first("_code"))
 
@@ -92,7 +96,7 @@ def _apply(df: DataFrame, cols: list[str], id_col: str, dictionary: DataFrame) -
         coded = coded.join(F.broadcast(entries), c, "left")
     if large:
         names = {c: f"_code{place[c]}" for c in large}
-        coded = coded.join(_apply_large(df, large, id_col, dictionary, n).withColumnsRenamed(names), id_col)
+        coded = coded.join(_apply_large(df, large, id_col, dictionary, n).withColumnsRenamed(names).hint("merge"), id_col)
     code = lambda c: F.coalesce(F.col(f"_code{place[c]}"), F.lit(-1)).cast("bigint").alias(c)
     return coded.select(*[code(c) if c in place else F.col(f"`{c}`") for c in df.columns])
 

@@ -10,6 +10,7 @@ from tablelens.functions.dates import release_date, release_year
 from tablelens.functions.grades import gpa_band, gpa_band_legacy, grade_points
 from tablelens.functions.numeric import percent, round_half_up
 from tablelens.functions.text import parse_long, parse_number, text_prefix
+from tablelens.operators import encoding
 from tablelens.operators.cleaning import (
     drop_duplicate_rows,
     duplicate_rows,
@@ -370,3 +371,9 @@ def test_encodings_of_a_frequent_value_joined_by_value(spark):
         spark.conf.unset("tablelens.join.maxBroadcastBytes")
     assert {r.id: (r.t, r.k) for r in found} == {i: (0 if i % 3 else i // 3 + 1, -1 if i % 5 == 0 else 0) for i in range(3000)}
     assert len(found) == 3000
+
+
+def test_columns_of_many_different_values_are_not_broadcast(spark):
+    entries = lambda c, n: spark.range(n).select(F.lit(c).alias("_col"), F.col("id").cast("string").alias("_val"), F.lit(1).alias("_n"))
+    small, n = encoding._small_columns(entries("name", 30_000).union(entries("genre", 20)))
+    assert small == {"genre"} and n == 30_000
