@@ -281,7 +281,8 @@ def most_generous_instructors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _first_term_gpa(t: dict[str, DataFrame]) -> DataFrame:
     admitted = t["accepted"].select("sid", F.col("acc_term_id").alias("term_id"))
-    in_term = t["grades"].join(admitted, ["sid", "term_id"])
+    known = t["grades"].where("sid IS NOT NULL AND term_id IS NOT NULL")
+    in_term = dealt_by(known, ["sid", "term_id"]).join(admitted, ["sid", "term_id"])
     return _gpa(graded_rows(in_term, t["courses"]), ["sid"], "first_term_gpa")
 
 

@@ -1,5 +1,7 @@
 """Jobs that choose a plan by size return the same rows on both sides of the limits."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,3 +46,8 @@ def test_rows_are_dealt_to_as_many_tasks_as_they_need(spark):
     tasks = dealt_by(rows, "k", rows_per_task=100).select("k", F.spark_partition_id().alias("task")).distinct().collect()
     assert len({r.task for r in tasks}) > 50
     assert len(tasks) == 1000
+
+
+def test_grades_are_dealt_by_rows_before_they_meet_admissions(spark, small):
+    plan = university.first_term_gpa(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(sid#\d+L?, term_id#\d+, \d+\), REPARTITION_BY_NUM", plan)
