@@ -174,3 +174,16 @@ def test_report_of_near_duplicate_groups(spark, small, monkeypatch, crowd):
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
     assert [tuple(r) for r in similarity_join.group_report(docs).collect()] == plain_report(rows)
     assert (10**9, 2, ["feed"]) in plain_report(rows)
+
+
+def test_loosely_similar_documents_in_crowds(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "CROWD", 8)
+    # Made-up texts: 80 that only share a phrase, and a chain of 25 of which each shares two thirds with the next.
+    phrase = lambda i: " ".join(["read more here", *(f"w{i}x{k}" for k in range(9))])
+    rows = [(i, "site", phrase(i)) for i in range(80)]
+    rows += [(100 + i, f"feed{i % 3}", " ".join(f"c{k}" for k in range(10 * i, 10 * i + 60))) for i in range(25)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    assert [tuple(r) for r in similarity_join.group_report(docs).collect()] == plain_report(rows) == [(100, 25, ["feed0", "feed1", "feed2"])]
+    # A shared phrase alone makes no candidates, however many documents have it.
+    sets = docs.where("doc_id < 80").select("doc_id", similarity_join.described(F.col("text"), 3, similarity_join.trees_needed(50)).alias("s"))
+    assert similarity_join.candidate_links(sets.select(F.col("doc_id").alias("doc"), "s.tokens", "s.signature"), 50).where("a <> b").isEmpty()
